@@ -217,7 +217,10 @@ def active_rockets_without_launches(rockets: DataFrame, launches: DataFrame) ->
 # -- ordered per-rocket and per-launchpad analyses (hot keys: see skyledger.operators.sequence) ----------
 
 _ORDER = ["launch_date_utc", "launch_id"]
-_DAY = F.to_date("launch_date_utc")
+
+
+def _day():
+    return F.to_date("launch_date_utc")
 
 
 def rocket_success_streaks(enriched: DataFrame) -> DataFrame:
@@ -228,7 +231,7 @@ def rocket_success_streaks(enriched: DataFrame) -> DataFrame:
     """
     base = completed(enriched).select(R.or_empty("rocket_id").alias("rocket_id"), *_ORDER, "is_success")
     ok = F.col("is_success") == F.lit(True)
-    numbered = sequence.number(base, "rocket_id", _ORDER, _DAY,
+    numbered = sequence.number(base, "rocket_id", _ORDER, _day(),
                                {"breaks": F.when(ok, 0).otherwise(1)})
     runs = numbered.where(ok).groupBy("rocket_id", "breaks").agg(F.count(F.lit(1)).alias("run"))
     longest = runs.groupBy("rocket_id").agg(F.max("run").alias("longest_streak"))
@@ -248,7 +251,7 @@ def rolling_rocket_success_rate(launches: DataFrame, window: int = 10) -> DataFr
     is fetched with an equi-join on ``(rocket_id, seq)``.
     """
     base = completed(launches).select("rocket_id", *_ORDER, "is_success")
-    numbered = sequence.number(base, "rocket_id", _ORDER, _DAY,
+    numbered = sequence.number(base, "rocket_id", _ORDER, _day(),
                                {"wins": F.when(F.col("is_success") == F.lit(True), 1).otherwise(0)})
     j = sequence.previous(numbered, "rocket_id", ["wins"], back=window, suffix="_back")
     prior = F.least(F.col("seq"), F.lit(window))
@@ -261,7 +264,7 @@ def rolling_rocket_success_rate(launches: DataFrame, window: int = 10) -> DataFr
 def rocket_first_success(launches: DataFrame) -> DataFrame:
     """Completed attempts before each rocket's first success, by aggregation over sequence numbers."""
     base = completed(launches).select("rocket_id", *_ORDER, "is_success")
-    numbered = sequence.number(base, "rocket_id", _ORDER, _DAY)
+    numbered = sequence.number(base, "rocket_id", _ORDER, _day())
     ok = F.col("is_success") == F.lit(True)
     g = numbered.groupBy("rocket_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -274,7 +277,7 @@ def rocket_first_success(launches: DataFrame) -> DataFrame:
 def launchpad_turnaround(launches: DataFrame) -> DataFrame:
     """Gaps in days between consecutive completed launches per launchpad, and their statistics."""
     base = _pads(completed(launches)).select("launchpad_id", *_ORDER)
-    numbered = sequence.number(base, "launchpad_id", _ORDER, _DAY)
+    numbered = sequence.number(base, "launchpad_id", _ORDER, _day())
     j = sequence.previous(numbered, "launchpad_id", ["launch_date_utc"]).where(
         F.col("launch_date_utc_prev").isNotNull())
     gap = (F.unix_micros("launch_date_utc") - F.unix_micros("launch_date_utc_prev")).cast("double") / F.lit(86400e6)
