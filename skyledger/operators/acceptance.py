@@ -32,8 +32,10 @@ def elements(rows: DataFrame) -> DataFrame:
         .when(~J.is_json_string(id_value), F.lit(J.BAD_ID))
         .when(F.char_length(F.variant_get(id_value, "$", "string")) > J.MAX_ID_LENGTH, F.lit(J.ID_TOO_LONG))
     )
+    string_id = F.when(F.col("_v").isNotNull() & J.is_object("record") & J.is_json_string(id_value),
+                       J.field(F.col("_v"), "id"))
     classified = parsed.select(
-        "fetch_id", "pos", "fetched_at", "record", reason.alias("reason"), J.field(F.col("_v"), "id").alias("_id")
+        "fetch_id", "pos", "fetched_at", "record", reason.alias("reason"), string_id.alias("_id")
     )
     distinct = classified.groupBy("fetch_id", "pos").agg(
         F.first("fetched_at").alias("fetched_at"),
@@ -46,6 +48,7 @@ def elements(rows: DataFrame) -> DataFrame:
     return distinct.select(
         "fetch_id", "pos", "fetched_at", "record", "copies", "reason",
         F.when(F.col("reason").isNull(), F.col("_id")).alias("id"),
+        F.col("_id").alias("id_text"),
         F.bool_and(F.col("reason").isNull()).over(fetch).alias("fetch_ok"),
     )
 
