@@ -34,6 +34,19 @@ log AS (
     FROM fetch_log
     GROUP BY fetch_id
 ),
+fetch_status AS (
+    SELECT l.fetch_id, l.endpoint, l.run_id, l.fetched_at, l.http_status,
+           CAST(coalesce(p.n_rows, 0) AS BIGINT) AS n_rows,
+           CAST(coalesce(p.n_invalid, 0) AS BIGINT) AS n_invalid,
+           CASE WHEN l.http_status IS NULL OR l.http_status <> 200 THEN 'failed'
+                WHEN coalesce(p.n_invalid, 0) > 0 THEN 'rejected'
+                WHEN coalesce(p.n_rows, 0) = 0 THEN 'empty'
+                ELSE 'accepted' END AS status
+    FROM log l LEFT JOIN (
+        SELECT endpoint, fetch_id, sum(copies) AS n_rows, sum(copies) FILTER (WHERE reason IS NOT NULL) AS n_invalid
+        FROM classified GROUP BY endpoint, fetch_id
+    ) p ON l.fetch_id = p.fetch_id AND l.endpoint = p.endpoint
+),
 current_records AS (
     SELECT a.endpoint, a.id, a.record AS payload, a.fetch_id, l.run_id AS dag_run_id
     FROM accepted a LEFT JOIN log l ON a.fetch_id = l.fetch_id
