@@ -163,27 +163,27 @@ def monthly_completed(enriched: DataFrame) -> DataFrame:
     return months.join(counts, "month", "left").select("month", F.coalesce("launches", F.lit(0)).alias("launches"))
 
 
-def forecast_months(history: DataFrame, horizon: int = 12) -> DataFrame:
-    """Linear trend plus month-of-year offsets, fitted by least squares on the monthly series.
+def forecast_months(history: DataFrame, horizon: int = 12, window: int = 12, damping: float = 0.8) -> DataFrame:
+    """Damped level-and-trend forecast of the next ``horizon`` months of a monthly series.
 
-    The series has one row per calendar month, so it stays small at any data volume; the fit is
-    one aggregation for the trend and one for the seasonal offsets.
+    The level is the mean of the last ``window`` months and the trend the change from the
+    ``window`` months before, per month, damped by ``damping`` for each step ahead, so the
+    forecast follows recent cadence without extrapolating noise. The series has one row per
+    calendar month, so both means are one small aggregation at any data volume.
     """
-    t0 = history.agg(F.min("month")).first()[0]
-    idx = F.months_between("month", F.lit(t0)).cast("double")
-    h = history.withColumn("t", idx).withColumn("y", F.col("launches").cast("double"))
-    s = h.agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-              F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),
-              F.max("t").alias("tmax")).first()
-    denom = s.n * s.stt - s.st * s.st
-    slope = (s.n * s.sty - s.st * s.sy) / denom if denom else 0.0
-    icept = (s.sy - slope * s.st) / s.n
-    trend = F.lit(icept) + F.lit(slope) * F.col("t")
-    seasonal = h.groupBy(F.month("month").alias("moy")).agg(F.avg(F.col("y") - trend).alias("seasonal"))
-    future = history.agg(F.max("month").alias("last")).select(
-        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k"), "last").select(
-        F.add_months("last", F.col("k")).alias("month"), (F.lit(s.tmax) + F.col("k")).cast("double").alias("t"))
-    f = future.withColumn("moy", F.month("month")).join(F.broadcast(seasonal), "moy", "left")
-    value = F.greatest(F.lit(0.0), trend + F.coalesce("seasonal", F.lit(0.0)))
-    return f.select("month", trend.alias("trend"), F.coalesce("seasonal", F.lit(0.0)).alias("seasonal"),
-                    value.alias("forecast_launches")).orderBy("month")
+    last = history.agg(F.max("month")).first()[0]
+    age = F.months_between(F.lit(last), F.col("month"))
+    s = history.agg(
+        F.avg(F.when(age < window, F.col("launches").cast("double"))).alias("level"),
+        F.avg(F.when((age >= window) & (age < 2 * window), F.col("launches").cast("double"))).alias("before"),
+    ).first()
+    level = s.level or 0.0
+    trend = (level - s.before) / window if s.before is not None else 0.0
+    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("k")
+    future = history.sparkSession.range(1).select(steps)
+    # Sum of damping ** i for i = 1..k: how much of the trend the k-th month ahead carries.
+    carried = F.lit(damping) * (F.lit(1.0) - F.pow(F.lit(damping), F.col("k"))) / F.lit(1.0 - damping)
+    value = F.greatest(F.lit(0.0), F.lit(level) + F.lit(trend) * carried)
+    return future.select(F.add_months(F.lit(last), F.col("k").cast("int")).alias("month"),
+                         F.lit(level).alias("level"), F.lit(trend).alias("trend"),
+                         value.alias("forecast_launches")).orderBy("month")

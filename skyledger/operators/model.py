@@ -75,16 +75,24 @@ def fit(train: DataFrame):
     """Standardised features and an L2-regularised logistic regression, as one fitted pipeline."""
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="raw_features"),
               StandardScaler(inputCol="raw_features", outputCol="features"),
-              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01, maxIter=50)]
+              LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=50)]
     return Pipeline(stages=stages).fit(train)
 
 
-def held_out_auc(rows: DataFrame, cutoff_quantile: float = 0.8) -> float:
-    """Area under the ROC curve on the latest launches, training only on earlier ones."""
+def held_out_scores(rows: DataFrame, cutoff_quantile: float = 0.8) -> dict[str, float]:
+    """Scores on the latest launches of a model trained only on earlier ones.
+
+    ``auc`` is the area under the ROC curve; ``brier`` the mean squared error of the predicted
+    probability and ``brier_base`` that of always predicting the training success rate.
+    """
     cutoff = rows.approxQuantile("year_index", [cutoff_quantile], 0.001)[0]
     train, test = rows.where(F.col("year_index") < cutoff), rows.where(F.col("year_index") >= cutoff)
-    model = fit(train)
-    return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    scored = fit(train).transform(test).withColumn("_p", vector_to_array("probability")[1])
+    base = train.agg(F.avg("label")).first()[0]
+    err = scored.agg(F.avg((F.col("_p") - F.col("label")) ** 2).alias("brier"),
+                     F.avg((F.lit(base) - F.col("label")) ** 2).alias("brier_base")).first()
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
+    return {"auc": auc, "brier": err.brier, "brier_base": err.brier_base}
 
 
 def score_upcoming(launches: DataFrame) -> DataFrame:
