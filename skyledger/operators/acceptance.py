@@ -17,13 +17,18 @@ def elements(rows: DataFrame) -> DataFrame:
     """One row per distinct element with its copy count, validity reason and id.
 
     Input: ``fetch_id, pos, fetched_at, record`` (copies allowed). Output adds ``copies`` (stored
-    rows of that element), ``reason`` (NULL when valid), ``id`` (the id text of a valid element)
-    and ``fetch_ok`` (every element of the fetch is valid). Each stored row is parsed once, in
-    the projection that feeds the copy-merging aggregate; copies merge map-side before the
-    shuffle, so a page saved many times costs one row per task. Acceptance is then a window over
-    the fetch, which keeps one fetch (one HTTP response, a bounded page) in one task.
+    rows of that element), ``reason`` (NULL when valid), ``id`` (the id text of a valid element),
+    ``id_text`` (the string id of any object, over-long ones included) and ``fetch_ok`` (every
+    element of the fetch is valid).
+
+    Copies are whole equal rows, so they merge in a hash aggregate grouped on the row, which
+    combines map-side before the shuffle: a page saved many times costs one row per task. Each
+    distinct element is then parsed once, after the shuffle, across all its partitions. Acceptance
+    is a window over the fetch (one HTTP response, a bounded page); filters on its result cannot
+    be pushed below it, so the parse is never repeated by a pushed-down predicate.
     """
-    parsed = rows.withColumn("_v", J.parse("record"))
+    distinct = rows.groupBy("fetch_id", "pos", "fetched_at", "record").agg(F.count(F.lit(1)).alias("copies"))
+    parsed = distinct.withColumn("_v", J.parse("record"))
     id_value = J.field_variant(F.col("_v"), "id")
     reason = (
         F.when(~J.is_whole_json("record", F.col("_v")), F.lit(J.NOT_JSON))
@@ -34,21 +39,13 @@ def elements(rows: DataFrame) -> DataFrame:
     )
     string_id = F.when(F.col("_v").isNotNull() & J.is_object("record") & J.is_json_string(id_value),
                        J.field(F.col("_v"), "id"))
-    classified = parsed.select(
-        "fetch_id", "pos", "fetched_at", "record", reason.alias("reason"), string_id.alias("_id")
-    )
-    distinct = classified.groupBy("fetch_id", "pos").agg(
-        F.first("fetched_at").alias("fetched_at"),
-        F.first("record").alias("record"),
-        F.first("reason").alias("reason"),
-        F.first("_id").alias("_id"),
-        F.count(F.lit(1)).alias("copies"),
-    )
+    classified = parsed.select("fetch_id", "pos", "fetched_at", "record", "copies", reason.alias("reason"),
+                               string_id.alias("id_text"))
     fetch = Window.partitionBy("fetch_id")
-    return distinct.select(
+    return classified.select(
         "fetch_id", "pos", "fetched_at", "record", "copies", "reason",
-        F.when(F.col("reason").isNull(), F.col("_id")).alias("id"),
-        F.col("_id").alias("id_text"),
+        F.when(F.col("reason").isNull(), F.col("id_text")).alias("id"),
+        "id_text",
         F.bool_and(F.col("reason").isNull()).over(fetch).alias("fetch_ok"),
     )
 
