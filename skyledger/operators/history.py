@@ -1,23 +1,41 @@
 """What the raw table discards: every accepted version of each entity, in feed order.
 
 Inputs are the distinct elements of accepted fetches (``fetch_id, pos, fetched_at, record, id``).
-Versions of one entity are ordered by ``(fetched_at, fetch_id, pos)``. These operators window over
-one entity id; an entity's versions are bounded by how often the provider re-sends it, unlike the
-rocket and launchpad keys of the launch table, which :mod:`skyledger.operators.sequence` handles.
+Versions of one entity are ordered by ``(fetched_at, fetch_id, pos)``. Positions within an entity
+come from :func:`skyledger.operators.sequence.number` (bucketed by fetch day), and "the previous
+version" is an equi-join on ``(id, seq)``, so an entity re-sent in a large share of all fetches never
+lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import casts as C
 from skyledger.functions import json as J
+from skyledger.operators import sequence
 from skyledger.sources.feed import VERSION_ORDER
 
 
-def _by_id(key: str = "id") -> Window:
-    return Window.partitionBy(key).orderBy(*VERSION_ORDER)
+def _number(rows: DataFrame, counts: dict[str, Column] | None = None, key: str = "id") -> DataFrame:
+    """``seq`` of each row within its entity in version order, plus exclusive running counts."""
+    return sequence.number(rows, key, list(VERSION_ORDER), F.to_date("fetched_at"), counts)
+
+
+def _versions_from_starts(rows: DataFrame, start: Column, drop: list[str], key: str = "id") -> DataFrame:
+    """Version number of each row: the version starts before it, plus 1 if it starts one itself."""
+    flagged = rows.withColumn("_start", start.cast("int")).drop(*drop)
+    numbered = _number(flagged, {"_starts_before": F.col("_start")}, key)
+    return numbered.withColumn("version", (F.col("_starts_before") + F.col("_start")).cast("int"))
+
+
+def _next_version_start(versions: DataFrame, key: str, start_col: str) -> DataFrame:
+    """Attach the start of the following version (NULL for the last) by an equi-join on (key, version)."""
+    nxt = versions.select(F.col(key).alias("_k"), (F.col("version") - 1).alias("_v"),
+                          F.col(start_col).alias("_next_start"))
+    cond = (F.col(key) == F.col("_k")) & (F.col("version") == F.col("_v"))
+    return versions.join(nxt, cond, "left").drop("_k", "_v")
 
 
 def _text(key: str) -> Column:
@@ -26,32 +44,28 @@ def _text(key: str) -> Column:
 
 def launch_versions(accepted: DataFrame) -> DataFrame:
     """One row per version: consecutive rows equal as JSON values form one version."""
-    w = _by_id()
-    rows = accepted.select("id", *VERSION_ORDER, "record", J.canonical("record").alias("_c"))
-    rows = rows.withColumn("_start", F.when(F.lag("_c").over(w).eqNullSafe(F.col("_c")), 0).otherwise(1))
-    rows = rows.withColumn("version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    order = F.struct(*VERSION_ORDER)
-    versions = rows.groupBy("id", "version").agg(
-        F.min_by(F.struct("fetched_at", "fetch_id", "record"), order).alias("_first"))
-    wv = Window.partitionBy("id").orderBy("version")
-    valid_to = F.lead("_first.fetched_at").over(wv)
-    return versions.select(
-        F.col("id").alias("launch_id"), F.col("version").cast("int").alias("version"),
-        F.col("_first.fetched_at").alias("valid_from"), valid_to.alias("valid_to"),
-        F.lead("version").over(wv).isNull().alias("is_current"),
-        F.col("_first.record").alias("payload"), F.col("_first.fetch_id").alias("first_fetch_id"))
+    rows = _number(accepted.select("id", *VERSION_ORDER, "record", J.canonical("record").alias("_c")))
+    rows = sequence.previous(rows, "id", ["_c"])
+    start = F.when(F.col("_c_prev").eqNullSafe(F.col("_c")), 0).otherwise(1)
+    versions = _versions_from_starts(rows, start, ["seq", "_c_prev"])
+    firsts = versions.where(F.col("_start") == 1).select(
+        "id", "version", "fetched_at", "fetch_id", "record")
+    linked = _next_version_start(firsts, "id", "fetched_at")
+    return linked.select(
+        F.col("id").alias("launch_id"), "version", F.col("fetched_at").alias("valid_from"),
+        F.col("_next_start").alias("valid_to"), F.col("_next_start").isNull().alias("is_current"),
+        F.col("record").alias("payload"), F.col("fetch_id").alias("first_fetch_id"))
 
 
 def change_feed(accepted: DataFrame, log: DataFrame) -> DataFrame:
     """Insert, update or unchanged for every accepted element, judged against its id's previous one."""
-    w = _by_id()
-    c = J.canonical("record")
-    prev = F.lag(c).over(w)
-    kind = (F.when(F.row_number().over(w) == 1, F.lit("insert"))
-            .when(prev != c, F.lit("update")).otherwise(F.lit("unchanged")))
-    rows = accepted.select("fetch_id", "pos", F.col("id").alias("launch_id"), "fetched_at", kind.alias("change_type"))
+    rows = _number(accepted.select("fetch_id", "pos", "fetched_at", "id", J.canonical("record").alias("_c")))
+    rows = sequence.previous(rows, "id", ["_c"])
+    kind = (F.when(F.col("seq") == 0, F.lit("insert"))
+            .when(F.col("_c_prev") != F.col("_c"), F.lit("update")).otherwise(F.lit("unchanged")))
+    out = rows.select("fetch_id", "pos", F.col("id").alias("launch_id"), "fetched_at", kind.alias("change_type"))
     runs = log.select("fetch_id", "run_id")
-    return rows.join(runs, "fetch_id", "left").select(
+    return out.join(runs, "fetch_id", "left").select(
         "fetch_id", "pos", "launch_id", "fetched_at", "run_id", "change_type")
 
 
@@ -60,9 +74,8 @@ def schedule_slips(accepted: DataFrame) -> DataFrame:
     raw = _text("date_utc")
     kept = accepted.select("id", *VERSION_ORDER, F.when(C.TIMESTAMP.ok(raw), C.TIMESTAMP.value(raw)).alias("t")) \
         .where(F.col("t").isNotNull())
-    w = _by_id()
-    changed = F.when(F.lag("t").over(w) != F.col("t"), 1).otherwise(0)
-    marked = kept.withColumn("_chg", changed)
+    marked = sequence.previous(_number(kept), "id", ["t"]).withColumn(
+        "_chg", F.when(F.col("t_prev") != F.col("t"), 1).otherwise(0))
     order = F.struct(*VERSION_ORDER)
     g = marked.groupBy("id").agg(
         F.sum("_chg").cast("int").alias("n_changes"),
@@ -90,8 +103,7 @@ def outcome_revisions(accepted: DataFrame) -> DataFrame:
     """Launches whose reported outcome changed between true and false across feed versions."""
     t = _outcome_text()
     kept = accepted.select("id", *VERSION_ORDER, (t == "true").alias("v")).where(J.is_json_boolean_text(t))
-    w = _by_id()
-    marked = kept.withColumn("_chg", F.lag("v").over(w) != F.col("v"))
+    marked = sequence.previous(_number(kept), "id", ["v"]).withColumn("_chg", F.col("v_prev") != F.col("v"))
     order = F.struct(*VERSION_ORDER)
     g = marked.groupBy("id").agg(
         F.min_by("v", order).alias("first_value"), F.max_by("v", order).alias("last_value"),
@@ -107,9 +119,8 @@ def upcoming_to_completed_by_month(accepted: DataFrame) -> DataFrame:
     up = _text("upcoming")
     rows = accepted.select("id", *VERSION_ORDER, (up == "true").alias("_up"), (up == "false").alias("_done"),
                            J.is_json_boolean_text(_outcome_text()).alias("_outcome"))
-    w = _by_id()
-    seen_up = F.max(F.col("_up").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, -1)) == 1
-    candidates = rows.withColumn("_seen_up", seen_up).where(F.col("_done") & F.col("_seen_up"))
+    numbered = _number(rows, {"_ups_before": F.when(F.col("_up"), 1).otherwise(0)})
+    candidates = numbered.where(F.col("_done") & (F.col("_ups_before") > 0))
     first = candidates.groupBy("id").agg(
         F.min_by(F.struct("fetched_at", "_outcome"), F.struct(*VERSION_ORDER)).alias("_c"))
     month = F.trunc(F.to_date("_c.fetched_at"), "month")
@@ -137,19 +148,19 @@ def rocket_versions(accepted: DataFrame) -> DataFrame:
     """Slowly changing history of a rocket's six reported attributes, each compared as text."""
     v = J.parse("record")
     rows = accepted.select("id", *VERSION_ORDER, *[J.field(v, k).alias(k) for k in ROCKET_TRACKED])
-    w = _by_id()
+    rows = sequence.previous(_number(rows), "id", list(ROCKET_TRACKED))
     same = None
     for k in ROCKET_TRACKED:
-        eq = F.lag(k).over(w).eqNullSafe(F.col(k))
+        eq = F.col(k + "_prev").eqNullSafe(F.col(k))
         same = eq if same is None else same & eq
-    rows = rows.withColumn("_start", F.when(F.row_number().over(w) == 1, 1).when(same, 0).otherwise(1))
-    rows = rows.withColumn("version", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    firsts = rows.where(F.col("_start") == 1)
-    wv = Window.partitionBy("id").orderBy("version")
-    return firsts.select(
-        F.col("id").alias("rocket_id"), F.col("version").cast("int").alias("version"),
-        F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(wv).alias("valid_to"),
-        *ROCKET_TRACKED)
+    start = F.when(F.col("seq") == 0, 1).when(same, 0).otherwise(1)
+    prev_cols = [k + "_prev" for k in ROCKET_TRACKED]
+    versions = _versions_from_starts(rows, start, ["seq", *prev_cols])
+    firsts = versions.where(F.col("_start") == 1).select("id", "version", "fetched_at", *ROCKET_TRACKED)
+    linked = _next_version_start(firsts, "id", "fetched_at")
+    return linked.select(
+        F.col("id").alias("rocket_id"), "version", F.col("fetched_at").alias("valid_from"),
+        F.col("_next_start").alias("valid_to"), *ROCKET_TRACKED)
 
 
 # Typed launch fields checked for cast violations: silver column, payload key and rule.

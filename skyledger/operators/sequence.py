@@ -44,7 +44,7 @@ def number(df: DataFrame, key: str, order: list[str], bucket: Column, counts: di
     out = joined.withColumn("seq", F.col("_off") + F.col("_r"))
     for name in counts:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_in_{name}"))
-    helper = [c for c in out.columns if c.startswith("_")]
+    helper = ["_bucket", "_r", "_off"] + [f"_{p}_{n}" for n in counts for p in ("flag", "in", "off")]
     return out.drop(*helper)
 
 
