@@ -96,8 +96,16 @@ def held_out_scores(rows: DataFrame, cutoff_quantile: float = 0.8) -> dict[str,
 
 
 def score_upcoming(launches: DataFrame) -> DataFrame:
-    """Success probability of each upcoming launch from a model trained on all completed launches."""
-    model = fit(training_rows(launches))
+    """Success probability of each upcoming launch from a model trained on all completed launches.
+
+    The training rows are persisted while the scaler and the regression iterate over them, so the
+    feature pipeline runs once rather than once per pass.
+    """
+    train = training_rows(launches).persist()
+    try:
+        model = fit(train)
+    finally:
+        train.unpersist()
     scored = model.transform(upcoming_rows(launches))
     return scored.select("launch_id", "mission_name", "launch_date_utc", "rocket_id", "launchpad_id",
                          vector_to_array("probability")[1].alias("success_probability"))

@@ -36,40 +36,41 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
     """Load launch fetches period by period, resuming from the progress saved with the raw table.
 
     Batches are the fetches of one calendar ``period`` (``month``, ``quarter`` or ``year``) of
-    ``fetched_at``, applied in (fetched_at,
-    fetch_id) order under the acceptance and last-wins rules. Every batch publishes the new table
-    and its progress marker in one commit, so a stop at any point leaves either the previous batch
-    or the new one, never half of one; calling again with the same ``root`` continues from there.
-    ``stop_after_batches`` and ``fail_inside_batch`` interrupt the load on purpose (counted from
-    this call's first batch), to exercise restarts.
+    ``fetched_at``, applied in (fetched_at, fetch_id) order under the acceptance and last-wins
+    rules. The accepted elements are staged once, partitioned by period, so each batch reads only
+    its own partition and the whole load stays linear in the feed. Every batch publishes the new
+    table and its progress marker in one commit, so a stop at any point leaves either the previous
+    batch or the new one, never half of one; calling again with the same ``root`` continues from
+    there. ``stop_after_batches`` and ``fail_inside_batch`` interrupt the load on purpose (counted
+    from this call's first batch), to exercise restarts.
     """
     feed = Feed(spark, folder)
     store = TableStore(spark, storage_root(spark, root))
-    name = "bronze.launches"
+    name, staged = "bronze.launches", "staging.launch_elements"
     store.create_if_absent(name, bronze.SCHEMA)
-    fetches = feed.log.where(F.col("endpoint") == "launches").select("fetched_at", "fetch_id")
+    bucket = F.trunc(F.to_date("fetched_at"), period)
+    if not store.exists(staged):
+        elems = feed.accepted("launches").select("fetch_id", "pos", "fetched_at", "record", "id")
+        store.replace(staged, elems.withColumn("period", bucket).repartition("period"), partition_by=["period"])
+    # One row per period with its last fetch: the batch plan, bounded by the calendar span.
+    plan = feed.log.where(F.col("endpoint") == "launches").groupBy(bucket.alias("period")).agg(
+        F.max(F.struct("fetched_at", "fetch_id")).alias("last")).orderBy("period").collect()
+    note = store.head(name)["note"]
     done = 0
-    while True:
-        note = store.head(name)["note"]
-        remaining = fetches
-        if note:
-            t, fid = F.lit(note["fetched_at"]).cast("timestamp"), F.lit(note["fetch_id"]).cast("bigint")
-            remaining = fetches.where((F.col("fetched_at") > t) | ((F.col("fetched_at") == t) & (F.col("fetch_id") > fid)))
-        month = F.trunc(F.to_date("fetched_at"), period)
-        first = remaining.agg(F.min(month)).first()[0]
-        if first is None:
-            break
-        batch = remaining.where(month == F.lit(first))
-        last = batch.orderBy(F.desc("fetched_at"), F.desc("fetch_id")).first()
-        elems = feed.accepted("launches").join(batch.select("fetch_id"), "fetch_id", "left_semi")
+    for row in plan:
+        last = (row["last"]["fetched_at"], row["last"]["fetch_id"])
+        if note and (last[0].isoformat(), last[1]) <= (note["fetched_at"], note["fetch_id"]):
+            continue
+        elems = store.read(staged).where(F.col("period") == F.lit(row["period"])).drop("period")
         new = bronze.load(store.read(name), elems, feed.log, F.current_timestamp())
-        if fail_inside_batch is not None and done == fail_inside_batch:
+        interrupt = fail_inside_batch is not None and done == fail_inside_batch
+        if interrupt:
             new = new.withColumn("id", F.when(F.rand() < 2, F.raise_error(F.lit("load stopped inside a batch")))
                                  .otherwise(F.col("id")))
         try:
-            store.replace(name, new, note={"fetched_at": last.fetched_at.isoformat(), "fetch_id": last.fetch_id})
+            store.replace(name, new, note={"fetched_at": last[0].isoformat(), "fetch_id": last[1]})
         except Exception as exc:
-            if fail_inside_batch is not None and done == fail_inside_batch:
+            if interrupt:
                 raise LoadInterrupted(f"stopped inside batch {done}") from exc
             raise
         done += 1

@@ -76,16 +76,20 @@ class TableStore:
         return self.spark.read.parquet(head["path"])
 
     def replace(self, name: str, df: DataFrame, order_by: list[str] | None = None,
-                note: dict | None = None) -> DataFrame:
+                note: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new content of ``name`` and publish it; return the stored rows.
 
         ``order_by`` stores the rows range-partitioned and sorted by those columns, so files hold
-        disjoint key ranges and Parquet min/max statistics prune reads by key.
+        disjoint key ranges and Parquet min/max statistics prune reads by key; ``partition_by``
+        lays the rows out in one folder per value, so a filter on it reads only that folder.
         """
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.folder(name)}/v-{version}"
         out = df.orderBy(*order_by) if order_by else df
-        out.write.mode("errorifexists").parquet(path)
+        writer = out.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         commit = self.spark.createDataFrame(
             [(version, path, None, json.dumps(note) if note is not None else None)], _COMMIT_SCHEMA
         ).withColumn("committed_at", F.current_timestamp())
