@@ -33,3 +33,24 @@ def run_stamp_audit(raw: DataFrame, runs: DataFrame) -> DataFrame:
     counts = raw.groupBy("dag_run_id").agg(F.count(F.lit(1)).alias("n_ids"))
     r = runs.select(F.col("run_id").alias("dag_run_id"), "run_type", "state")
     return counts.join(r, "dag_run_id", "left")
+
+
+def feed_freshness(acceptance: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per endpoint: how stale its data is, measured against its own latest logged request.
+
+    ``acceptance`` is the classified request log; ``changes`` holds ``endpoint, fetched_at,
+    change_type`` for every accepted element. Staleness is taken relative to the endpoint's last
+    request rather than the wall clock, so the report is reproducible.
+    """
+    req = acceptance.groupBy("endpoint").agg(
+        F.max("fetched_at").alias("last_request_at"),
+        F.max(F.when(F.col("status") == "accepted", F.col("fetched_at"))).alias("last_accepted_at"),
+        F.count_if(F.col("status").isin("failed", "rejected")).alias("bad_requests"))
+    chg = changes.where(F.col("change_type") != "unchanged").groupBy("endpoint").agg(
+        F.max("fetched_at").alias("last_change_at"))
+    hours = lambda a, b: (F.unix_micros(a) - F.unix_micros(b)).cast("double") / F.lit(3600e6)
+    return req.join(chg, "endpoint", "left").select(
+        "endpoint", "last_request_at", "last_accepted_at", "last_change_at",
+        hours("last_request_at", "last_accepted_at").alias("hours_since_accepted"),
+        hours("last_request_at", "last_change_at").alias("hours_since_change"),
+        F.col("bad_requests").cast("bigint").alias("bad_requests"))

@@ -89,6 +89,15 @@ def run_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return audits.run_completeness(feed.runs, feed.fetch_acceptance)
 
 
+def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per endpoint, hours since the last accepted fetch and since the last changed element."""
+    feed = Feed(spark, folder)
+    changes = reduce(DataFrame.unionByName, [
+        history.change_feed(feed.accepted(ep), feed.log).select(F.lit(ep).alias("endpoint"), "fetched_at",
+                                                                 "change_type") for ep in ENDPOINTS])
+    return audits.feed_freshness(feed.fetch_acceptance, changes)
+
+
 def run_stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which runs last touched the rows of the raw launch table."""
     feed = Feed(spark, folder)
