@@ -1,7 +1,10 @@
 """Report jobs over the typed launch data. Each returns a lazy DataFrame built from one feed folder.
 
 Reports read the summaries as computed from the same feed (not the published copies), so they
-need no stored state and Catalyst can prune every column they do not use.
+need no stored state and Catalyst can prune every column they do not use. Reports that need only
+launch-side columns read the typed launches instead of the enriched table: the enrichment joins are
+left joins that keep every launch and its launch-side values, so the result is the same, and the
+rocket and launchpad pipelines (which Catalyst would not remove) are not run.
 """
 
 from __future__ import annotations
@@ -14,17 +17,17 @@ from skyledger.plans.inputs import Feed
 
 def headline_totals(spark: SparkSession, folder: str) -> DataFrame:
     """All launches, completed launches and the first year with a completed launch."""
-    return insights.headline_totals(Feed(spark, folder).enriched)
+    return insights.headline_totals(Feed(spark, folder).silver_launches)
 
 
 def peak_year(spark: SparkSession, folder: str) -> DataFrame:
     """The year with the most completed launches; the earliest wins a tie."""
-    return insights.peak_year(gold.launches_by_year(Feed(spark, folder).enriched))
+    return insights.peak_year(gold.launches_by_year(Feed(spark, folder).silver_launches))
 
 
 def success_by_era(spark: SparkSession, folder: str) -> DataFrame:
     """Success rate per era of consecutive years from summed yearly counts."""
-    return insights.success_by_era(spark, gold.launches_by_year(Feed(spark, folder).enriched))
+    return insights.success_by_era(spark, gold.launches_by_year(Feed(spark, folder).silver_launches))
 
 
 def rocket_cost_efficiency(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,12 +49,12 @@ def gold_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_rocket_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Completed launches and successes by year and rocket, with yearly subtotals and a grand total."""
-    return insights.year_rocket_rollup(Feed(spark, folder).enriched)
+    return insights.year_rocket_rollup(Feed(spark, folder).silver_launches)
 
 
 def monthly_launch_cadence(spark: SparkSession, folder: str) -> DataFrame:
     """Completed launches and successes per month with a running total."""
-    return insights.monthly_launch_cadence(Feed(spark, folder).enriched)
+    return insights.monthly_launch_cadence(Feed(spark, folder).silver_launches)
 
 
 def rocket_success_streaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +74,7 @@ def rolling_rocket_success_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
     """Change in completed launches and success rate against the previous year."""
-    return insights.year_over_year_change(gold.launches_by_year(Feed(spark, folder).enriched))
+    return insights.year_over_year_change(gold.launches_by_year(Feed(spark, folder).silver_launches))
 
 
 def region_year_counts(spark: SparkSession, folder: str) -> DataFrame:
