@@ -76,8 +76,16 @@ def upsert(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
     return old.join(new.select(key), key, "left_anti").unionByName(new)
 
 
-def load(old: DataFrame, accepted_elements: DataFrame, log: DataFrame, loaded_at: Column,
+def load(old: DataFrame | None, accepted_elements: DataFrame, log: DataFrame, loaded_at: Column,
          run_id: Column | None = None) -> DataFrame:
-    """One load into a raw table: last element per id of the batch, stamped, upserted, checked."""
+    """One load into a raw table: last element per id of the batch, stamped, upserted, checked.
+
+    ``old`` None means there is no previous table, so the batch is the table. Otherwise the batch
+    (one row per id it touches) is checkpointed to the shared checkpoint folder first: the upsert
+    reads it twice, for the keys it replaces and for the rows it adds, and the element pipeline
+    behind it must not run twice.
+    """
     batch = stamp(current_versions(accepted_elements), log, loaded_at, run_id)
-    return enforce(upsert(old.select(*COLUMNS), batch))
+    if old is None:
+        return enforce(batch)
+    return enforce(upsert(old.select(*COLUMNS), batch.checkpoint(eager=True)))

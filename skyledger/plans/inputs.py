@@ -56,9 +56,8 @@ class Feed:
     # -- layers as plans --------------------------------------------------------------------------
     def raw(self, endpoint: str, loaded_at: Column | None = None) -> DataFrame:
         """The raw table one load of every accepted fetch would produce."""
-        empty = self.spark.createDataFrame([], bronze.SCHEMA)
         stamp = loaded_at if loaded_at is not None else F.current_timestamp()
-        return bronze.load(empty, self.accepted(endpoint), self.log, stamp)
+        return bronze.load(None, self.accepted(endpoint), self.log, stamp)
 
     @cached_property
     def silver_launches(self) -> DataFrame:

@@ -22,7 +22,10 @@ def load_raw(feed: Feed, store: TableStore, endpoint: str, elements: DataFrame |
     content replaces the stored table only when the whole load succeeds.
     """
     name = RAW_TABLES[endpoint]
-    old = store.create_if_absent(name, bronze.SCHEMA)
+    existed = store.exists(name)
+    old = store.create_if_absent(name, bronze.SCHEMA) if existed else None
+    if not existed:
+        store.create_if_absent(name, bronze.SCHEMA)
     batch = feed.accepted(endpoint) if elements is None else elements
     new = bronze.load(old, batch, feed.log, F.current_timestamp(), run_id)
     return store.replace(name, new)
