@@ -65,13 +65,14 @@ def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value) == F.lit("STRING")
 
 
-def element_reason(text: str | Column) -> Column:
+def element_reason(text: str | Column, parsed: Column) -> Column:
     """Why a feed element is invalid, or NULL when it is a JSON object with a usable string id.
 
-    A blank id is valid; an id longer than :data:`MAX_ID_LENGTH` code points is not.
+    ``parsed`` is :func:`parse` of ``text``, computed once by the caller. A blank id is valid; an
+    id longer than :data:`MAX_ID_LENGTH` code points is not.
     """
     t = _col(text)
-    v = parse(t)
+    v = parsed
     id_value = field_variant(v, "id")
     return (
         F.when(~is_whole_json(t, v), F.lit(NOT_JSON))

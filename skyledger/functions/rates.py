@@ -34,6 +34,11 @@ def percent(part: Column, whole: Column) -> Column:
     return round_half_even_2(part.cast("double") / whole.cast("double") * F.lit(100.0))
 
 
+def present(col: str) -> Column:
+    """A text key that is neither NULL nor the empty string."""
+    return F.col(col).isNotNull() & (F.col(col) != F.lit(""))
+
+
 def or_empty(col: str | Column) -> Column:
     """A nullable text key with NULL replaced by ``''``, so NULL keys form one group."""
     c = F.col(col) if isinstance(col, str) else col

@@ -30,13 +30,7 @@ def elements(rows: DataFrame) -> DataFrame:
     distinct = rows.groupBy("fetch_id", "pos", "fetched_at", "record").agg(F.count(F.lit(1)).alias("copies"))
     parsed = distinct.withColumn("_v", J.parse("record"))
     id_value = J.field_variant(F.col("_v"), "id")
-    reason = (
-        F.when(~J.is_whole_json("record", F.col("_v")), F.lit(J.NOT_JSON))
-        .when(~J.is_object("record"), F.lit(J.NOT_OBJECT))
-        .when(id_value.isNull() | F.is_variant_null(id_value), F.lit(J.MISSING_ID))
-        .when(~J.is_json_string(id_value), F.lit(J.BAD_ID))
-        .when(F.char_length(F.variant_get(id_value, "$", "string")) > J.MAX_ID_LENGTH, F.lit(J.ID_TOO_LONG))
-    )
+    reason = J.element_reason("record", F.col("_v"))
     string_id = F.when(F.col("_v").isNotNull() & J.is_object("record") & J.is_json_string(id_value),
                        J.field(F.col("_v"), "id"))
     classified = parsed.select("fetch_id", "pos", "fetched_at", "record", "copies", reason.alias("reason"),

@@ -8,20 +8,27 @@ from pyspark.sql import functions as F
 STATUSES = ("failed", "rejected", "empty", "accepted")
 
 
+def _is(status: str):
+    return F.col("status") == F.lit(status)
+
+
+def _hours(later: str, earlier: str):
+    return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(3600e6)
+
+
 def fetch_health_daily(acceptance: DataFrame) -> DataFrame:
-    is_ = lambda s: F.col("status") == F.lit(s)
     return acceptance.groupBy(F.to_date("fetched_at").alias("day"), "endpoint").agg(
         F.count(F.lit(1)).alias("n_requests"),
-        *[F.count_if(is_(s)).alias(f"n_{s}") for s in STATUSES],
-        F.coalesce(F.sum(F.when(is_("accepted"), F.col("n_rows"))), F.lit(0)).cast("bigint").alias("n_elements"))
+        *[F.count_if(_is(s)).alias(f"n_{s}") for s in STATUSES],
+        F.coalesce(F.sum(F.when(_is("accepted"), F.col("n_rows"))), F.lit(0)).cast("bigint").alias("n_elements"))
 
 
 def run_completeness(runs: DataFrame, acceptance: DataFrame) -> DataFrame:
     usable = F.col("status").isin("accepted", "empty")
-    pages = lambda ep: F.count_if(usable & (F.col("endpoint") == F.lit(ep)))
+    pages = {ep: F.count_if(usable & (F.col("endpoint") == F.lit(ep))) for ep in ("launches", "rockets", "launchpads")}
     per_run = acceptance.groupBy("run_id").agg(
-        pages("launches").alias("launch_pages"), pages("rockets").alias("rocket_pages"),
-        pages("launchpads").alias("launchpad_pages"),
+        pages["launches"].alias("launch_pages"), pages["rockets"].alias("rocket_pages"),
+        pages["launchpads"].alias("launchpad_pages"),
         F.count_if(F.col("status").isin("failed", "rejected")).alias("bad_requests"))
     j = runs.select("run_id", "state").join(per_run, "run_id", "left")
     cols = ["launch_pages", "rocket_pages", "launchpad_pages", "bad_requests"]
@@ -48,9 +55,8 @@ def feed_freshness(acceptance: DataFrame, changes: DataFrame) -> DataFrame:
         F.count_if(F.col("status").isin("failed", "rejected")).alias("bad_requests"))
     chg = changes.where(F.col("change_type") != "unchanged").groupBy("endpoint").agg(
         F.max("fetched_at").alias("last_change_at"))
-    hours = lambda a, b: (F.unix_micros(a) - F.unix_micros(b)).cast("double") / F.lit(3600e6)
     return req.join(chg, "endpoint", "left").select(
         "endpoint", "last_request_at", "last_accepted_at", "last_change_at",
-        hours("last_request_at", "last_accepted_at").alias("hours_since_accepted"),
-        hours("last_request_at", "last_change_at").alias("hours_since_change"),
+        _hours("last_request_at", "last_accepted_at").alias("hours_since_accepted"),
+        _hours("last_request_at", "last_change_at").alias("hours_since_change"),
         F.col("bad_requests").cast("bigint").alias("bad_requests"))

@@ -78,6 +78,11 @@ def _count_table(groups: DataFrame) -> DataFrame:
 _STEPS = tuple(0.5 ** k for k in range(12))
 
 
+def _clip(x: float, limit: float = 3.0) -> float:
+    """Bound a step in log space, so one iteration changes a parameter by at most e**3."""
+    return max(min(x, limit), -limit)
+
+
 def _evaluate(table: DataFrame, points: list[tuple[float, float]]) -> list[tuple[float, ...]]:
     """Log-likelihood, gradient and Hessian in (a, b) at each point, in one pass over the count table."""
     i, ca, cb, cab = (F.col(c) for c in ("i", "ca", "cb", "cab"))
@@ -132,9 +137,12 @@ def fit_beta_binomial(groups: DataFrame, max_iter: int = 200, cap: float = 1e9,
         if table.count() <= local_rows:
             pdf = table.toPandas()
             arrays = tuple(pdf[c].to_numpy(dtype=float) for c in ("i", "ca", "cb", "cab"))
-            evaluate = lambda pts: _evaluate_local(arrays, pts)
+
+            def evaluate(points):
+                return _evaluate_local(arrays, points)
         else:
-            evaluate = lambda pts: _evaluate(table, pts)
+            def evaluate(points):
+                return _evaluate(table, points)
         m = groups.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
         p = min(max((m.s or 0) / max(m.n or 1, 1), 1e-3), 1 - 1e-3)
         a, b = 2.0 * p, 2.0 * (1 - p)
@@ -148,8 +156,7 @@ def fit_beta_binomial(groups: DataFrame, max_iter: int = 200, cap: float = 1e9,
             else:
                 scale = abs(gu) + abs(gv) + 1e-300
                 du, dv = gu / scale, gv / scale
-            clip = lambda x: max(min(x, 3.0), -3.0)
-            points = [(a * math.exp(clip(t * du)), b * math.exp(clip(t * dv))) for t in _STEPS]
+            points = [(a * math.exp(_clip(t * du)), b * math.exp(_clip(t * dv))) for t in _STEPS]
             evaluated = evaluate(points)
             chosen = next((k for k, e in enumerate(evaluated) if e[0] > ll), None)
             if chosen is None:

@@ -144,8 +144,7 @@ def cost_by_year(enriched: DataFrame) -> DataFrame:
 
 
 def _linked(launches: DataFrame) -> DataFrame:
-    ok = lambda c: F.col(c).isNotNull() & (F.col(c) != "")
-    return launches.where(ok("rocket_id") & ok("launchpad_id"))
+    return launches.where(R.present("rocket_id") & R.present("launchpad_id"))
 
 
 def launchpad_rocket_pairs(launches: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions import rates as R
 from skyledger.operators import estimates, gold, graph, history, model
 from skyledger.plans.inputs import Feed
 
@@ -39,8 +40,7 @@ def success_rate_shrinkage(spark: SparkSession, folder: str) -> DataFrame:
 def rocket_pad_components(spark: SparkSession, folder: str) -> DataFrame:
     """Rockets and launchpads grouped into clusters connected by launches."""
     launches = Feed(spark, folder).silver_launches
-    ok = lambda c: F.col(c).isNotNull() & (F.col(c) != "")
-    edges = launches.where(ok("rocket_id") & ok("launchpad_id")).select(
+    edges = launches.where(R.present("rocket_id") & R.present("launchpad_id")).select(
         F.concat(F.lit("r:"), "rocket_id").alias("src"), F.concat(F.lit("p:"), "launchpad_id").alias("dst")
     ).distinct()
     return graph.connected_components(edges)
