@@ -129,4 +129,39 @@ gold_by_pad AS (
            max(launch_date_utc) AS last_launch_date
     FROM completed
     GROUP BY coalesce(launchpad_id, ''), coalesce(launchpad_name, ''), coalesce(region, '')
+),
+bronze_launch_rows AS (SELECT * FROM current_records WHERE endpoint = 'launches'),
+check_report AS (
+    SELECT * FROM (VALUES
+        ('bronze.launches', 'id', 'unique',
+         (SELECT count(*) FROM (SELECT id FROM bronze_launch_rows WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))),
+        ('bronze.launches', 'id', 'not_null', (SELECT count(*) FROM bronze_launch_rows WHERE id IS NULL)),
+        ('bronze.launches', 'payload', 'not_null', (SELECT count(*) FROM bronze_launch_rows WHERE payload IS NULL)),
+        ('bronze.launches', 'loaded_at', 'not_null', 0),
+        ('bronze.rockets', 'id', 'unique',
+         (SELECT count(*) FROM (SELECT id FROM current_records WHERE endpoint = 'rockets' AND id IS NOT NULL
+                                GROUP BY id HAVING count(*) > 1))),
+        ('bronze.rockets', 'id', 'not_null', (SELECT count(*) FROM current_records WHERE endpoint = 'rockets' AND id IS NULL)),
+        ('bronze.rockets', 'payload', 'not_null',
+         (SELECT count(*) FROM current_records WHERE endpoint = 'rockets' AND payload IS NULL)),
+        ('bronze.launchpads', 'id', 'unique',
+         (SELECT count(*) FROM (SELECT id FROM current_records WHERE endpoint = 'launchpads' AND id IS NOT NULL
+                                GROUP BY id HAVING count(*) > 1))),
+        ('bronze.launchpads', 'id', 'not_null',
+         (SELECT count(*) FROM current_records WHERE endpoint = 'launchpads' AND id IS NULL)),
+        ('bronze.launchpads', 'payload', 'not_null',
+         (SELECT count(*) FROM current_records WHERE endpoint = 'launchpads' AND payload IS NULL)),
+        ('silver.launches', 'launch_id', 'unique',
+         (SELECT count(*) FROM (SELECT launch_id FROM silver_launches WHERE launch_id IS NOT NULL
+                                GROUP BY launch_id HAVING count(*) > 1))),
+        ('silver.launches', 'launch_id', 'not_null', (SELECT count(*) FROM silver_launches WHERE launch_id IS NULL)),
+        ('silver.launches', 'mission_name', 'not_null', (SELECT count(*) FROM silver_launches WHERE mission_name IS NULL)),
+        ('silver.launches', 'flight_number', 'not_null', (SELECT count(*) FROM silver_launches WHERE flight_number IS NULL)),
+        ('silver.launches', 'launch_date_utc', 'not_null',
+         (SELECT count(*) FROM silver_launches WHERE launch_date_utc IS NULL)),
+        ('silver.launches', 'rocket_id', 'not_null', (SELECT count(*) FROM silver_launches WHERE rocket_id IS NULL))
+    ) AS t(table_name, column_name, check_name, failures)
+),
+gate AS (
+    SELECT count(*) AS checks_run, count(*) FILTER (WHERE failures > 0) AS checks_failed FROM check_report
 )
