@@ -1,7 +1,7 @@
 , cutoffs AS (
     SELECT r.run_id,
            coalesce((SELECT max(fetched_at) FROM log l WHERE l.run_id = r.run_id AND l.endpoint = 'launches'),
-                    r.started_at) AS t
+                    timezone('UTC', r.started_at)) AS t
     FROM load_runs r
     WHERE r.run_id IN ('scheduled__2025-06-30T06:00:00+00:00', 'scheduled__2025-12-31T06:00:00+00:00')
 ),

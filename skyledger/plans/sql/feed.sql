@@ -1,8 +1,9 @@
 WITH
+-- Instants are kept as UTC wall-clock timestamps throughout.
 raw_elements AS (
-    SELECT 'launches' AS endpoint, fetch_id, pos, fetched_at, record FROM launch_records
-    UNION ALL SELECT 'rockets', fetch_id, pos, fetched_at, record FROM rocket_records
-    UNION ALL SELECT 'launchpads', fetch_id, pos, fetched_at, record FROM launchpad_records
+    SELECT 'launches' AS endpoint, fetch_id, pos, timezone('UTC', fetched_at) AS fetched_at, record FROM launch_records
+    UNION ALL SELECT 'rockets', fetch_id, pos, timezone('UTC', fetched_at), record FROM rocket_records
+    UNION ALL SELECT 'launchpads', fetch_id, pos, timezone('UTC', fetched_at), record FROM launchpad_records
 ),
 elements AS (
     SELECT endpoint, fetch_id, pos, any_value(fetched_at) AS fetched_at, any_value(record) AS record,
@@ -30,7 +31,7 @@ accepted AS (
 ),
 log AS (
     SELECT fetch_id, any_value(run_id) AS run_id, any_value(endpoint) AS endpoint,
-           any_value(fetched_at) AS fetched_at, any_value(http_status) AS http_status
+           timezone('UTC', any_value(fetched_at)) AS fetched_at, any_value(http_status) AS http_status
     FROM fetch_log
     GROUP BY fetch_id
 ),

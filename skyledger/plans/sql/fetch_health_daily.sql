@@ -1,4 +1,4 @@
-SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS day, endpoint, count(*) AS n_requests,
+SELECT CAST(fetched_at AS DATE) AS day, endpoint, count(*) AS n_requests,
        count(*) FILTER (WHERE status = 'failed') AS n_failed,
        count(*) FILTER (WHERE status = 'rejected') AS n_rejected,
        count(*) FILTER (WHERE status = 'empty') AS n_empty,

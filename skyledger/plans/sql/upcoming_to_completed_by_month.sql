@@ -11,6 +11,6 @@ firsts AS (
            first(has_outcome ORDER BY fetched_at, fetch_id, pos) AS o
     FROM flags WHERE up = 'false' AND ups_before > 0 GROUP BY id
 )
-SELECT CAST(date_trunc('month', timezone('UTC', first_at)) AS DATE) AS month, count(*) AS n_completed,
+SELECT CAST(date_trunc('month', first_at) AS DATE) AS month, count(*) AS n_completed,
        count(*) FILTER (WHERE o) AS n_with_outcome
 FROM firsts GROUP BY 1
