@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def completed(df_col: str = "is_upcoming") -> Column:
+def completed(col: str = "is_upcoming") -> Column:
     """Completed launches: ``is_upcoming`` is false; true and NULL are both excluded."""
-    return F.col(df_col) == F.lit(False)
+    return F.col(col) == F.lit(False)
 
 
 def successes(col: str = "is_success") -> Column:
