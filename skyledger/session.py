@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,9 +24,16 @@ SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply :data:`SETTINGS` to the session and return it."""
+    """Apply :data:`SETTINGS` to the session and return it.
+
+    The package is also registered for pickling by value, so Python code it sends to executors
+    (data source readers, Arrow batch functions) works where the package is not installed.
+    """
     for key, value in SETTINGS.items():
         spark.conf.set(key, value)
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["skyledger"])
     return spark
 
 
