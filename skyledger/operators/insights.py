@@ -42,10 +42,12 @@ def peak_year(by_year: DataFrame) -> DataFrame:
 def success_by_era(spark: SparkSession, by_year: DataFrame, eras=ERAS) -> DataFrame:
     """Success rate per era from summed counts, never an average of yearly rates.
 
-    The era list is a fixed handful of rows, so it is broadcast for the range join on year.
+    The eras are expanded into one row per year they cover (a few dozen rows, broadcast), so
+    years meet their era through an equi-join rather than a range condition.
     """
     era = spark.createDataFrame(list(eras), "era string, first_year int, last_year int")
-    joined = by_year.join(F.broadcast(era), F.col("year").between(F.col("first_year"), F.col("last_year")))
+    years = era.select("*", F.explode(F.sequence("first_year", "last_year")).alias("year"))
+    joined = by_year.join(F.broadcast(years), "year")
     summed = joined.groupBy("era", "first_year", "last_year").agg(
         F.sum("total_launches").alias("total_launches"),
         F.sum("successful_launches").alias("successful_launches"),
