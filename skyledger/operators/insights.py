@@ -276,17 +276,28 @@ def rocket_first_success(launches: DataFrame) -> DataFrame:
 
 
 def launchpad_turnaround(launches: DataFrame) -> DataFrame:
-    """Gaps in days between consecutive completed launches per launchpad, and their statistics."""
+    """Gaps in days between consecutive completed launches per launchpad, and their statistics.
+
+    Consecutive launches meet by an equi-join on sequence numbers. The exact median is a rank
+    selection: gaps are numbered by value within their pad (bucketed by minute, so a busy pad
+    spreads over many groups) and the one or two middle ranks are joined back, so no pad's gaps
+    are ever gathered into one buffer.
+    """
     base = _pads(completed(launches)).select("launchpad_id", *_ORDER)
     numbered = sequence.number(base, "launchpad_id", _ORDER, _day())
     j = sequence.previous(numbered, "launchpad_id", ["launch_date_utc"]).where(
         F.col("launch_date_utc_prev").isNotNull())
     gap = (F.unix_micros("launch_date_utc") - F.unix_micros("launch_date_utc_prev")).cast("double") / F.lit(86400e6)
-    g = j.withColumn("gap", gap).groupBy("launchpad_id").agg(
-        F.count(F.lit(1)).alias("n_gaps"), F.min("gap").alias("min_gap_days"),
-        F.median("gap").alias("median_gap_days"), F.avg("gap").alias("mean_gap_days"),
+    gaps = j.select("launchpad_id", "launch_id", gap.alias("gap"))
+    stats = gaps.groupBy("launchpad_id").agg(
+        F.count(F.lit(1)).alias("n_gaps"), F.min("gap").alias("min_gap_days"), F.avg("gap").alias("mean_gap_days"),
         F.max("gap").alias("max_gap_days"))
-    return g
+    ranked = sequence.number(gaps, "launchpad_id", ["gap", "launch_id"], F.floor(F.col("gap") * F.lit(1440.0)))
+    middle = ranked.join(stats.select("launchpad_id", "n_gaps"), "launchpad_id").where(
+        (F.col("seq") == F.floor((F.col("n_gaps") - 1) / 2)) | (F.col("seq") == F.ceil((F.col("n_gaps") - 1) / 2)))
+    median = middle.groupBy("launchpad_id").agg(F.avg("gap").alias("median_gap_days"))
+    return stats.join(median, "launchpad_id").select(
+        "launchpad_id", "n_gaps", "min_gap_days", "median_gap_days", "mean_gap_days", "max_gap_days")
 
 
 def _pads(df: DataFrame) -> DataFrame:
