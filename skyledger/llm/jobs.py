@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import content_sort, language_id, license_scan, main_text, packing, passage_quality, quality_rules
+from skyledger.llm import content_sort, language_id, license_scan, main_text, packing, passage_quality, quality_rules, source_mix
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +60,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 2048 tokens."""
     pieces = packing.pack_documents(read(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling probability and decision of each document under raked source, language and topic weights."""
+    docs = read(spark, folder, "documents").select("doc_id", "text", "source", "lang")
+    sampled = source_mix.sample_documents(docs, source_mix.learn_mix(docs))
+    return sampled.select("doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_n_words").alias("n_words"),
+                          F.col("_probability").alias("probability"), F.col("_sampled").alias("sampled"))
