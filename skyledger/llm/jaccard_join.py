@@ -4,7 +4,8 @@ Each shingle of a document flips one bit of a very wide sketch. The Hamming dist
 at most the number of shingles that only one document has, and a similarity threshold limits that number
 for documents of given sizes. If a sketch is cut into more bands than that, two similar documents must
 agree in a band, so a join on bands misses none of them. As most bits are 0, a band is carried as the
-exclusive or of its flipped bits' positions. Candidates are verified on their full shingle sets.
+exclusive or of its flipped bits' positions. Documents that share a band are compared by a narrow sketch,
+and those whose Hamming distance allows it are verified on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from skyledger.operators.graph import component_labels
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
-SMALL_BUCKET = 8
+SKETCH_BITS = 1024
+BLOCK_ROWS = 4096
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -92,6 +94,11 @@ def _signature(shingles: np.ndarray) -> int:
     return int(np.add.reduce(mix(shingles)).astype(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Parity of the shingles that fall on each of :data:`SKETCH_BITS` bits."""
+    return np.packbits(np.bincount(shingles % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def _sets(docs: DataFrame, width: int, with_shingles: bool) -> DataFrame:
     """``doc_id, n_shingles, signature`` of each document, and its shingles on request."""
 
@@ -102,10 +109,10 @@ def _sets(docs: DataFrame, width: int, with_shingles: bool) -> DataFrame:
                 columns = [batch.column("doc_id")[start:end], pa.array(list(map(len, sets)), pa.int64()),
                            pa.array(list(map(_signature, sets)), pa.int64())]
                 if with_shingles:
-                    columns.append(pa.array([s.tobytes() for s in sets], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "signature", "shingles"][:len(columns)])
+                    columns += [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(list(map(_sketch, sets)), pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "signature", "shingles", "sketch"][:len(columns)])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long" + ", shingles binary" * with_shingles)
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long" + ", shingles binary, sketch binary" * with_shingles)
 
 
 def _filed(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -167,38 +174,78 @@ def _verify(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "src").join(second, "dst").select("src", "dst", "a", "b").mapInArrow(run, "src long, dst long")
 
 
-def _links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs ``src, dst`` of other components within each group of equal ``key, block``.
+
+    Rows come sorted by group. All groups at hand are compared at once: each row with the next one, then
+    with the one after that, until no group is that long.
+    """
+
+    def pairs(table: pa.RecordBatch) -> pa.RecordBatch:
+        key, block, doc_id, component, size = (table.column(c).to_numpy() for c in ("key", "block", "doc_id", "component", "n_shingles"))
+        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(key), -1)
+        last = np.flatnonzero(np.append((key[1:] != key[:-1]) | (block[1:] != block[:-1]), True))
+        end = last[np.searchsorted(last, np.arange(len(key)))]
+        found, rows, step = [], np.arange(len(key)), 1
+        while (rows := rows[rows + step <= end[rows]]).size:
+            other = rows + step
+            a = rows[component[rows] != component[other]]
+            b = a + step
+            distance = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64)
+            near = distance * (100 + percent) <= (size[a] + size[b]) * (100 - percent)
+            found.append(np.stack([doc_id[a[near]], doc_id[b[near]]]))
+            step += 1
+        found = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1) if found else np.zeros((2, 0), np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], names=["src", "dst"])
+
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        key, block = batch.column("key").to_numpy(), batch.column("block").to_numpy()
+        start = len(batch) - int(np.argmax(np.append((key[::-1] != key[-1]) | (block[::-1] != block[-1]), True)))
+        if start or held and (held[-1].column("key")[-1].as_py(), held[-1].column("block")[-1].as_py()) != (key[0], block[0]):
+            yield pairs(pa.Table.from_batches([*held, batch[:start]]).combine_chunks().to_batches()[0])
+            held = []
+        held.append(batch[start:])
+    if held:
+        yield pairs(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+
+
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``doc_id, component`` of all documents that share a key with another.
 
-    In each round every bucket compares one hub, the member that shares most keys with others, with all
-    members of other components, and lets it go. From the second round on, small buckets compare all members at once. A bucket is
-    done when its members belong to one component, so a large group of near copies costs about one
-    comparison for each member, and still no link that joins two components is missed.
+    First every bucket compares one hub, the member that shares most keys with others, with the rest.
+    This joins a large group of near copies by about one comparison for each member. Buckets that still
+    hold several components then compare all members of different ones by their narrow sketches, in
+    blocks of bounded size, so no link that joins two components is missed.
     """
+    shingles = sets.select("doc_id", "shingles")
     size = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     rank = members.join(size, "key").groupBy("doc_id").agg(F.sum("n").alias("rank"))
-    members = stored(members.join(rank, "doc_id"), "members")
-    documents = members.select("doc_id").distinct()
-    labels, links, small = documents.withColumn("component", F.col("doc_id")), None, F.lit(False)
-    while True:
-        now = members.join(labels, "doc_id")
-        hub = F.max_by(F.struct("doc_id", "component"), F.struct("rank", "doc_id")).alias("hub")
-        buckets = now.groupBy("key").agg(F.count(F.lit(1)).alias("n"), hub, F.min("component").alias("low"),
-                                         F.max("component").alias("high")).where("low < high")
-        now = stored(now.join(buckets.select("key", "n", "hub"), "key"), "open-buckets")
-        if now.isEmpty():
-            return labels
-        pairs = now.where("component != hub.component").select(F.col("hub.doc_id").alias("src"), F.col("doc_id").alias("dst"))
-        left = now.where(small).select("key", F.col("doc_id").alias("src"), F.col("component").alias("own"))
-        right = now.where(small).select("key", F.col("doc_id").alias("dst"), "component")
-        pairs = pairs.unionByName(left.join(right, "key").where("src < dst and own != component").select("src", "dst"))
-        pairs = pairs.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-        found = stored(_verify(pairs, shingles, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        joined = component_labels(links).withColumnRenamed("node", "doc_id")
-        labels = stored(documents.join(joined, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component")), "components")
-        members = now.where(~small & (F.col("doc_id") != F.col("hub.doc_id"))).select("key", "doc_id", "rank")
-        small = F.col("n") <= SMALL_BUCKET
+    hubs = members.join(rank, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("rank", "doc_id")).alias("hub"))
+    stars = members.join(hubs, "key").where("doc_id != hub").select(
+        F.least("doc_id", "hub").alias("src"), F.greatest("doc_id", "hub").alias("dst")).distinct()
+    links = stored(_verify(stars, shingles, percent), "links")
+
+    documents = sets.select("doc_id")
+    labels = stored(_label(documents, links), "components")
+    now = members.join(labels, "doc_id")
+    open_ = now.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
+    own = F.pmod(F.xxhash64("doc_id"), blocks)
+    block = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.least(own, other) * blocks + F.greatest(own, other)))
+    groups = (now.join(open_.select("key", "n"), "key").select("key", block.alias("block"), "doc_id", "component")
+              .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id"))
+    near = groups.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(
+        lambda batches: _compare(batches, percent), "src long, dst long").distinct()
+    more = stored(_verify(near, shingles, percent), "links")
+    return _label(documents, links.unionByName(more))
+
+
+def _label(documents: DataFrame, links: DataFrame) -> DataFrame:
+    joined = component_labels(links).withColumnRenamed("node", "doc_id")
+    return documents.join(joined, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT,
@@ -218,8 +265,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     shared = filed.mapInArrow(_shared, "key long, signature long")
     members = stored(shared.join(first, "signature").select("key", F.col("first_id").alias("doc_id")).distinct(), "shared-keys")
     chosen = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    shingles = stored(_sets(chosen, words, True).dropDuplicates(["doc_id"]).select("doc_id", "shingles"), "candidate-sets")
-    labels = _links(members, shingles, percent).select(F.col("doc_id").alias("first_id"), F.col("component"))
+    candidates = stored(_sets(chosen, words, True).join(first.select("signature", F.col("first_id").alias("doc_id")), ["signature", "doc_id"], "left_semi")
+                        .dropDuplicates(["doc_id"]), "candidate-sets")
+    labels = _links(members, candidates, percent).select(F.col("doc_id").alias("first_id"), F.col("component"))
     named = first.join(labels, "first_id", "left").select("signature", F.coalesce("component", "first_id").alias("component_id"))
     return sets.join(named, "signature", "left").select(
         F.col("doc_id").alias(id_column), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

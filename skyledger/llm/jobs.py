@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import content_sort, jaccard_join, language_id, license_scan, main_text, packing, passage_quality, quality_rules, source_mix
+from skyledger.llm import content_sort, jaccard_join, language_id, license_scan, line_dedup, main_text, packing, passage_quality, quality_rules, source_mix
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,6 +56,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return content_sort.exact_duplicates(read(spark, folder, "documents"))
 
 
+def near_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that repeat across documents, exactly or nearly, and the one that stays of each group."""
+    return line_dedup.near_duplicate_lines(read(spark, folder, "documents"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 hundredths of their four-word shingles."""
     return jaccard_join.near_duplicates(read(spark, folder, "documents"), words=4, percent=85)
