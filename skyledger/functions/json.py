@@ -20,12 +20,10 @@ ID_TOO_LONG = "id_too_long"
 # Longest id the raw tables accept, in code points.
 MAX_ID_LENGTH = 50
 
-# Variant parsing accepts text after the first complete value, so an object or array must also end
-# with its closing bracket to count as one whole JSON document.
+# Variant parsing accepts text after the first complete value. A text is therefore parsed as the first
+# item of an array that ends with this mark, which is the second item only if the text is one value.
+_END = "end of value"
 _OPENS_OBJECT = r"^[ \t\n\r]*\{"
-_CLOSES_OBJECT = r"\}[ \t\n\r]*$"
-_OPENS_ARRAY = r"^[ \t\n\r]*\["
-_CLOSES_ARRAY = r"\][ \t\n\r]*$"
 
 
 def _col(c: str | Column) -> Column:
@@ -33,17 +31,9 @@ def _col(c: str | Column) -> Column:
 
 
 def parse(text: str | Column) -> Column:
-    """Parse JSON text into a variant; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
-
-
-def is_whole_json(text: str | Column, parsed: Column) -> Column:
-    """True when ``text`` is one complete JSON document."""
-    t = _col(text)
-    truncated = (F.regexp_like(t, F.lit(_OPENS_OBJECT)) & ~F.regexp_like(t, F.lit(_CLOSES_OBJECT))) | (
-        F.regexp_like(t, F.lit(_OPENS_ARRAY)) & ~F.regexp_like(t, F.lit(_CLOSES_ARRAY))
-    )
-    return parsed.isNotNull() & ~truncated
+    """Parse JSON text into a variant; NULL when the text is not exactly one JSON value."""
+    items = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    return F.when(F.variant_get(items, "$[1]", "string") == _END, F.variant_get(items, "$[0]", "variant"))
 
 
 def is_object(text: str | Column) -> Column:
@@ -75,7 +65,7 @@ def element_reason(text: str | Column, parsed: Column) -> Column:
     v = parsed
     id_value = field_variant(v, "id")
     return (
-        F.when(~is_whole_json(t, v), F.lit(NOT_JSON))
+        F.when(v.isNull(), F.lit(NOT_JSON))
         .when(~is_object(t), F.lit(NOT_OBJECT))
         .when(id_value.isNull() | F.is_variant_null(id_value), F.lit(MISSING_ID))
         .when(~is_json_string(id_value), F.lit(BAD_ID))

@@ -36,15 +36,16 @@ def number(df: DataFrame, key: str, order: list[str], bucket: Column, counts: di
     # One row per (key, day): a hot key has at most one row per calendar day here.
     outer = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(
-        key, "_bucket",
+        F.col(key).alias("_key"), F.col("_bucket").alias("_same_bucket"),
         F.coalesce(F.sum("_n").over(outer), F.lit(0)).alias("_off"),
         *[F.coalesce(F.sum(f"_s_{name}").over(outer), F.lit(0)).alias(f"_off_{name}") for name in counts],
     )
-    joined = rows.join(offsets, [key, "_bucket"], "inner")
+    # Rows without a key or date are numbered like any others.
+    joined = rows.join(offsets, F.col(key).eqNullSafe(F.col("_key")) & F.col("_bucket").eqNullSafe(F.col("_same_bucket")))
     out = joined.withColumn("seq", F.col("_off") + F.col("_r"))
     for name in counts:
         out = out.withColumn(name, F.col(f"_off_{name}") + F.col(f"_in_{name}"))
-    helper = ["_bucket", "_r", "_off"] + [f"_{p}_{n}" for n in counts for p in ("flag", "in", "off")]
+    helper = ["_bucket", "_key", "_same_bucket", "_r", "_off"] + [f"_{p}_{n}" for n in counts for p in ("flag", "in", "off")]
     return out.drop(*helper)
 
 
@@ -54,5 +55,5 @@ def previous(numbered: DataFrame, key: str, columns: list[str], back: int = 1, s
         F.col(key).alias("_k"), (F.col("seq") + F.lit(back)).alias("_seq"),
         *[F.col(c).alias(c + suffix) for c in columns],
     )
-    cond = (F.col(key) == F.col("_k")) & (F.col("seq") == F.col("_seq"))
+    cond = F.col(key).eqNullSafe(F.col("_k")) & (F.col("seq") == F.col("_seq"))
     return numbered.join(earlier, cond, "left").drop("_k", "_seq")
