@@ -100,19 +100,19 @@ def _sketch(shingles: np.ndarray) -> bytes:
 
 
 def _sets(docs: DataFrame, width: int, with_shingles: bool) -> DataFrame:
-    """``doc_id, n_shingles, signature`` of each document, and its shingles on request."""
+    """``doc_id, n_shingles, signature, sketch`` of each document, and its shingles on request."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in text_blocks(batch):
                 sets = list(shingle_sets(data, offsets, width))
                 columns = [batch.column("doc_id")[start:end], pa.array(list(map(len, sets)), pa.int64()),
-                           pa.array(list(map(_signature, sets)), pa.int64())]
+                           pa.array(list(map(_signature, sets)), pa.int64()), pa.array(list(map(_sketch, sets)), pa.binary())]
                 if with_shingles:
-                    columns += [pa.array([s.tobytes() for s in sets], pa.binary()), pa.array(list(map(_sketch, sets)), pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "signature", "shingles", "sketch"][:len(columns)])
+                    columns.append(pa.array([s.tobytes() for s in sets], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "signature", "sketch", "shingles"][:len(columns)])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long" + ", shingles binary, sketch binary" * with_shingles)
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long, sketch binary" + ", shingles binary" * with_shingles)
 
 
 def _filed(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -156,8 +156,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield held
 
 
-def _verify(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``src, dst`` whose shingle sets are similar enough."""
+def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``src, dst`` whose shingle sets are similar enough; only their texts are read again."""
+    pairs = stored(pairs, "candidates")
+    used = pairs.select(F.col("src").alias("doc_id")).unionByName(pairs.select(F.col("dst").alias("doc_id"))).distinct()
+    shingles = stored(_sets(texts.join(used, "doc_id", "left_semi"), width, True).select("doc_id", "shingles").dropDuplicates(["doc_id"]), "candidate-sets")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,6 +177,22 @@ def _verify(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "src").join(second, "dst").select("src", "dst", "a", "b").mapInArrow(run, "src long, dst long")
 
 
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``src, dst`` whose narrow sketches allow them to be similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = [np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint64).reshape(len(batch), SKETCH_BITS // 64) for c in ("a", "b")]
+            distance = np.bitwise_count(sketches[0] ^ sketches[1]).sum(axis=1, dtype=np.int64)
+            near = distance * (100 + percent) <= batch.column("size").to_numpy() * (100 - percent)
+            yield batch.select(["src", "dst"]).filter(pa.array(near))
+
+    first = sets.select(F.col("doc_id").alias("src"), F.col("n_shingles").alias("n"), F.col("sketch").alias("a"))
+    second = sets.select(F.col("doc_id").alias("dst"), F.col("n_shingles").alias("m"), F.col("sketch").alias("b"))
+    return pairs.join(first, "src").join(second, "dst").select("src", "dst", "a", "b", (F.col("n") + F.col("m")).alias("size")).mapInArrow(
+        run, "src long, dst long")
+
+
 def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Candidate pairs ``src, dst`` of other components within each group of equal ``key, block``.
 
@@ -212,7 +231,7 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield pairs(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, component`` of all documents that share a key with another.
 
     First every bucket compares one hub, the member that shares most keys with others, with the rest.
@@ -220,13 +239,12 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     hold several components then compare all members of different ones by their narrow sketches, in
     blocks of bounded size, so no link that joins two components is missed.
     """
-    shingles = sets.select("doc_id", "shingles")
     size = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     rank = members.join(size, "key").groupBy("doc_id").agg(F.sum("n").alias("rank"))
     hubs = members.join(rank, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("rank", "doc_id")).alias("hub"))
     stars = members.join(hubs, "key").where("doc_id != hub").select(
         F.least("doc_id", "hub").alias("src"), F.greatest("doc_id", "hub").alias("dst")).distinct()
-    links = stored(_verify(stars, shingles, percent), "links")
+    links = stored(_verify(_possible(stars, sets, percent), texts, width, percent), "links")
 
     documents = sets.select("doc_id")
     labels = stored(_label(documents, links), "components")
@@ -239,7 +257,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
               .join(sets.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     near = groups.repartition("key", "block").sortWithinPartitions("key", "block").mapInArrow(
         lambda batches: _compare(batches, percent), "src long, dst long").distinct()
-    more = stored(_verify(near, shingles, percent), "links")
+    more = stored(_verify(near, texts, width, percent), "links")
     return _label(documents, links.unionByName(more))
 
 
@@ -264,10 +282,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     filed = _filed(texts, words, percent).repartitionByRange("key", "signature").sortWithinPartitions("key")
     shared = filed.mapInArrow(_shared, "key long, signature long")
     members = stored(shared.join(first, "signature").select("key", F.col("first_id").alias("doc_id")).distinct(), "shared-keys")
-    chosen = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    candidates = stored(_sets(chosen, words, True).join(first.select("signature", F.col("first_id").alias("doc_id")), ["signature", "doc_id"], "left_semi")
-                        .dropDuplicates(["doc_id"]), "candidate-sets")
-    labels = _links(members, candidates, percent).select(F.col("doc_id").alias("first_id"), F.col("component"))
+    candidates = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                        .select("doc_id", "n_shingles", "sketch"), "candidate-sketches")
+    labels = _links(members, candidates, texts, words, percent).select(F.col("doc_id").alias("first_id"), F.col("component"))
     named = first.join(labels, "first_id", "left").select("signature", F.coalesce("component", "first_id").alias("component_id"))
     return sets.join(named, "signature", "left").select(
         F.col("doc_id").alias(id_column), "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
