@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.text import prepare, stored
@@ -96,9 +96,10 @@ def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Of repeated rows with the same identifier and text, one stays.
     """
-    kept = exact_duplicates(docs, id_column, text_column).where("kept").select(
-        F.col(id_column).alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
-    digest = F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)
-    match = F.col(id_column).eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest"))
-    return (docs.withColumn("_digest", digest).join(kept, match, "left_semi")
-            .dropDuplicates([id_column, "_digest"]).drop("_digest"))
+    def key(digest: Column) -> Column:
+        return F.concat_ws(" ", F.col(id_column).cast("string"), digest)
+
+    kept = exact_duplicates(docs, id_column, text_column).where("kept").select(key(F.col("text_sha256")).alias("_kept_key"))
+    # One key for the join and for repeated rows, so the texts are shuffled once.
+    keyed = docs.withColumn("_kept_key", key(F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)))
+    return keyed.join(kept, "_kept_key", "left_semi").dropDuplicates(["_kept_key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
