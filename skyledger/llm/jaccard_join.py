@@ -115,33 +115,41 @@ def _sets(docs: DataFrame, width: int, with_shingles: bool) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long, sketch binary" + ", shingles binary" * with_shingles)
 
 
-def _filed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``key, signature``: each distinct set of a task under its bands' keys."""
+def _filed(docs: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
+    """``part, doc_id, keys``: the keys of each distinct set of a task, dealt by value to ``parts`` ranges.
+
+    A document sends its keys for one range together, which takes half the room of a row for each key.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
         for batch in batches:
-            for _, _, data, offsets in text_blocks(batch):
-                keys, names = [], []
-                for shingles in shingle_sets(data, offsets, width):
+            for start, end, data, offsets in text_blocks(batch):
+                doc_ids, keys, ranges, firsts, filed = batch.column("doc_id")[start:end].to_pylist(), [], [], [], 0
+                names = []
+                for doc_id, shingles in zip(doc_ids, shingle_sets(data, offsets, width)):
                     if len(shingles) and (name := _signature(shingles)) not in seen:
                         seen.add(name)
-                        keys.append(bands.keys(shingles))
-                        names.append(name)
+                        own = np.sort(bands.keys(shingles))
+                        part = ((own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+                        first = np.flatnonzero(np.diff(part, prepend=-1))
+                        keys.append(own)
+                        ranges.append(part[first])
+                        firsts.append(first + filed)
+                        names.append(np.full(len(first), doc_id, np.int64))
+                        filed += len(own)
                 if keys:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.repeat(np.array(names), list(map(len, keys))))],
-                        names=["key", "signature"])
+                    lists = pa.ListArray.from_arrays(pa.array(np.append(np.concatenate(firsts), filed).astype(np.int32)),
+                                                     pa.array(np.concatenate(keys).astype(np.int64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ranges)), pa.array(np.concatenate(names)), lists],
+                                                     names=["part", "doc_id", "keys"])
 
-    return docs.mapInArrow(run, "key long, signature long")
+    return docs.where("doc_id is not null").mapInArrow(run, "part int, doc_id long, keys array<long>")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by key, drop those whose key occurs once.
-
-    The first and the last key of a partition stay, because they may occur in another one.
-    """
-    held, before = None, True
+    """From rows sorted by key, drop those whose key occurs once."""
+    held, before = None, False
     for batch in batches:
         if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
@@ -152,7 +160,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         as_before = np.concatenate(([before], same))
         yield batch[:-1].filter(pa.array(as_before[:-1] | same))
         held, before = batch[-1:], bool(as_before[-1])
-    if held is not None:
+    if held is not None and before:
         yield held
 
 
@@ -279,9 +287,11 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     texts = docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text")
     sets = stored(_sets(texts, words, False), "shingle-sets")
     first = sets.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"))
-    filed = _filed(texts, words, percent).repartitionByRange("key", "signature").sortWithinPartitions("key")
-    shared = filed.mapInArrow(_shared, "key long, signature long")
-    members = stored(shared.join(first, "signature").select("key", F.col("first_id").alias("doc_id")).distinct(), "shared-keys")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    filed = _filed(texts, words, percent, parts).repartitionById(parts, "part").select(F.explode("keys").alias("key"), "doc_id")
+    shared = filed.sortWithinPartitions("key").mapInArrow(_shared, "key long, doc_id long")
+    names = sets.join(first, "signature").select("doc_id", "first_id").distinct()
+    members = stored(shared.join(names, "doc_id").select("key", F.col("first_id").alias("doc_id")).distinct(), "shared-keys")
     candidates = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
                         .select("doc_id", "n_shingles", "sketch"), "candidate-sketches")
     labels = _links(members, candidates, texts, words, percent).select(F.col("doc_id").alias("first_id"), F.col("component"))
