@@ -102,23 +102,7 @@ def _evaluate(table: DataFrame, points: list[tuple[float, float]]) -> list[tuple
             for k in range(len(points))]
 
 
-def _evaluate_local(table, points: list[tuple[float, float]]) -> list[tuple[float, ...]]:
-    """The same sums as :func:`_evaluate`, on a count table already in memory as numpy arrays."""
-    import numpy as np
-
-    i, ca, cb, cab = table
-    out = []
-    for a, b in points:
-        xa, xb, xab = i + a, i + b, i + a + b
-        out.append((float(np.sum(ca * np.log(xa) + cb * np.log(xb) - cab * np.log(xab))),
-                    float(np.sum(ca / xa - cab / xab)), float(np.sum(cb / xb - cab / xab)),
-                    float(np.sum(-ca / xa ** 2 + cab / xab ** 2)), float(np.sum(-cb / xb ** 2 + cab / xab ** 2)),
-                    float(np.sum(cab / xab ** 2))))
-    return out
-
-
-def fit_beta_binomial(groups: DataFrame, max_iter: int = 200, cap: float = 1e9,
-                      local_rows: int = 1_000_000) -> tuple[float, float]:
+def fit_beta_binomial(groups: DataFrame, max_iter: int = 200, cap: float = 1e9) -> tuple[float, float]:
     """Maximum-likelihood (alpha, beta) of a beta-binomial model over groups with ``n`` and ``s``.
 
     Newton steps in (log alpha, log beta) with a line search; every iteration is one aggregation
@@ -128,25 +112,14 @@ def fit_beta_binomial(groups: DataFrame, max_iter: int = 200, cap: float = 1e9,
     alpha / (alpha + beta) fixed; the search stops once alpha + beta passes ``cap``, which is
     that limit for every practical purpose (all rates pooled to the fleet rate).
 
-    The count table has one row per offset up to the largest group. When a count shows it has
-    at most ``local_rows`` rows it is brought to the driver once and the iterations run in numpy;
-    beyond that every iteration is one distributed aggregation.
+    Raises when ``max_iter`` iterations don't reach a maximum.
     """
     table = _count_table(groups).cache()
     try:
-        if table.count() <= local_rows:
-            pdf = table.toPandas()
-            arrays = tuple(pdf[c].to_numpy(dtype=float) for c in ("i", "ca", "cb", "cab"))
-
-            def evaluate(points):
-                return _evaluate_local(arrays, points)
-        else:
-            def evaluate(points):
-                return _evaluate(table, points)
         m = groups.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
         p = min(max((m.s or 0) / max(m.n or 1, 1), 1e-3), 1 - 1e-3)
         a, b = 2.0 * p, 2.0 * (1 - p)
-        ll, ga, gb, haa, hbb, hab = evaluate([(a, b)])[0]
+        ll, ga, gb, haa, hbb, hab = _evaluate(table, [(a, b)])[0]
         for _ in range(max_iter):
             gu, gv = a * ga, b * gb
             huu, hvv, huv = a * a * haa + a * ga, b * b * hbb + b * gb, a * b * hab
@@ -157,7 +130,7 @@ def fit_beta_binomial(groups: DataFrame, max_iter: int = 200, cap: float = 1e9,
                 scale = abs(gu) + abs(gv) + 1e-300
                 du, dv = gu / scale, gv / scale
             points = [(a * math.exp(_clip(t * du)), b * math.exp(_clip(t * dv))) for t in _STEPS]
-            evaluated = evaluate(points)
+            evaluated = _evaluate(table, points)
             chosen = next((k for k, e in enumerate(evaluated) if e[0] > ll), None)
             if chosen is None:
                 break
@@ -167,6 +140,8 @@ def fit_beta_binomial(groups: DataFrame, max_iter: int = 200, cap: float = 1e9,
             ga, gb, haa, hbb, hab = grads
             if small or a + b > cap:
                 break
+        else:
+            raise RuntimeError(f"the beta-binomial fit did not converge in {max_iter} iterations")
         return a, b
     finally:
         table.unpersist()

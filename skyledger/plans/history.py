@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import json as J
-from skyledger.operators import audits, bronze, history
+from skyledger.operators import acceptance, audits, bronze, changes, history
 from skyledger.plans.inputs import Feed
 from skyledger.session import storage_root
 from skyledger.sources import arrays
-from skyledger.sources.feed import ENDPOINTS
+from skyledger.sources.feed import ENDPOINTS, read_table
 from skyledger.sources.store import TableStore
 
 DEFAULT_AS_OF_RUN = "scheduled__2025-06-30T06:00:00+00:00"
@@ -147,3 +147,25 @@ def bronze_diff_between_runs(spark: SparkSession, folder: str, run_a: str = DEFA
     j = b.join(a, "id", "left")
     change = F.when(F.col("_a").isNull(), F.lit("inserted")).when(F.col("_a") != F.col("_b"), F.lit("updated"))
     return j.select("id", change.alias("change"), "dag_run_id").where(F.col("change").isNotNull())
+
+
+def yearly_summary_restatement(spark: SparkSession, folder: str, run_a: str = DEFAULT_AS_OF_RUN,
+                               run_b: str = DEFAULT_LATER_RUN) -> DataFrame:
+    """Why the yearly launch counts moved between two runs."""
+    feed = Feed(spark, folder)
+    return changes.yearly_restatement(raw_as_of(feed, run_a), raw_as_of(feed, run_b))
+
+
+def rocket_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated cost of each rocket over its versions, those of the archive included."""
+    feed = Feed(spark, folder)
+    archive = acceptance.elements(read_table(spark, folder, "rocket_archive").select("fetch_id", "pos", "fetched_at", "record"))
+    # At equal times, fetches and positions, the archive's element comes first.
+    rows = [elems.withColumn("pos", F.col("pos").cast("long") * 2 + rank)
+            for rank, elems in enumerate((acceptance.accepted(archive), feed.accepted("rockets")))]
+    return changes.cost_trend(history.rocket_versions(rows[0].unionByName(rows[1])))
+
+
+def failure_causes_by_rocket(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported causes of each rocket's failed launches."""
+    return changes.failure_causes(Feed(spark, folder).raw("launches"))

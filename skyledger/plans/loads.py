@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +38,8 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
 
     Batches are the fetches of one calendar ``period`` (``month``, ``quarter`` or ``year``) of
     ``fetched_at``, applied in (fetched_at, fetch_id) order under the acceptance and last-wins
-    rules. The accepted elements are staged once, partitioned by period, so each batch reads only
-    its own partition and the whole load stays linear in the feed. Every batch publishes the new
+    rules. Each call stages the accepted elements fetched after the saved progress, partitioned by
+    period, so new fetches are taken in and each batch reads only its own partition. Every batch publishes the new
     table and its progress marker in one commit, so a stop at any point leaves either the previous
     batch or the new one, never half of one; calling again with the same ``root`` continues from
     there. ``stop_after_batches`` and ``fail_inside_batch`` interrupt the load on purpose (counted
@@ -49,18 +50,18 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
     name, staged = "bronze.launches", "staging.launch_elements"
     store.create_if_absent(name, bronze.SCHEMA)
     bucket = F.trunc(F.to_date("fetched_at"), period)
-    if not store.exists(staged):
-        elems = feed.accepted("launches").select("fetch_id", "pos", "fetched_at", "record", "id")
-        store.replace(staged, elems.withColumn("period", bucket).repartition("period"), partition_by=["period"])
-    # One row per period with its last fetch: the batch plan, bounded by the calendar span.
-    plan = feed.log.where(F.col("endpoint") == "launches").groupBy(bucket.alias("period")).agg(
-        F.max(F.struct("fetched_at", "fetch_id")).alias("last")).orderBy("period").collect()
     note = store.head(name)["note"]
+    place = F.struct("fetched_at", "fetch_id")
+    new_fetch = place > F.struct(F.lit(datetime.fromisoformat(note["fetched_at"])), F.lit(note["fetch_id"])) if note else F.lit(True)
+    # One row per period with its last fetch: the batch plan, bounded by the calendar span.
+    plan = feed.log.where((F.col("endpoint") == "launches") & new_fetch).groupBy(bucket.alias("period")).agg(
+        F.max(place).alias("last")).orderBy("period").collect()
+    if plan:
+        elems = feed.accepted("launches").where(new_fetch).select("fetch_id", "pos", "fetched_at", "record", "id")
+        store.replace(staged, elems.withColumn("period", bucket), partition_by=["period"])
     done = 0
     for row in plan:
         last = (row["last"]["fetched_at"], row["last"]["fetch_id"])
-        if note and (last[0].isoformat(), last[1]) <= (note["fetched_at"], note["fetch_id"]):
-            continue
         elems = store.read(staged).where(F.col("period") == F.lit(row["period"])).drop("period")
         new = bronze.load(store.read(name), elems, feed.log, F.current_timestamp())
         interrupt = fail_inside_batch is not None and done == fail_inside_batch

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from skyledger.functions import json as J
 from skyledger.functions import rates as R
-from skyledger.operators import acceptance, bronze, history
+from skyledger.operators import bronze, history
 from skyledger.session import storage_root
 from skyledger.sources import feed
 from skyledger.sources.store import TableStore
@@ -49,20 +49,14 @@ def stream_record_dedup(spark: SparkSession, folder: str, root: str | None = Non
 
 def stream_quarantine(spark: SparkSession, folder: str, root: str | None = None, source: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Route invalid launch elements to a quarantine table while valid ones flow on."""
-    _, base = _setup(spark, root)
-    rows = read_stream(spark, folder, LAUNCHES, source, max_files_per_trigger).dropDuplicates(["fetch_id", "pos"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        elems = acceptance.elements(batch).drop("fetch_ok")
-        elems.where(F.col("reason").isNotNull()).select("fetch_id", "pos", "reason", "record").write.mode(
-            "overwrite").parquet(f"{base}/stream/quarantine/batch={batch_id}")
-        elems.where(F.col("reason").isNull()).select("fetch_id", "pos", "fetched_at", "record", "id").write.mode(
-            "overwrite").parquet(f"{base}/stream/valid/batch={batch_id}")
+    """Route invalid launch elements to a quarantine table while valid ones flow on to the raw table.
 
-    run_batches(rows, handle, f"{base}/checkpoints/quarantine")
-    schema = "fetch_id bigint, pos int, reason string, record string, batch int"
-    return spark.read.schema(schema).parquet(f"{base}/stream/quarantine").drop("batch")
+    The raw table takes a fetch only while all its elements seen so far are valid.
+    """
+    store, base = _setup(spark, root)
+    _element_stream(spark, folder, base, source, max_files_per_trigger, "quarantine", _keep_raw_current(feed.fetch_log(spark, folder)))
+    seen = ElementState(spark, f"{base}/state/quarantine/elements").seen()
+    return store.replace("quarantine.launches", seen.where(F.col("reason").isNotNull()).select("fetch_id", "pos", "reason", "record"))
 
 
 def stream_fetch_health(spark: SparkSession, folder: str, root: str | None = None, source: str | None = None,
@@ -111,6 +105,13 @@ def _current(accepted: DataFrame, log: DataFrame) -> DataFrame:
     return bronze.stamp(bronze.current_versions(accepted), log, F.current_timestamp())
 
 
+def _keep_raw_current(log: DataFrame):
+    def consume(store, batch_id, ids, accepted):
+        _replace_keys(store, "bronze.launches", "id", ids, bronze.enforce(_current(accepted, log)), bronze.SCHEMA)
+
+    return consume
+
+
 def stream_bronze_upsert(spark: SparkSession, folder: str, root: str | None = None, source: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the raw launch table current from the launch feed read as a stream.
@@ -119,58 +120,37 @@ def stream_bronze_upsert(spark: SparkSession, folder: str, root: str | None = No
     element arriving after a newer version never wins and a fetch rejected by a late element
     disappears from the table.
     """
-    log = feed.fetch_log(spark, folder)
-
-    def consume(store, batch_id, ids, accepted):
-        _replace_keys(store, "bronze.launches", "id", ids, bronze.enforce(_current(accepted, log)), bronze.SCHEMA)
-
+    consume = _keep_raw_current(feed.fetch_log(spark, folder))
     return _element_stream(spark, folder, root, source, max_files_per_trigger, "bronze", consume).read(
         "bronze.launches")
 
 
-def _year_counts(raw: DataFrame, sign: int) -> DataFrame:
-    """Signed per-year contributions of raw launch rows, read leniently (bad values count as unknown)."""
+def _year_counts(raw: DataFrame) -> DataFrame:
+    """Yearly summary of raw launch rows, read leniently (bad values count as unknown)."""
     v = J.parse("payload")
-    up, ok = J.field(v, "upcoming"), J.field(v, "success")
-    t = J.field(v, "date_utc").try_cast("timestamp")
-    done = raw.where(up == "false").select(F.year(t).cast("int").alias("year"), (ok == "true").alias("_s"),
-                                           (ok == "false").alias("_f"))
-    return done.groupBy("year").agg(
-        (F.count(F.lit(1)) * sign).alias("total_launches"),
-        (F.count_if("_s") * sign).alias("successful_launches"),
-        (F.count_if("_f") * sign).alias("failed_launches"))
-
-
-YEAR_COUNTS = T.StructType([T.StructField("year", T.IntegerType()), T.StructField("total_launches", T.LongType()),
-                            T.StructField("successful_launches", T.LongType()),
-                            T.StructField("failed_launches", T.LongType())])
+    ok = J.field(v, "success")
+    done = raw.where(J.field(v, "upcoming") == "false").select(
+        F.year(J.field(v, "date_utc").try_cast("timestamp")).cast("int").alias("year"), (ok == "true").alias("_s"), (ok == "false").alias("_f"))
+    counts = done.where(F.col("year").isNotNull()).groupBy("year").agg(
+        F.count(F.lit(1)).alias("total_launches"), F.count_if("_s").alias("successful_launches"), F.count_if("_f").alias("failed_launches"))
+    return counts.withColumn("success_rate_pct", R.percent(F.col("successful_launches"), F.col("total_launches")))
 
 
 def stream_launches_by_year(spark: SparkSession, folder: str, root: str | None = None, source: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Yearly launch summary maintained from the launch feed read as a stream.
 
-    Each micro-batch retracts the contribution of the touched launches' previous versions and adds
-    that of their new ones, so a launch that changes year, outcome or status moves its counts.
+    Each micro-batch first brings the raw table up to date and then derives the summary from it. Both
+    steps give the same result when repeated, so a stop between them is mended by the restart.
     """
-    log = feed.fetch_log(spark, folder)
+    keep_raw_current = _keep_raw_current(feed.fetch_log(spark, folder))
 
     def consume(store, batch_id, ids, accepted):
-        old_raw = store.create_if_absent("bronze.launches", bronze.SCHEMA)
-        before = old_raw.join(ids, "id", "left_semi")
-        after = _current(accepted, log)
-        delta = _year_counts(before, -1).unionByName(_year_counts(after, 1))
-        counts = store.create_if_absent("stream.year_counts", YEAR_COUNTS)
-        merged = counts.unionByName(delta).groupBy("year").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("total_launches", "successful_launches", "failed_launches")])
-        _replace_keys(store, "bronze.launches", "id", ids, after, bronze.SCHEMA)
-        store.replace("stream.year_counts", merged.where(F.col("total_launches") > 0).where(F.col("year").isNotNull()))
+        keep_raw_current(store, batch_id, ids, accepted)
+        store.replace("stream.launches_by_year", _year_counts(store.read("bronze.launches")))
 
     store = _element_stream(spark, folder, root, source, max_files_per_trigger, "by_year", consume)
-    counts = store.read("stream.year_counts")
-    return counts.select("year", "total_launches", "successful_launches", "failed_launches",
-                         R.percent(F.col("successful_launches"), F.col("total_launches")).alias("success_rate_pct")
-                         ).orderBy("year")
+    return store.read("stream.launches_by_year").orderBy("year")
 
 
 CHANGES = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("pos", T.IntegerType()),

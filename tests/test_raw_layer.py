@@ -96,3 +96,17 @@ def test_non_array_body_fails(spark):
     bodies = spark.createDataFrame([(1, '[{"id": "a"}]'), (2, '{"id": "b"}')], "fetch_id long, body string")
     with pytest.raises(Exception, match="not a JSON array"):
         arrays.split_array(bodies).collect()
+
+
+def test_resumed_load_takes_in_new_fetches(spark, small, scratch, tmp_path):
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for name in ("launch_records", "fetch_log", "load_runs"):
+        rows = pd.read_parquet(f"{small}/{name}.parquet")
+        if "fetch_id" in rows:
+            rows = rows[rows.fetched_at < "2025-08-10"]
+        rows.to_parquet(feed / f"{name}.parquet", coerce_timestamps="us", index=False)
+    loads.resume_launch_load(spark, str(feed), root=scratch)
+    with pytest.raises(loads.LoadInterrupted):
+        loads.resume_launch_load(spark, small, root=scratch, stop_after_batches=1)
+    assert _state(loads.resume_launch_load(spark, small, root=scratch)) == _expected(FeedModel(small), "launches")
