@@ -85,21 +85,15 @@ def _clip(x: float, limit: float = 3.0) -> float:
 
 def _evaluate(table: DataFrame, points: list[tuple[float, float]]) -> list[tuple[float, ...]]:
     """Log-likelihood, gradient and Hessian in (a, b) at each point, in one pass over the count table."""
-    i, ca, cb, cab = (F.col(c) for c in ("i", "ca", "cb", "cab"))
-    aggs = []
-    for k, (a, b) in enumerate(points):
-        xa, xb, xab = i + F.lit(a), i + F.lit(b), i + F.lit(a + b)
-        aggs += [
-            F.sum(ca * F.log(xa) + cb * F.log(xb) - cab * F.log(xab)).alias(f"ll{k}"),
-            F.sum(ca / xa - cab / xab).alias(f"ga{k}"),
-            F.sum(cb / xb - cab / xab).alias(f"gb{k}"),
-            F.sum(-ca / (xa * xa) + cab / (xab * xab)).alias(f"haa{k}"),
-            F.sum(-cb / (xb * xb) + cab / (xab * xab)).alias(f"hbb{k}"),
-            F.sum(cab / (xab * xab)).alias(f"hab{k}"),
-        ]
-    row = table.agg(*aggs).first()
-    return [tuple(float(row[f"{n}{k}"] or 0.0) for n in ("ll", "ga", "gb", "haa", "hbb", "hab"))
-            for k in range(len(points))]
+    # The points are data, not constants in the expressions, so all iterations share one compiled plan.
+    tried = F.array(*(F.struct(F.lit(k).alias("k"), F.lit(a).alias("a"), F.lit(b).alias("b")) for k, (a, b) in enumerate(points)))
+    ca, cb, cab = (F.col(c) for c in ("ca", "cb", "cab"))
+    xa, xb, xab = F.col("i") + F.col("a"), F.col("i") + F.col("b"), F.col("i") + F.col("a") + F.col("b")
+    sums = (ca * F.log(xa) + cb * F.log(xb) - cab * F.log(xab), ca / xa - cab / xab, cb / xb - cab / xab,
+            cab / (xab * xab) - ca / (xa * xa), cab / (xab * xab) - cb / (xb * xb), cab / (xab * xab))
+    rows = table.select("*", F.inline(tried)).groupBy("k").agg(*(F.sum(x) for x in sums)).collect()
+    found = {row[0]: tuple(float(x or 0.0) for x in row[1:]) for row in rows}
+    return [found.get(k, (0.0,) * len(sums)) for k in range(len(points))]
 
 
 def fit_beta_binomial(groups: DataFrame, max_iter: int = 200, cap: float = 1e9) -> tuple[float, float]:
@@ -151,7 +145,7 @@ def success_rate_shrinkage(by_rocket: DataFrame) -> DataFrame:
     """Per-rocket success rates shrunk toward the fleet with a fitted beta-binomial prior."""
     groups = by_rocket.select(
         "rocket_id", "rocket_name", (F.col("successful_launches") + F.col("failed_launches")).alias("n"),
-        F.col("successful_launches").alias("s")).where(F.col("n") >= 1)
+        F.col("successful_launches").alias("s")).where(F.col("n") >= 1).checkpoint()
     a, b = fit_beta_binomial(groups)
     return groups.select(
         "rocket_id", "rocket_name", F.col("n").cast("bigint"), F.col("s").cast("bigint"),
