@@ -1,9 +1,9 @@
 """Near-duplicate lines across documents, by MinHash on character shingles.
 
 Everything runs as DataFrame functions. Each distinct line gets one minimum for each of
-``BANDS * BAND_ROWS`` orders of its shingles' hashes; lines that agree in all minima of a band are
-candidates, their shingle sets are compared exactly, and connected components of similar lines keep
-their first line.
+:data:`ORDERS` orders of its shingles' hashes; lines that agree in all minima of a band are candidates,
+their shingle sets are compared exactly, and connected components of similar lines keep their first
+line.
 """
 
 from __future__ import annotations
@@ -17,8 +17,11 @@ from skyledger.llm.text import prepare, stored
 from skyledger.operators.graph import component_labels
 
 SHINGLE_CHARS = 9
-BANDS = 8
-BAND_ROWS = 4
+PIECE_SHINGLES = 8
+# Each band joins this many neighbouring minima, and the last ones continue with the first, so there are
+# as many bands as orders. They miss under 2 % of the pairs with a similarity of 0.8.
+ORDERS = 12
+BAND_ROWS = 3
 LEAST_PERCENT = 80
 
 
@@ -27,16 +30,33 @@ def _shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), F.lit(1))
 
 
+def _pieces(line: Column) -> Column:
+    """Overlapping pieces of a line: each shingle lies in one of them, with at most :data:`PIECE_SHINGLES` in each."""
+    longest = PIECE_SHINGLES + SHINGLE_CHARS - 1
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS},{longest}}})).{{1,{PIECE_SHINGLES}}}"), F.lit(1))
+
+
 def _band_keys(lines: DataFrame) -> DataFrame:
     """``key, line_id``: one row for each band of each line. A line's shingles never leave its task."""
-    hashes = lines.select("line_id", F.explode(_shingles(F.col("line"))).alias("shingle")).select("line_id", F.xxhash64("shingle").alias("h"))
+    pieces = lines.select("line_id", F.explode(_pieces(F.col("line"))).alias("piece"))
+    hashes = [f"h{i}" for i in range(PIECE_SHINGLES)]
+    hashed = pieces.select("line_id", *(
+        F.when(F.length("piece") >= i + SHINGLE_CHARS, F.xxhash64(F.substring("piece", i + 1, SHINGLE_CHARS))).alias(h) for i, h in enumerate(hashes)))
     # The exclusive or with a constant reorders hashed values, and each constant gives another order.
-    seeds = [(k * 0x9E3779B97F4A7C15 + 0x2545F4914F6CDD1D) % (1 << 64) - (1 << 63) for k in range(1, BANDS * BAND_ROWS + 1)]
-    least = hashes.groupBy("line_id").agg(*(F.min(F.col("h").bitwiseXOR(F.lit(seed))).alias(f"m{k}") for k, seed in enumerate(seeds)))
-    bands = [F.xxhash64(F.lit(b), *(f"m{b * BAND_ROWS + k}" for k in range(BAND_ROWS))) for b in range(BANDS)]
+    seeds = [(k * 0x9E3779B97F4A7C15 + 0x2545F4914F6CDD1D) % (1 << 64) - (1 << 63) for k in range(1, ORDERS + 1)]
+    least = hashed.groupBy("line_id").agg(*(
+        F.min(F.least(*(F.col(h).bitwiseXOR(F.lit(seed)) for h in hashes))).alias(f"m{k}") for k, seed in enumerate(seeds)))
+    bands = [F.xxhash64(F.lit(b), *(f"m{(b + k) % ORDERS}" for k in range(BAND_ROWS))) for b in range(ORDERS)]
     return least.select("line_id", F.explode(F.array(*bands)).alias("key"))
 
 
+def _similar(first: Column, second: Column, percent: int) -> Column:
+    """Whether two lines' shingle sets have a Jaccard similarity of at least ``percent`` hundredths."""
+    sets = F.array(F.struct(F.array_distinct(_shingles(first)).alias("a"), F.array_distinct(_shingles(second)).alias("b")))
+    sizes = F.transform(sets, lambda s: F.struct((F.size(s.a) + F.size(s.b)).alias("total"), F.size(F.array_intersect(s.a, s.b)).alias("common")))
+    return F.exists(sizes, lambda n: 100 * n.common >= percent * (n.total - n.common))
+
+
 def near_duplicate_lines(docs: DataFrame, percent: int = LEAST_PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each line that holds more than white space.
 
@@ -55,13 +75,15 @@ def near_duplicate_lines(docs: DataFrame, percent: int = LEAST_PERCENT, id_colum
     pairs = stored(keys.join(hubs, "key").where("line_id != hub").select(F.col("hub").alias("src"), F.col("line_id").alias("dst")).distinct(), "line-pairs")
     used = reduce(DataFrame.unionByName, (pairs.select(F.col(c).alias("line_id")) for c in ("src", "dst"))).distinct()
     texts = stored(lines.select("line_id", "line").join(used, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
-    first, second = (texts.select(F.col("line_id").alias(c), F.array_distinct(_shingles(F.col("line"))).alias(f"{c}_set")) for c in ("src", "dst"))
-    common = F.size(F.array_intersect("src_set", "dst_set"))
-    similar = 100 * common >= percent * (F.size("src_set") + F.size("dst_set") - common)
-    links = stored(pairs.join(first, "src").join(second, "dst").where(similar).select("src", "dst"), "line-links")
+    first, second = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"{c}_line")) for c in ("src", "dst"))
+    links = stored(pairs.join(first, "src").join(second, "dst").where(_similar(F.col("src_line"), F.col("dst_line"), percent))
+                   .select("src", "dst"), "line-links")
     labels = component_labels(links)
     placed = stored(lines.drop("line").join(labels, F.col("line_id") == F.col("node"), "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_id").alias("component")), "line-places")
-    place = F.struct("doc_id", "line_no")
-    kept = placed.groupBy("component").agg(F.min(place).alias("first"))
-    return placed.join(kept, "component").select(F.col("doc_id").alias(id_column), "line_no", "component", (place == F.col("first")).alias("kept"))
+    place = ("component", "doc_id", "line_no")
+    first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first")).select("component", "first.*")
+    first = first.select(*(F.col(c).alias(f"first_{c}") for c in place), F.lit(True).alias("kept"))
+    # Joining on the whole place spreads the lines of a component that most documents share.
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in place))
+    return placed.join(first, same, "left").select(F.col("doc_id").alias(id_column), "line_no", "component", F.coalesce("kept", F.lit(False)).alias("kept"))
