@@ -99,8 +99,8 @@ def _sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(shingles % np.uint64(SKETCH_BITS), minlength=SKETCH_BITS) & 1).tobytes()
 
 
-def _sets(docs: DataFrame, width: int, with_shingles: bool) -> DataFrame:
-    """``doc_id, n_shingles, signature, sketch`` of each document, and its shingles on request."""
+def _sets(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, n_shingles, signature, sketch`` of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,11 +108,9 @@ def _sets(docs: DataFrame, width: int, with_shingles: bool) -> DataFrame:
                 sets = list(shingle_sets(data, offsets, width))
                 columns = [batch.column("doc_id")[start:end], pa.array(list(map(len, sets)), pa.int64()),
                            pa.array(list(map(_signature, sets)), pa.int64()), pa.array(list(map(_sketch, sets)), pa.binary())]
-                if with_shingles:
-                    columns.append(pa.array([s.tobytes() for s in sets], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "signature", "sketch", "shingles"][:len(columns)])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "signature", "sketch"])
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long, sketch binary" + ", shingles binary" * with_shingles)
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long, sketch binary")
 
 
 def _filed(docs: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
@@ -165,23 +163,26 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs ``src, dst`` whose shingle sets are similar enough; only their texts are read again."""
+    """The pairs ``src, dst`` whose shingle sets are similar enough.
+
+    Texts travel to their pairs, because they take less room than their shingles' hashes.
+    """
     pairs = stored(pairs, "candidates")
     used = pairs.select(F.col("src").alias("doc_id")).unionByName(pairs.select(F.col("dst").alias("doc_id"))).distinct()
-    shingles = stored(_sets(texts.join(used, "doc_id", "left_semi"), width, True).select("doc_id", "shingles").dropDuplicates(["doc_id"]), "candidate-sets")
+    needed = texts.join(used, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column("a"), batch.column("b")):
-                a, b = (np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in (a, b))
+            sides = ((s for _, _, data, offsets in text_blocks(batch, c) for s in shingle_sets(data, offsets, width)) for c in ("a", "b"))
+            for a, b in zip(*sides):
                 both = np.sort(np.concatenate((a, b)))
                 common = np.count_nonzero(both[1:] == both[:-1])
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    first = shingles.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a"))
-    second = shingles.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b"))
+    first = needed.select(F.col("doc_id").alias("src"), F.col("text").alias("a"))
+    second = needed.select(F.col("doc_id").alias("dst"), F.col("text").alias("b"))
     return pairs.join(first, "src").join(second, "dst").select("src", "dst", "a", "b").mapInArrow(run, "src long, dst long")
 
 
@@ -285,7 +286,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     """
     prepare(docs.sparkSession)
     texts = docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text")
-    sets = stored(_sets(texts, words, False), "shingle-sets")
+    sets = stored(_sets(texts, words), "shingle-sets")
     first = sets.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     filed = _filed(texts, words, percent, parts).repartitionById(parts, "part").select(F.explode("keys").alias("key"), "doc_id")
