@@ -3,7 +3,9 @@
 Everything runs as DataFrame functions. Each distinct line gets one minimum for each of
 :data:`ORDERS` orders of its shingles' hashes; lines that agree in all minima of a band are candidates,
 their shingle sets are compared exactly, and connected components of similar lines keep their first
-line.
+line. Candidates are first compared with one line of their bucket. Buckets that still hold several
+components then compare all lines of different ones by short sketches, so no candidate pair that joins
+two components is missed.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ PIECE_SHINGLES = 8
 ORDERS = 12
 BAND_ROWS = 3
 LEAST_PERCENT = 80
+SKETCH_WORDS = 4
+BLOCK_LINES = 1024
 
 
 def _shingles(line: Column) -> Column:
@@ -57,29 +61,77 @@ def _similar(first: Column, second: Column, percent: int) -> Column:
     return F.exists(sizes, lambda n: 100 * n.common >= percent * (n.total - n.common))
 
 
+def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` whose lines ``src`` and ``dst`` are similar."""
+    first, second = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"{c}_line")) for c in ("src", "dst"))
+    return pairs.join(first, "src").join(second, "dst").where(_similar(F.col("src_line"), F.col("dst_line"), percent)).select(*pairs.columns)
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``line_id, size, s0, ...``: the number of a line's shingles and the parity of those that fall on each bit."""
+    hashed = texts.select("line_id", F.explode(F.array_distinct(_shingles(F.col("line")))).alias("shingle")).select("line_id", F.xxhash64("shingle").alias("h"))
+    bit, word = F.expr("shiftleft(1L, cast(h & 63 as int))"), F.pmod(F.shiftright("h", 6), F.lit(SKETCH_WORDS))
+    return hashed.groupBy("line_id").agg(F.count(F.lit(1)).alias("size"), *(
+        F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{k}") for k in range(SKETCH_WORDS)))
+
+
+def _across(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Pairs of lines that share a bucket but no component, and whose sketches allow them to be similar.
+
+    ``members`` has ``key, line_id, component``. Two sketches differ in at most as many bits as shingles
+    that only one line has. Large buckets are compared in blocks of about :data:`BLOCK_LINES` lines.
+    """
+    several = (members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("key", F.ceil(F.col("n") / BLOCK_LINES).alias("blocks")))
+    rows = stored(members.join(several, "key").withColumn("own", F.pmod(F.xxhash64("line_id"), "blocks")), "line-open-buckets")
+    sketches = stored(_sketches(texts.join(rows.select("line_id").distinct(), "line_id", "left_semi")), "line-sketches")
+    rows = rows.join(sketches, "line_id")
+    values = ("line_id", "component", "size", *(f"s{k}" for k in range(SKETCH_WORDS)))
+    first = rows.select("key", F.col("own").alias("row"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("column"),
+                        *(F.col(c).alias(f"a_{c}") for c in values))
+    second = rows.select("key", F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("row"), F.col("own").alias("column"),
+                         *(F.col(c).alias(f"b_{c}") for c in values))
+    distance = reduce(Column.__add__, (F.bit_count(F.col(f"a_s{k}").bitwiseXOR(F.col(f"b_s{k}"))) for k in range(SKETCH_WORDS)))
+    near = distance * (100 + percent) <= (F.col("a_size") + F.col("b_size")) * (100 - percent)
+    same_block = reduce(Column.__and__, (first[c] == second[c] for c in ("key", "row", "column")))
+    ordered = (first["row"] < first["column"]) | (F.col("a_line_id") < F.col("b_line_id"))
+    return first.join(second, same_block & ordered & (F.col("a_component") != F.col("b_component")) & near).select(
+        F.least("a_line_id", "b_line_id").alias("src"), F.greatest("a_line_id", "b_line_id").alias("dst")).distinct()
+
+
+def _components(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """``line_id, component`` of all lines that share a bucket; ``members`` has ``key, line_id, hub``."""
+    pairs = stored(members.where("line_id != hub").select(F.col("hub").alias("src"), F.col("line_id").alias("dst")).distinct(), "line-pairs")
+    labels = component_labels(stored(_linked(pairs, texts, percent), "line-links")).withColumnRenamed("node", "line_id")
+    labels = stored(texts.select("line_id").join(labels, "line_id", "left").select("line_id", F.coalesce("component", "line_id").alias("component")),
+                    "line-components")
+    more = _linked(stored(_across(members.select("key", "line_id").join(labels, "line_id"), texts, percent), "line-pairs"), texts, percent)
+    first, second = (labels.select(F.col("line_id").alias(c), F.col("component").alias(f"{c}_component")) for c in ("src", "dst"))
+    joined = stored(more.join(first, "src").join(second, "dst").select(
+        F.col("src_component").alias("src"), F.col("dst_component").alias("dst")).distinct(), "line-links")
+    merged = component_labels(joined).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    return labels.join(merged, "component", "left").select("line_id", F.coalesce("merged", "component").alias("component"))
+
+
 def near_duplicate_lines(docs: DataFrame, percent: int = LEAST_PERCENT, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row for each line that holds more than white space.
 
     Columns: the document's identifier, ``line_no`` from 0, ``component`` (a number that equal and
     similar lines share) and ``kept``, true for the component's first line by identifier and number.
     Lines under :data:`SHINGLE_CHARS` characters are only grouped with equal ones. Null and empty texts
-    have no lines. In a bucket of candidates each line is compared with one, so a line that thousands of
-    documents share costs no more than its copies.
+    have no lines. Equal lines are compared once, so a line that thousands of documents share costs no
+    more than its copies.
     """
     prepare(docs.sparkSession)
     lines = (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
              .where(F.trim(F.translate("line", "\t\r", "  ")) != "").withColumn("line_id", F.xxhash64("line")))
     distinct = lines.groupBy("line_id").agg(F.first("line").alias("line"))
     keys = stored(_band_keys(distinct), "line-bands")
-    hubs = keys.groupBy("key").agg(F.min("line_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = stored(keys.join(hubs, "key").where("line_id != hub").select(F.col("hub").alias("src"), F.col("line_id").alias("dst")).distinct(), "line-pairs")
-    used = reduce(DataFrame.unionByName, (pairs.select(F.col(c).alias("line_id")) for c in ("src", "dst"))).distinct()
-    texts = stored(lines.select("line_id", "line").join(used, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
-    first, second = (texts.select(F.col("line_id").alias(c), F.col("line").alias(f"{c}_line")) for c in ("src", "dst"))
-    links = stored(pairs.join(first, "src").join(second, "dst").where(_similar(F.col("src_line"), F.col("dst_line"), percent))
-                   .select("src", "dst"), "line-links")
-    labels = component_labels(links)
-    placed = stored(lines.drop("line").join(labels, F.col("line_id") == F.col("node"), "left").select(
+    hubs = keys.groupBy("key").agg(F.min("line_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "hub")
+    members = stored(keys.join(hubs, "key"), "line-buckets")
+    texts = stored(distinct.join(members.select("line_id").distinct(), "line_id", "left_semi"), "line-texts")
+    labels = _components(members, texts, percent)
+    placed = stored(lines.drop("line").join(labels, "line_id", "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_id").alias("component")), "line-places")
     place = ("component", "doc_id", "line_no")
     first = placed.groupBy("component").agg(F.min(F.struct("doc_id", "line_no")).alias("first")).select("component", "first.*")

@@ -206,3 +206,12 @@ def test_near_duplicate_lines_keep_the_first(spark, empty):
     got = line_dedup.near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.line_no): r.kept for r in got} == {(1, 0): True, (1, 1): True, (2, 0): False, (2, 2): True, (3, 0): False, (6, 0): False}
     assert line_dedup.near_duplicate_lines(empty).count() == 0
+
+
+def test_similar_lines_meet_where_both_differ_from_the_rest(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    line = "All rights are reserved by the owners of {} and their partners; please read the terms of use before you copy it"
+    names = [letters[i] + "--" + letters[(i + 7) % len(letters)] for i in range(len(letters))]
+    rows = [(2 * i + k, (line.format(name) + end)[-108 - k:]) for i, name in enumerate(names) for k, end in enumerate(("", "."))]
+    found = {r.doc_id: r.component for r in line_dedup.near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(set(found.values())) == len(names) and all(found[2 * i] == found[2 * i + 1] for i in range(len(names)))
