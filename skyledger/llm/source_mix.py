@@ -4,18 +4,20 @@ Words are counted for each combination of source, language and topic. Raking sca
 the target share of each source, of each language and of each topic in turn until all hold at once.
 Documents are then sampled with the probability that their combination's weight calls for.
 
-Sources and languages with a small share of all words are weighted together as one group each. There
-can be no more groups than their least share allows, which bounds the table of combinations.
+The combinations stay a distributed table, so each source and each language has its own target, however
+many there are and however few words they have.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +28,7 @@ TRAINING_ROWS = 4_000
 BUCKETS = 128
 TOLERANCE = 1e-4
 WHOLE_SHARE = 0.05
-# A source or language with a smaller share of all words has no weight of its own.
-LEAST_SHARE = {"source": 0.002, "lang": 0.01}
+RATIO_RANGES = 1024
 # Target shares are the present shares to this power, scaled to sum to 1: below 1, small groups gain.
 POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 
@@ -86,79 +87,96 @@ def learn_topics(docs: DataFrame, rows: int = TRAINING_ROWS, topics: int = TOPIC
     return Topics(usual, overall, centres)
 
 
-def rake(words: np.ndarray, margins: list[np.ndarray], tolerance: float = TOLERANCE) -> np.ndarray:
-    """Scale an array of counts until its shares along each axis meet that axis' target shares.
+def tempered(cells: DataFrame, powers: dict[str, float]) -> DataFrame:
+    """Add the target shares ``want_source``, ``want_lang`` and ``want_topic`` to word counts by combination.
+
+    They are the present shares to the axis' power, scaled to sum to 1.
+    """
+    for axis in POWERS:
+        shares = cells.groupBy(F.col(axis).alias("_name")).agg(F.pow(F.sum("words"), F.lit(powers[axis])).alias("_share"))
+        total = shares.agg(F.sum("_share")).first()[0] or 1.0
+        cells = cells.join(shares, F.col(axis).eqNullSafe(F.col("_name"))).withColumn(f"want_{axis}", F.col("_share") / total).drop("_name", "_share")
+    return cells
+
+
+def rake(cells: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Add ``weight``: the share of each combination, scaled until the sums along each axis meet its targets.
 
     A round fits each axis once; rounds go on until no share was off by more than ``tolerance`` of its
     target before it was fitted. Targets that contradict each other cannot all be met: once a round
     comes no closer, its weights stand, and these meet the last axis exactly.
     """
-    weights, before = words / max(words.sum(), 1), np.inf
+    total = cells.agg(F.sum("words")).first()[0] or 1
+    cells, before = stored(cells.withColumn("weight", F.col("words") / F.lit(float(total))), "weights"), math.inf
     while True:
-        error = 0.0
-        for axis, want in enumerate(margins):
-            have = weights.sum(axis=tuple(k for k in range(weights.ndim) if k != axis))
-            factor = np.divide(want, have, out=np.ones_like(have), where=have > 0)
-            error = max(error, float(np.abs(factor - 1).max(initial=0)))
-            weights = weights * factor.reshape([-1 if k == axis else 1 for k in range(weights.ndim)])
+        cells = cells.withColumn("_error", F.lit(0.0))
+        for axis in POWERS:
+            sums = cells.groupBy(F.col(axis).alias("_name")).agg(F.sum("weight").alias("_have"))
+            factor = F.when(F.col("_have") > 0, F.col(f"want_{axis}") / F.col("_have")).otherwise(1.0)
+            cells = cells.join(sums, F.col(axis).eqNullSafe(F.col("_name"))).withColumns(
+                {"weight": F.col("weight") * factor, "_error": F.greatest("_error", F.abs(factor - 1))}).drop("_name", "_have")
+        cells = stored(cells, "weights")
+        error = cells.agg(F.max("_error")).first()[0] or 0.0
         if error <= tolerance or error > 0.999 * before:
-            return weights
+            return cells.drop("_error")
         before = error
 
 
-def tempered(words: np.ndarray, axis: int, power: float) -> np.ndarray:
-    """Target shares along an axis: the present ones to ``power``, scaled to sum to 1."""
-    present = words.sum(axis=tuple(k for k in range(words.ndim) if k != axis)).astype(float)
-    want = np.where(present > 0, present, 1) ** power * (present > 0)
-    return want / max(want.sum(), 1e-300)
+def _ratio_at(cells: DataFrame, room: float) -> float:
+    """The highest ``ratio`` down to which combinations hold more than ``room`` words, or the least one.
 
-
-def probabilities(words: np.ndarray, weights: np.ndarray, whole_share: float = WHOLE_SHARE) -> np.ndarray:
-    """Sampling probability of each combination.
-
-    Those with the highest weight against their words are taken whole, as long as they hold no more than
+    Words are summed over ranges of the ratio, and the range that holds the answer is split again.
+    """
+    low, high = cells.agg(F.min("ratio"), F.max("ratio")).first()
+    while low is not None and low < high:
+        part = F.floor((F.col("ratio") - low) / F.lit(high - low) * RATIO_RANGES)
+        ranges = (cells.where(F.col("ratio").between(low, high)).groupBy(part.alias("part"))
+                  .agg(F.sum("words").alias("words"), F.min("ratio").alias("low"), F.max("ratio").alias("high")).orderBy(F.desc("part")).collect())
+        for r in ranges:
+            low, high = r.low, r.high
+            if r.words > room:
+                break
+            room -= r.words
+    return low or 0.0
+
+
+def probabilities(cells: DataFrame, whole_share: float = WHOLE_SHARE) -> DataFrame:
+    """``source, lang, topic, probability``: the sampling probability of each combination.
+
+    Those with the highest weight against their words are taken whole, until they hold more than
     ``whole_share`` of all words; all others follow their weight in proportion.
     """
-    ratio = np.divide(weights, words, out=np.zeros_like(weights), where=words > 0)
-    order = np.argsort(-ratio, axis=None)
-    above = np.cumsum(words.ravel()[order])
-    scale = ratio.ravel()[order][min(np.searchsorted(above, whole_share * above[-1], side="right"), len(order) - 1)]
-    return np.minimum(1.0, ratio / scale) if scale > 0 else np.zeros_like(ratio)
+    cells = cells.withColumn("ratio", F.col("weight") / F.col("words"))
+    scale = _ratio_at(cells, whole_share * (cells.agg(F.sum("words")).first()[0] or 0))
+    rate = F.least(F.lit(1.0), F.col("ratio") / scale) if scale > 0 else F.lit(0.0)
+    return cells.select("source", "lang", "topic", rate.alias("probability"))
 
 
 @dataclass(frozen=True)
 class Mix:
-    """Sampling probabilities by group of source, group of language and topic; group 0 is all small ones."""
+    """Topics, and the sampling probability of each combination of source, language and topic."""
 
     topics: Topics
-    sources: dict[str | None, int]
-    langs: dict[str | None, int]
-    probability: np.ndarray
-
-    def look_up(self, sources: list[str | None], langs: list[str | None], topic: np.ndarray) -> np.ndarray:
-        return self.probability[[self.sources.get(s, 0) for s in sources], [self.langs.get(x, 0) for x in langs], topic]
+    rates: DataFrame
 
 
-_ADDED = {"topic": T.IntegerType(), "n_words": T.LongType(), "probability": T.DoubleType()}
+_ADDED = {"_topic": T.IntegerType(), "_n_words": T.LongType()}
 
 
-def describe(docs: DataFrame, topics: Topics, mix: Mix | None = None) -> DataFrame:
-    """Add ``_topic``, ``_n_words`` and ``_probability`` (0 without a mix or without words) to documents."""
+def describe(docs: DataFrame, topics: Topics) -> DataFrame:
+    """Add ``_topic`` and ``_n_words`` to documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sources, langs = batch.column("source").to_pylist(), batch.column("lang").to_pylist()
-            parts = []
+            langs, parts = batch.column("lang").to_pylist(), []
             for start, end, data, offsets in text_blocks(batch):
                 words, vectors = word_use(data, offsets)
-                topic = topics.assign(vectors, langs[start:end])
-                rate = mix.look_up(sources[start:end], langs[start:end], topic) * (words > 0) if mix else np.zeros(len(words))
-                parts.append((topic.astype(np.int32), words.astype(np.int64), rate))
+                parts.append((topics.assign(vectors, langs[start:end]).astype(np.int32), words.astype(np.int64)))
             if parts:
                 yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(np.concatenate(x)) for x in zip(*parts))],
-                                                 names=[*batch.schema.names, *(f"_{name}" for name in _ADDED)])
+                                                 names=[*batch.schema.names, *_ADDED])
 
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *(T.StructField(f"_{k}", v) for k, v in _ADDED.items())]))
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, *(T.StructField(k, v) for k, v in _ADDED.items())]))
 
 
 def learn_mix(docs: DataFrame, powers: dict[str, float] | None = None) -> Mix:
@@ -167,27 +185,20 @@ def learn_mix(docs: DataFrame, powers: dict[str, float] | None = None) -> Mix:
     topics = learn_topics(docs)
     cells = stored(describe(docs.select("text", "source", "lang"), topics).groupBy("source", "lang", F.col("_topic").alias("topic"))
                    .agg(F.sum("_n_words").alias("words")).where("words > 0"), "word-counts")
-    total = cells.agg(F.sum("words")).first()[0] or 0
-    groups = {}
-    for column, least in LEAST_SHARE.items():
-        large = cells.groupBy(column).agg(F.sum("words").alias("words")).where(F.col("words") >= least * total)
-        names = sorted((row[0] for row in large.collect()), key=lambda name: (name is None, name))
-        groups[column] = {name: k for k, name in enumerate(names, 1)}
-        index = cells.sparkSession.createDataFrame([*groups[column].items()], f"_name string, _{column} int")
-        cells = cells.join(F.broadcast(index), F.col(column).eqNullSafe(F.col("_name")), "left").drop("_name").fillna(0, [f"_{column}"])
-    words = np.zeros((len(groups["source"]) + 1, len(groups["lang"]) + 1, len(topics.centres)))
-    for source, lang, topic, n in cells.groupBy("_source", "_lang", "topic").agg(F.sum("words")).collect():
-        words[source, lang, topic] = n
-    weights = rake(words, [tempered(words, axis, powers[name]) for axis, name in enumerate(("source", "lang", "topic"))])
-    return Mix(topics, groups["source"], groups["lang"], probabilities(words, weights))
+    return Mix(topics, stored(probabilities(rake(tempered(cells, powers))), "sampling-rates"))
 
 
 def sample_documents(docs: DataFrame, mix: Mix, key: str = "doc_id") -> DataFrame:
     """Add ``_topic``, ``_n_words``, ``_probability`` and ``_sampled`` to documents.
 
     ``docs`` has the columns ``text``, ``source``, ``lang`` and ``key``. Null is a source or language like
-    any other. A document without words has the probability 0. The decision depends on the key's hash
+    any other. A document without words has the probability 0, and one of a combination that the mix does
+    not know has 1. The decision depends on the key's hash
     alone, so repeated runs and repeated rows agree.
     """
     chance = F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 40)) / F.lit(1 << 40)
-    return describe(docs, mix.topics, mix).withColumn("_sampled", chance < F.col("_probability"))
+    rates = mix.rates.select(*(F.col(c).alias(f"_rate_{c}") for c in mix.rates.columns))
+    same = reduce(Column.__and__, (F.col(c).eqNullSafe(F.col(f"_rate_{axis}")) for axis, c in (("source", "source"), ("lang", "lang"), ("topic", "_topic"))))
+    rate = F.when(F.col("_n_words") > 0, F.coalesce("_rate_probability", F.lit(1.0))).otherwise(0.0)
+    described = describe(docs, mix.topics).join(rates, same, "left").withColumn("_probability", rate).drop(*rates.columns)
+    return described.withColumn("_sampled", chance < F.col("_probability"))

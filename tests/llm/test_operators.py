@@ -181,15 +181,25 @@ def test_license_notices_with_changes_and_repeats(spark):
     assert Counter((r.doc_id, r.license) for r in found) == {(1, "MIT"): 2, (2, "MIT"): 1}
 
 
-def test_raking_meets_all_margins():
+def test_raking_meets_all_margins(spark):
     rng = np.random.default_rng(2)
-    words = rng.integers(1, 1000, (5, 3, 4)).astype(float)
-    wanted = [source_mix.tempered(words, axis, 0.5) for axis in range(3)]
-    weights = source_mix.rake(words, wanted)
-    for axis, want in enumerate(wanted):
-        assert np.allclose(weights.sum(axis=tuple(k for k in range(3) if k != axis)), want, rtol=1e-3)
-    contradictory = source_mix.rake(np.diag([1.0, 1.0])[:, :, None], [np.array([0.2, 0.8]), np.array([0.7, 0.3]), np.array([1.0])])
-    assert np.isfinite(contradictory).all()
+    words = rng.integers(1, 1000, (5, 3, 4))
+    cells = spark.createDataFrame([(f"s{i}", f"l{j}" if j < 2 else None, k, int(n)) for (i, j, k), n in np.ndenumerate(words)],
+                                  "source string, lang string, topic int, words long")
+    weights = source_mix.rake(source_mix.tempered(cells, dict.fromkeys(source_mix.POWERS, 0.5))).toPandas()
+    for axis, name in enumerate(source_mix.POWERS):
+        want = np.sqrt(words.sum(axis=tuple(k for k in range(3) if k != axis)))
+        assert np.allclose(weights.groupby(name, dropna=False)["weight"].sum(), want / want.sum(), rtol=1e-3)
+    rows = [("a", "x", 0, 1, 0.2, 0.7, 1.0), ("b", "y", 0, 1, 0.8, 0.3, 1.0)]
+    contradictory = spark.createDataFrame(rows, "source string, lang string, topic int, words long, want_source double, want_lang double, want_topic double")
+    assert np.isfinite(source_mix.rake(contradictory).toPandas()["weight"]).all()
+
+
+def test_each_small_source_has_its_own_target(spark):
+    rows = [(f"site{i}", k) for i in range(1200) for k in range(1 if i % 2 else 4)]
+    docs = spark.createDataFrame([(n, "the same few words", "en", source) for n, (source, _) in enumerate(rows)], SCHEMA.rsplit(", ", 2)[0])
+    rates = {r.source: r._probability for r in source_mix.sample_documents(docs, source_mix.learn_mix(docs)).collect()}
+    assert all(abs(rate - (1.0 if int(source[4:]) % 2 else 0.5)) < 1e-3 for source, rate in rates.items())
 
 
 def test_sampling_covers_odd_rows(docs, empty):
