@@ -11,8 +11,8 @@ many there are and however few words they have.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -24,8 +24,10 @@ from pyspark.sql import types as T
 from skyledger.llm.text import PADDING, WORD_BYTES, hash_spans, prepare, spans, stored, text_blocks
 
 TOPICS = 8
-TRAINING_ROWS = 4_000
+ROUNDS = 15
 BUCKETS = 128
+# Vectors are summed as whole numbers of this unit, so the order of the documents does not matter.
+UNIT = 2.0 ** -20
 TOLERANCE = 1e-4
 WHOLE_SHARE = 0.05
 RATIO_RANGES = 1024
@@ -33,13 +35,24 @@ RATIO_RANGES = 1024
 POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.7}
 
 
-def word_use(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Word count and hashed word frequencies of each text."""
+def word_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Number of words of each text in each bucket of their hashes."""
     starts, ends, first = spans(data, offsets, WORD_BYTES)
     words = np.diff(first)
     bucket = (hash_spans(data, starts, ends) % np.uint64(BUCKETS)).astype(np.int64)
-    counts = np.bincount(np.repeat(np.arange(len(words)) * BUCKETS, words) + bucket, minlength=len(words) * BUCKETS)
-    return words, np.sqrt(counts.reshape(-1, BUCKETS) / np.maximum(words, 1)[:, None])
+    counts = np.bincount(np.repeat(np.arange(len(words)) * BUCKETS, words) + bucket, minlength=len(words) * BUCKETS).reshape(-1, BUCKETS)
+    return counts
+
+
+def word_use(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word count and hashed word frequencies of each text."""
+    counts = word_counts(data, offsets)
+    return counts.sum(axis=1), frequencies(counts)
+
+
+def frequencies(counts: np.ndarray) -> np.ndarray:
+    """Square roots of the shares of each row's counts."""
+    return np.sqrt(counts / np.maximum(counts.sum(axis=1), 1)[:, None])
 
 
 @dataclass(frozen=True)
@@ -50,41 +63,106 @@ class Topics:
     overall: np.ndarray
     centres: np.ndarray
 
+    def relative(self, vectors: np.ndarray, langs: list[str | None]) -> np.ndarray:
+        """Word use of each document less what is usual in its language."""
+        return vectors - np.stack([self.usual.get(lang, self.overall) for lang in langs])
+
     def assign(self, vectors: np.ndarray, langs: list[str | None]) -> np.ndarray:
         """The cluster of each document, by the angle between its own and the cluster's word use."""
-        return ((vectors - np.stack([self.usual.get(lang, self.overall) for lang in langs])) @ self.centres.T).argmax(axis=1)
+        return (self.relative(vectors, langs) @ self.centres.T).argmax(axis=1)
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def learn_topics(docs: DataFrame, rows: int = TRAINING_ROWS, topics: int = TOPICS) -> Topics:
-    """Cluster the word use of at most ``rows`` documents, chosen by their texts' hash."""
-    prepare(docs.sparkSession)
+def measure(docs: DataFrame) -> DataFrame:
+    """``source, lang, n_words, counts`` of each document with words; ``counts`` are those of :func:`word_counts`."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in text_blocks(batch):
-                vectors = word_use(data, offsets)[1].astype(np.float32)
-                yield pa.RecordBatch.from_arrays([batch.column("lang")[start:end], pa.array([v.tobytes() for v in vectors], pa.binary())],
-                                                 names=["lang", "vector"])
-
-    total = max(docs.count(), 1)
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30) < F.lit(rows / total)
-    sample = docs.select("lang", "text").where("text is not null").where(share).limit(2 * rows).mapInArrow(
-        measure, "lang string, vector binary").toPandas()
-    if sample.empty:
+                counts = word_counts(data, offsets).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("source")[start:end], batch.column("lang")[start:end], pa.array(counts.sum(axis=1, dtype=np.int64)),
+                     pa.array([row.tobytes() for row in counts], pa.binary())], names=["source", "lang", "n_words", "counts"])
+
+    return docs.select("source", "lang", "text").mapInArrow(run, "source string, lang string, n_words long, counts binary").where("n_words > 0")
+
+
+def _vectors(rows: list[bytes]) -> np.ndarray:
+    return frequencies(np.frombuffer(b"".join(rows), dtype=np.int32).reshape(-1, BUCKETS))
+
+
+Place = Callable[[np.ndarray, list[str | None]], tuple[list[str | None], np.ndarray]]
+
+
+def _sums(measured: DataFrame, place: Place) -> dict[str | None, np.ndarray]:
+    """Sums of vectors by name over all documents, with the number of documents as last entry.
+
+    ``place`` turns word frequencies and languages into names and the vectors to sum.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[str | None, np.ndarray] = {}
+        for batch in batches:
+            if len(batch):
+                names, vectors = place(_vectors(batch.column("counts").to_pylist()), batch.column("lang").to_pylist())
+                index = {name: k for k, name in enumerate(dict.fromkeys(names))}
+                member = np.arange(len(index))[:, None] == np.array([index[name] for name in names])
+                whole = np.column_stack((np.rint(vectors / UNIT), np.ones(len(names))))
+                for name, row in zip(index, (member.astype(float) @ whole).astype(np.int64)):
+                    totals[name] = totals.get(name, 0) + row
+        if totals:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name for name in totals for _ in range(BUCKETS + 1)], pa.string()),
+                 pa.array(np.tile(np.arange(BUCKETS + 1, dtype=np.int32), len(totals))), pa.array(np.concatenate([*totals.values()]))],
+                names=["name", "bucket", "total"])
+
+    table = measured.select("lang", "counts").mapInArrow(run, "name string, bucket int, total long").groupBy("name", "bucket").agg(
+        F.sum("total").alias("total")).toArrow()
+    sums: dict[str | None, np.ndarray] = {}
+    for name, bucket, total in zip(*(table.column(c).to_pylist() for c in ("name", "bucket", "total"))):
+        sums.setdefault(name, np.zeros(BUCKETS + 1))[bucket] = total if bucket == BUCKETS else total * UNIT
+    return sums
+
+
+def learn_topics(measured: DataFrame, topics: int = TOPICS) -> Topics:
+    """Cluster the word use of all documents, given as :func:`measure` returns them."""
+    sums = _sums(measured, lambda vectors, langs: (langs, vectors))
+    if not sums:
         return Topics({}, np.zeros(BUCKETS), np.zeros((1, BUCKETS)))
-    vectors = np.stack([np.frombuffer(v, dtype=np.float32) for v in sample["vector"]])
-    usual = {lang: vectors[rows_].mean(axis=0) for lang, rows_ in sample.groupby("lang").indices.items()}
-    overall = vectors.mean(axis=0)
-    own = _unit(vectors - np.stack([usual.get(lang, overall) for lang in sample["lang"]]))
-    centres = own[np.random.default_rng(7).choice(len(own), min(topics, len(own)), replace=False)]
-    for _ in range(15):
-        nearest = (own @ centres.T).argmax(axis=1)
-        centres = _unit(np.stack([own[nearest == k].sum(axis=0) + 1e-6 * centres[k] for k in range(len(centres))]))
-    return Topics(usual, overall, centres)
+    total = sum(sums.values())
+    known = Topics({lang: row[:-1] / row[-1] for lang, row in sums.items()}, total[:-1] / total[-1], np.zeros((1, BUCKETS)))
+    name = F.xxhash64("lang", "counts")
+    names = [row[0] for row in measured.select(name.alias("name")).distinct().orderBy("name").limit(topics).collect()]
+    first = measured.where(name.isin(names)).select("lang", "counts").distinct().orderBy(name).collect()
+    known = replace(known, centres=_unit(known.relative(_vectors([bytes(r.counts) for r in first]), [r.lang for r in first])))
+    for _ in range(ROUNDS):
+
+        def nearest(vectors: np.ndarray, langs: list[str | None], known: Topics = known) -> tuple[list[str | None], np.ndarray]:
+            return [*map(str, known.assign(vectors, langs).tolist())], _unit(known.relative(vectors, langs))
+
+        sums = _sums(measured, nearest)
+        moved = _unit(np.stack([sums[str(k)][:-1] if str(k) in sums else centre for k, centre in enumerate(known.centres)]))
+        if np.allclose(moved, known.centres, atol=1e-6):
+            break
+        known = replace(known, centres=moved)
+    return known
+
+
+def count_words(measured: DataFrame, topics: Topics) -> DataFrame:
+    """``source, lang, topic, words``: all words by combination."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                topic = topics.assign(_vectors(batch.column("counts").to_pylist()), batch.column("lang").to_pylist())
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("source", "lang", "n_words")), pa.array(topic.astype(np.int32))],
+                                                 names=["source", "lang", "n_words", "topic"])
+
+    return measured.mapInArrow(run, "source string, lang string, n_words long, topic int").groupBy("source", "lang", "topic").agg(
+        F.sum("n_words").alias("words"))
 
 
 def tempered(cells: DataFrame, powers: dict[str, float]) -> DataFrame:
@@ -182,9 +260,10 @@ def describe(docs: DataFrame, topics: Topics) -> DataFrame:
 def learn_mix(docs: DataFrame, powers: dict[str, float] | None = None) -> Mix:
     """Count all words by source, language and topic, and rake them to tempered shares."""
     powers = POWERS | (powers or {})
-    topics = learn_topics(docs)
-    cells = stored(describe(docs.select("text", "source", "lang"), topics).groupBy("source", "lang", F.col("_topic").alias("topic"))
-                   .agg(F.sum("_n_words").alias("words")).where("words > 0"), "word-counts")
+    prepare(docs.sparkSession)
+    measured = stored(measure(docs), "word-use")
+    topics = learn_topics(measured)
+    cells = stored(count_words(measured, topics), "word-counts")
     return Mix(topics, stored(probabilities(rake(tempered(cells, powers))), "sampling-rates"))
 
 

@@ -202,6 +202,16 @@ def test_each_small_source_has_its_own_target(spark):
     assert all(abs(rate - (1.0 if int(source[4:]) % 2 else 0.5)) < 1e-3 for source, rate in rates.items())
 
 
+def test_usual_word_use_counts_every_document(spark):
+    texts = [("en", f"common words {i % 7} and more") for i in range(9000)] + [(f"rare{i}", f"only text {i}") for i in range(40)]
+    docs = spark.createDataFrame([(i, text, lang, "a") for i, (lang, text) in enumerate(texts)], SCHEMA.rsplit(", ", 2)[0])
+    usual = source_mix.learn_mix(docs).topics.usual
+    assert set(usual) == {lang for lang, _ in texts}
+    data = "".join(text for _, text in texts[:9000]).encode()
+    _, vectors = source_mix.word_use(np.frombuffer(data + bytes(8), np.uint8), np.cumsum([0, *(len(text) for _, text in texts[:9000])]))
+    assert np.allclose(usual["en"], vectors.mean(axis=0), atol=1e-5)
+
+
 def test_sampling_covers_odd_rows(docs, empty):
     sampled = source_mix.sample_documents(docs, source_mix.learn_mix(docs)).collect()
     assert len(sampled) == len(odd_texts()) and all(0 <= r._probability <= 1 for r in sampled)
