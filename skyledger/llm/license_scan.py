@@ -109,28 +109,31 @@ def find_notices(words: list[int], telling_at: list[int], notices: list[Notice])
 
     ``telling_at`` are the positions of telling words. They are cut where more than :data:`MOST_GAP`
     other words lie between two of them; in each stretch, the notice that fits best is taken, and the
-    search goes on behind it.
+    search goes on before and behind it until neither side holds a notice.
     """
     cuts = [0, *(k for k in range(1, len(telling_at)) if telling_at[k] - telling_at[k - 1] > MOST_GAP), len(telling_at)]
     found = []
     for a, b in zip(cuts[:-1], cuts[1:]):
-        begin, end = max(telling_at[a] - MOST_GAP, 0), telling_at[b - 1] + MOST_GAP + 1
-        while begin < end:
+        open_ = [(max(telling_at[a] - MOST_GAP, 0), telling_at[b - 1] + MOST_GAP + 1)]
+        while open_:
+            begin, end = open_.pop()
             stretch, best = words[begin:end], None
             present = set(stretch)
             for name, notice, telling in notices:
                 if len(telling & present) < LEAST_COVERAGE * len(telling) - 1:
                     continue
                 at = align(stretch, notice, begin)
+                # A first word that also stands further on would stretch the notice over its neighbours.
+                while len(at) >= LEAST_COVERAGE * len(notice) and len(closer := align(words[at[0] + 1:at[-1] + 1], notice, at[0] + 1)) >= len(at):
+                    at = closer
                 if len(at) >= LEAST_COVERAGE * len(notice) and at[-1] - at[0] < 2 * len(notice):
                     fit = 2 * len(at) / (len(notice) + at[-1] - at[0] + 1), len(at)
                     if best is None or fit > best[0]:
                         best = fit, (name, len(at) / len(notice), at[0], at[-1])
-            if best is None:
-                break
-            found.append(best[1])
-            begin = best[1][3] + 1
-    return found
+            if best is not None:
+                found.append(best[1])
+                open_ += [(begin, best[1][2]), (best[1][3] + 1, end)]
+    return sorted(found, key=lambda notice: notice[2])
 
 
 def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -172,6 +173,16 @@ def test_main_text_of_a_page():
     assert main_text.extract([page, None, "", "<p>"], classifier) == ["A & B\nFirst bold line. Next\nSecond.", "", "", ""]
 
 
+def test_license_notices_side_by_side():
+    texts = {"MIT": "Released under the MIT License", "CC-BY-4.0": "Licensed under CC BY 4.0", "Apache-2.0": "Licensed under the Apache License, Version 2.0"}
+    notices = license_scan.known_notices()
+    telling = set().union(*(words for _, _, words in notices))
+    for names in permutations(texts):
+        words = [h for h, _ in license_scan._hashed(". ".join(texts[name] for name in names))]
+        found = license_scan.find_notices(words, [i for i, h in enumerate(words) if h in telling], notices)
+        assert [name for name, *_ in found] == list(names)
+
+
 def test_license_notices_with_changes_and_repeats(spark):
     notice = "Permission is hereby granted, free of charge, to any individual obtaining a copy of this software and associated documentation"
     full = license_scan.NOTICES["MIT"][2].replace("any person", "any one person")
