@@ -30,14 +30,18 @@ _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SURROUNDING = set("aside button dialog footer form head header menu nav select".split())
 _ARTICLE = {"article", "main"}
-# Words in class, id and role values that name surroundings or the article.
+# Whole class, id and role names of surroundings and of the article.
 _SURROUNDING_HINTS = set("ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
                          "cookie cookies copyright disclaimer disqus footer header masthead menu nav navbar navigation newsletter notice "
                          "pagination popup promo promoted promotion recommended related respond share sharing sidebar social "
-                         "sponsor sponsored subscribe toolbar widget".split())
-_ARTICLE_HINTS = set("article articlebody content entry main post story".split())
-
-# One block a line: region (1 article, 0 none, -1 surroundings), words and link density of the block,
+                         "sponsor sponsored subscribe toolbar widget "
+                         "ad-banner ad-container ad-slot ad-unit comment-list comments-area cookie-banner cookie-consent cookie-notice "
+                         "main-menu main-nav nav-menu newsletter-signup related-articles related-posts share-buttons site-footer "
+                         "site-header social-links social-share widget-area".split())
+_ARTICLE_HINTS = set("article article-body article-content articlebody content entry entry-content main main-content post post-body "
+                     "post-content story story-body".split())
+
+# One block a line: region (1 article, 0 none, -1 named like surroundings, -2 surroundings), words and link density of the block,
 # of the block before and of the block after, and whether it is main text.
 _LABELLED = """
  1   1 0.0   0 0.0  80 0.0  1
@@ -61,23 +65,35 @@ _LABELLED = """
  1   3 1.0   4 1.0   5 1.0  0
  1   5 1.0   3 1.0   2 1.0  0
  1   8 1.0   6 1.0   7 1.0  0
--1   1 1.0   0 0.0   1 1.0  0
--1   1 1.0   1 1.0   1 1.0  0
--1   4 0.0   1 1.0  60 0.0  0
--1   9 0.0   2 1.0  12 0.0  0
--1  12 0.0  90 0.0   0 0.0  0
--1  25 0.2  60 0.0   4 0.5  0
--1  45 0.0  30 0.0  40 0.0  0
--1  80 0.0  50 0.0  70 0.0  0
--1 150 0.0  80 0.0  20 0.0  0
--1   2 0.5   0 0.0   0 0.0  0
--1  60 0.0  90 0.0 150 0.0  0
--1  20 0.0   0 0.0 200 0.0  0
--1   7 0.0 100 0.0   5 0.0  0
--1 120 0.0  40 0.0   3 0.0  0
--1 200 0.0 150 0.0  60 0.0  0
--1  35 0.0   3 0.0  90 0.0  0
--1   3 0.0  20 0.0 120 0.0  0
+-2   1 1.0   0 0.0   1 1.0  0
+-2   1 1.0   1 1.0   1 1.0  0
+-2   4 0.0   1 1.0  60 0.0  0
+-2   9 0.0   2 1.0  12 0.0  0
+-2  12 0.0  90 0.0   0 0.0  0
+-2  25 0.2  60 0.0   4 0.5  0
+-2  45 0.0  30 0.0  40 0.0  0
+-2  80 0.0  50 0.0  70 0.0  0
+-2 150 0.0  80 0.0  20 0.0  0
+-2   2 0.5   0 0.0   0 0.0  0
+-2  60 0.0  90 0.0 150 0.0  0
+-2  20 0.0   0 0.0 200 0.0  0
+-2   7 0.0 100 0.0   5 0.0  0
+-2 120 0.0  40 0.0   3 0.0  0
+-2 200 0.0 150 0.0  60 0.0  0
+-2  35 0.0   3 0.0  90 0.0  0
+-2   3 0.0  20 0.0 120 0.0  0
+-1   2 1.0   3 1.0   2 1.0  0
+-1  12 0.0   0 0.0   9 0.0  0
+-1  30 0.0  20 0.0  60 0.0  0
+-1  45 0.1 120 0.0  40 0.0  0
+-1  70 0.0  50 0.0 150 0.0  0
+-1  80 0.0  10 0.0   0 0.0  0
+-1 110 0.8  40 0.9  30 1.0  0
+-1 200 0.7 150 0.6  90 0.8  0
+-1 110 0.0   0 0.0   0 0.0  1
+-1 120 0.1  60 0.0  90 0.0  1
+-1 160 0.0 140 0.0   5 1.0  1
+-1 250 0.2   4 1.0 130 0.1  1
  0   1 1.0   0 0.0   1 1.0  0
  0   2 1.0   3 1.0   2 1.0  0
  0   3 0.0   1 1.0   2 1.0  0
@@ -107,18 +123,21 @@ def block_classifier() -> boosted_trees.Trees:
 
 
 def _region(tag: str, attributes: str, outer: int) -> int:
-    """Region of an element's content: surroundings stay surroundings, whatever they contain."""
-    if outer < 0 or tag in _SURROUNDING and not (tag == "header" and outer > 0):
-        return -1
-    if tag in _ARTICLE:
-        outer = 1
+    """Region of an element's content.
+
+    Surroundings stay surroundings, whatever they contain. A name only hints at them: it does not
+    count on an element that is or is named an article, and ``main`` ends its effect.
+    """
+    if outer == -2 or tag in _SURROUNDING and not (tag == "header" and outer > 0):
+        return -2
+    names: set[str] = set()
     if attributes and tag not in ("html", "body"):
-        words = {w for m in _HINT.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-        if words & _SURROUNDING_HINTS or _HIDDEN.search(attributes):
-            return -1
-        if words & _ARTICLE_HINTS:
-            return 1
-    return outer
+        if _HIDDEN.search(attributes):
+            return -2
+        names = {w for m in _HINT.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
+    if tag == "main" or outer >= 0 and (tag in _ARTICLE or names & _ARTICLE_HINTS):
+        return 1
+    return -1 if names & _SURROUNDING_HINTS else outer
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, float]]:

@@ -173,6 +173,15 @@ def test_main_text_of_a_page():
     assert main_text.extract([page, None, "", "<p>"], classifier) == ["A & B\nFirst bold line. Next\nSecond.", "", "", ""]
 
 
+def test_main_text_under_names_of_surroundings():
+    classifier = main_text.block_classifier()
+    story = "<p>It was a long day at the harbour.</p>"
+    pages = [f"<article class='post category-social'>{story}</article>", f"<div class='content has-sidebar'>{story}</div>",
+             f"<article class='social'>{story}</article>", f"<div class='widget'><p>{'word ' * 150}</p></div>", f"<div class='widget'>{story}</div>",
+             f"<aside><p>{'word ' * 150}</p></aside>"]
+    assert [len(text.split()) for text in main_text.extract(pages, classifier)] == [8, 8, 8, 150, 0, 0]
+
+
 def test_license_notices_side_by_side():
     texts = {"MIT": "Released under the MIT License", "CC-BY-4.0": "Licensed under CC BY 4.0", "Apache-2.0": "Licensed under the Apache License, Version 2.0"}
     notices = license_scan.known_notices()
