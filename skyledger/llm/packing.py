@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,9 @@ CACHED_WORDS = 500_000
 # The split pattern that belongs to the vocabulary's rank file.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Each vocabulary adds this token behind its ranked ones.
+ADDED_TOKEN = b"<|endoftext|>"
+
 _LETTERS = byte_set(bytes(range(65, 91)) + bytes(range(97, 123)))
 _MARKS = byte_set(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 _PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
@@ -50,9 +54,17 @@ def word_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.unique(np.concatenate((offsets, spaces[plain], marks)))
 
 
+def added_tokens(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions where :data:`ADDED_TOKEN` starts, never across two texts."""
+    found = np.array([m.start() for m in re.finditer(re.escape(ADDED_TOKEN), data.tobytes())], dtype=np.int64)
+    return found[np.searchsorted(offsets, found, side="right") == np.searchsorted(offsets, found + len(ADDED_TOKEN), side="left")]
+
+
 class WordTokenizer:
     """Token ids of whole texts, with each distinct word encoded once.
 
+    Texts are cut at the added token, which has its own id.
+
     ``path`` is a byte-level vocabulary's rank file. Distinct words are kept until there are
     :data:`CACHED_WORDS` of them; then the store starts anew.
     """
@@ -63,6 +75,7 @@ class WordTokenizer:
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._added_id = len(ranks)
         self._clear()
 
     def _clear(self) -> None:
@@ -77,7 +90,8 @@ class WordTokenizer:
         new = np.flatnonzero(found < 0)
         if new.size:
             raw, encode = data.tobytes(), self._encoding.encode_ordinary
-            ids = [encode(raw[a:b].decode()) for a, b in zip(starts[new].tolist(), ends[new].tolist())]
+            words = (raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist()))
+            ids = [[self._added_id] if word == ADDED_TOKEN else encode(word.decode()) for word in words]
             found[new] = np.arange(len(rows), len(rows) + len(new))
             rows.update(zip(keys[new].tolist(), found[new].tolist()))
             ends_ = np.cumsum([len(x) for x in ids]) + self._bounds[-1]
@@ -89,7 +103,11 @@ class WordTokenizer:
         """Token ids of all texts in a block and each text's offset in them."""
         if len(self._rows) > CACHED_WORDS:
             self._clear()
-        cuts = word_cuts(data, offsets)
+        cuts, added = word_cuts(data, offsets), added_tokens(data, offsets)
+        if added.size:
+            last = added[np.maximum(np.searchsorted(added, cuts, side="right") - 1, 0)]
+            outside = (cuts <= last) | (cuts >= last + len(ADDED_TOKEN))
+            cuts = np.unique(np.concatenate((cuts[outside], added, added + len(ADDED_TOKEN))))
         starts, ends = cuts[:-1], cuts[1:]
         codes, keys = pd.factorize(hash_spans(data, starts, ends))
         example = np.zeros(len(keys), dtype=np.int64)

@@ -64,7 +64,6 @@ def test_packing_is_an_exact_round_trip(docs, empty):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs, size=256).collect()
     found, sequences = defaultdict(list), defaultdict(list)
     for p in pieces:
