@@ -21,6 +21,7 @@ from skyledger.llm.text import PADDING, byte_set, prepare, text_blocks
 
 SAMPLE_BYTES = 30_000
 SAMPLE_TEXTS = 60
+TEXT_PIECES = 8
 PIECE_BYTES = 256
 UNKNOWN = "und"
 
@@ -135,7 +136,8 @@ def letters_only(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def learn(docs: DataFrame, lang_column: str = "lang", id_column: str = "doc_id", text_column: str = "text") -> Languages | None:
     """Learn from about :data:`SAMPLE_TEXTS` texts of each language, chosen by their identifier's hash.
 
-    The automaton of a language takes :data:`SAMPLE_BYTES` bytes, in equal parts from these texts.
+    The automaton of a language takes :data:`SAMPLE_BYTES` bytes, in equal parts from up to
+    :data:`TEXT_PIECES` pieces of each text, which are spread evenly over it.
     Rows without a language or text are left out; without any other, there is no model.
     """
     prepare(docs.sparkSession)
@@ -143,7 +145,10 @@ def learn(docs: DataFrame, lang_column: str = "lang", id_column: str = "doc_id",
         "lang is not null and length(text) > 0")
     counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     share = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / F.lit(1 << 30) < F.lit(SAMPLE_TEXTS) / F.col("n")
-    part = F.substring("text", 1, 4 * SAMPLE_BYTES // SAMPLE_TEXTS)
+    size = 4 * SAMPLE_BYTES // SAMPLE_TEXTS // TEXT_PIECES
+    pieces = F.least(F.ceil(F.length("text") / size), F.lit(TEXT_PIECES))
+    part = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), pieces - 1), lambda k: F.substring(
+        F.col("text"), (F.floor(k * F.length("text") / pieces) + 1).cast("int"), F.lit(size))))
     chosen = known.join(F.broadcast(counts), "lang").where(share).select("lang", part.alias("text")).toPandas()
     samples = {}
     for name, texts in chosen.groupby("lang")["text"]:

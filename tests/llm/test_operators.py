@@ -151,6 +151,15 @@ def test_models_give_odd_texts_a_result(docs, empty):
     assert language_id.learn(empty) is None
 
 
+def test_language_is_learned_from_whole_texts(spark):
+    rng = random.Random(4)
+    first, second = ([" ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(500)) for _ in range(20)] for letters in ("abcdefg", "stuvwxy"))
+    rows = [(i, "aa", text) for i, text in enumerate(first)] + [(20 + i, "zz", first[i][:2100] + " " + text) for i, text in enumerate(second)]
+    known = language_id.learn(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    named = language_id.identify(spark.createDataFrame(list(enumerate(second)), "doc_id long, text string"), known)
+    assert {r.lang_pred for r in named.collect()} == {"zz"}
+
+
 def test_suffix_automaton_accepts_exactly_the_substrings():
     text = [0, 1, 0, 0, 1, 2, 0, 1]
     table = language_id.suffix_automaton(np.array(text), 3)
