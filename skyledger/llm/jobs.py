@@ -9,7 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import content_sort, jaccard_join, language_id, license_scan, line_dedup, main_text, packing, passage_quality, quality_rules, source_mix
+from skyledger.llm import (content_sort, jaccard_join, language_id, license_scan, line_dedup, main_text, packing, passage_quality, quality_rules,
+                           source_mix, url_filter, whitening)
+
+# Hosts and paths that are known to be good or bad for training data.
+URL_RULES = [url_filter.Rule("com", "/", True), url_filter.Rule("example.com", "/en/", False), url_filter.Rule("www.example.com", "/en/", True),
+             url_filter.Rule("net", "/es/", False), url_filter.Rule("net", "/fr/", False)]
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +83,22 @@ def source_sample(spark: SparkSession, folder: str) -> DataFrame:
     sampled = source_mix.sample_documents(docs, source_mix.learn_mix(docs))
     return sampled.select("doc_id", "source", "lang", F.col("_topic").alias("topic"), F.col("_n_words").alias("n_words"),
                           F.col("_probability").alias("probability"), F.col("_sampled").alias("sampled"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page's address is allowed, by rule or by its likeness to accepted addresses."""
+    judged = url_filter.filter_urls(read(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "decision.host", "decision.path", "decision.rule",
+                         F.when(F.col("decision.allowed"), "allow").otherwise("block").alias("verdict"), "decision.score")
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened values of each embedding, one row for each component."""
+    vectors = read(spark, folder, "embeddings")
+    model = whitening.learn(vectors)
+    white = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    n, explained, error = (model.vectors, model.explained.tolist(), model.identity_error) if model else (0, [], 0.0)
+    shares = F.array(*map(F.lit, explained)).cast("array<double>")
+    return white.select("vec_id", (F.col("place") + 1).cast("int").alias("component"), F.lit(n).cast("long").alias("n"),
+                        F.col("deviation").cast("long").alias("deviation"), "whitened", F.get(shares, "place").alias("explained"),
+                        F.lit(error).alias("identity_error"))
