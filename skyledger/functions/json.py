@@ -21,7 +21,7 @@ ID_TOO_LONG = "id_too_long"
 MAX_ID_LENGTH = 50
 
 # Variant parsing accepts text after the first complete value. A text is therefore parsed as the first
-# item of an array that ends with this mark, which is the second item only if the text is one value.
+# item of an array that ends with this mark, which is the second and last item only if the text is one value.
 _END = "end of value"
 _OPENS_OBJECT = r"^[ \t\n\r]*\{"
 
@@ -33,7 +33,8 @@ def _col(c: str | Column) -> Column:
 def parse(text: str | Column) -> Column:
     """Parse JSON text into a variant; NULL when the text is not exactly one JSON value."""
     items = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
-    return F.when(F.variant_get(items, "$[1]", "string") == _END, F.variant_get(items, "$[0]", "variant"))
+    whole = (F.variant_get(items, "$[1]", "string") == _END) & F.variant_get(items, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(items, "$[0]", "variant"))
 
 
 def is_object(text: str | Column) -> Column:
@@ -55,27 +56,36 @@ def is_json_string(value: Column) -> Column:
     return F.schema_of_variant(value) == F.lit("STRING")
 
 
-def element_reason(text: str | Column, parsed: Column) -> Column:
+def string_field(parsed: Column, key: str) -> Column:
+    """Top-level ``key`` of a parsed object when its value is a JSON string, else NULL."""
+    return F.when(is_json_string(field_variant(parsed, key)), field(parsed, key))
+
+
+def element_reason(parsed: Column, an_object: Column) -> Column:
     """Why a feed element is invalid, or NULL when it is a JSON object with a usable string id.
 
-    ``parsed`` is :func:`parse` of ``text``, computed once by the caller. A blank id is valid; an
+    ``parsed`` is the element as a variant and ``an_object`` tells whether it is an object. A blank id is valid; an
     id longer than :data:`MAX_ID_LENGTH` code points is not.
     """
-    t = _col(text)
     v = parsed
     id_value = field_variant(v, "id")
     return (
         F.when(v.isNull(), F.lit(NOT_JSON))
-        .when(~is_object(t), F.lit(NOT_OBJECT))
+        .when(~an_object, F.lit(NOT_OBJECT))
         .when(id_value.isNull() | F.is_variant_null(id_value), F.lit(MISSING_ID))
         .when(~is_json_string(id_value), F.lit(BAD_ID))
         .when(F.char_length(F.variant_get(id_value, "$", "string")) > MAX_ID_LENGTH, F.lit(ID_TOO_LONG))
     )
 
 
-def canonical(text: str | Column) -> Column:
-    """Compact JSON with sorted keys: equal for texts that are equal as JSON values."""
-    return F.to_json(parse(text))
+def is_object_value(parsed: Column) -> Column:
+    """True when a variant holds a JSON object."""
+    return F.schema_of_variant(parsed).startswith("OBJECT")
+
+
+def digest(parsed: str | Column) -> Column:
+    """SHA-256 of a variant's compact JSON with sorted keys: equal for equal JSON values."""
+    return F.sha2(F.to_json(_col(parsed)), 256)
 
 
 def is_json_boolean_text(raw: Column) -> Column:

@@ -3,58 +3,60 @@
 An element is valid when it is a JSON object whose ``id`` is a string of at most 50 code points.
 A fetch (one HTTP response) is accepted only when every one of its elements is valid; otherwise it
 is rejected whole and contributes nothing to the raw tables.
+
+Elements are parsed and judged where they are read. Fetches are then judged by their identifiers
+alone, so no payload is shuffled to find out whether it counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import json as J
 
+# Rejected fetches are broadcast up to this number, which takes a few megabytes.
+BROADCAST_FETCHES = 500_000
+
 
 def elements(rows: DataFrame) -> DataFrame:
-    """One row per distinct element with its copy count, validity reason and id.
-
-    Input: ``fetch_id, pos, fetched_at, record`` (copies allowed). Output adds ``copies`` (stored
-    rows of that element), ``reason`` (NULL when valid), ``id`` (the id text of a valid element),
-    ``id_text`` (the string id of any object, over-long ones included) and ``fetch_ok`` (every
-    element of the fetch is valid).
-
-    Copies are whole equal rows, so they merge in a hash aggregate grouped on the row, which
-    combines map-side before the shuffle: a page saved many times costs one row per task. Each
-    distinct element is then parsed once, after the shuffle, across all its partitions. Acceptance
-    is a window over the fetch (one HTTP response, a bounded page); filters on its result cannot
-    be pushed below it, so the parse is never repeated by a pushed-down predicate.
+    """Each stored row with its parsed payload, in place.
+
+    Input: ``fetch_id, pos, fetched_at, record`` (copies allowed). Output: ``fetch_id, pos, fetched_at``, ``payload``
+    (the record as a variant, NULL when it is not JSON), ``reason`` (NULL when valid), ``id`` (the id text of a valid
+    element), ``id_text`` (the string id of any object, over-long ones included) and ``record`` (the stored text of an
+    invalid element only).
     """
-    distinct = rows.groupBy("fetch_id", "pos", "fetched_at", "record").agg(F.count(F.lit(1)).alias("copies"))
-    parsed = distinct.withColumn("_v", J.parse("record"))
-    id_value = J.field_variant(F.col("_v"), "id")
-    reason = J.element_reason("record", F.col("_v"))
-    string_id = F.when(F.col("_v").isNotNull() & J.is_object("record") & J.is_json_string(id_value),
-                       J.field(F.col("_v"), "id"))
-    classified = parsed.select("fetch_id", "pos", "fetched_at", "record", "copies", reason.alias("reason"),
-                               string_id.alias("id_text"))
-    fetch = Window.partitionBy("fetch_id")
-    return classified.select(
-        "fetch_id", "pos", "fetched_at", "record", "copies", "reason",
-        F.when(F.col("reason").isNull(), F.col("id_text")).alias("id"),
-        "id_text",
-        F.bool_and(F.col("reason").isNull()).over(fetch).alias("fetch_ok"),
-    )
+    parsed = rows.select("fetch_id", "pos", "fetched_at", "record", J.parse("record").alias("payload"))
+    judged = parsed.select("*", J.element_reason(F.col("payload"), J.is_object("record")).alias("reason"),
+                           F.when(J.is_object("record"), J.string_field(F.col("payload"), "id")).alias("id_text"))
+    valid = F.col("reason").isNull()
+    return judged.select("fetch_id", "pos", "fetched_at", "payload", "reason", F.when(valid, F.col("id_text")).alias("id"),
+                         "id_text", F.when(~valid, F.col("record")).alias("record"))
+
+
+def distinct_elements(elems: DataFrame) -> DataFrame:
+    """One row per element: rows equal in fetch and position are copies of a page saved twice."""
+    return elems.dropDuplicates(["fetch_id", "pos"])
 
 
 def fetch_stats(elems: DataFrame) -> DataFrame:
     """Per fetch: stored rows (copies included) and invalid stored rows."""
     return elems.groupBy("fetch_id").agg(
-        F.sum("copies").alias("n_rows"),
-        F.sum(F.when(F.col("reason").isNotNull(), F.col("copies")).otherwise(F.lit(0))).alias("n_invalid"),
-    )
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("reason").isNotNull()).alias("n_invalid"))
 
 
 def accepted(elems: DataFrame) -> DataFrame:
-    """Elements of accepted fetches only (a rejected fetch contributes nothing)."""
-    return elems.where(F.col("fetch_ok"))
+    """Elements of accepted fetches only, copies included (a rejected fetch contributes nothing).
+
+    ``elems`` must be stored: the rejected fetches are counted first, which reads two narrow columns, and broadcast if
+    they are few. The accepted payloads then stay where they are.
+    """
+    rejected = elems.where(F.col("reason").isNotNull()).select("fetch_id").distinct()
+    count = rejected.limit(BROADCAST_FETCHES + 1).count()
+    if count == 0:
+        return elems
+    return elems.join(F.broadcast(rejected) if count <= BROADCAST_FETCHES else rejected, "fetch_id", "left_anti")
 
 
 def classify_fetches(log: DataFrame, stats_by_endpoint: DataFrame) -> DataFrame:
@@ -86,4 +88,4 @@ def classify_fetches(log: DataFrame, stats_by_endpoint: DataFrame) -> DataFrame:
 
 def quarantine(elems: DataFrame) -> DataFrame:
     """Invalid elements with the first reason that applies and their stored text."""
-    return elems.where(F.col("reason").isNotNull()).select("fetch_id", "pos", "reason", "record")
+    return distinct_elements(elems.where(F.col("reason").isNotNull()).select("fetch_id", "pos", "reason", "record"))

@@ -1,4 +1,7 @@
-"""Raw layer: latest accepted version of every entity, stamped with the run that delivered it."""
+"""Raw layer: latest accepted version of every entity, stamped with the run that delivered it.
+
+The raw tables keep each payload as a variant, so later steps read its fields without parsing text.
+"""
 
 from __future__ import annotations
 
@@ -12,49 +15,50 @@ from skyledger.sources.feed import VERSION_ORDER
 SCHEMA = T.StructType(
     [
         T.StructField("id", T.StringType()),
-        T.StructField("payload", T.StringType()),
+        T.StructField("payload", T.VariantType()),
         T.StructField("loaded_at", T.TimestampType()),
         T.StructField("dag_run_id", T.StringType()),
+        T.StructField("fetched_at", T.TimestampType()),
+        T.StructField("fetch_id", T.LongType()),
+        T.StructField("pos", T.IntegerType()),
     ]
 )
 COLUMNS = [f.name for f in SCHEMA.fields]
 MAX_RUN_ID_LENGTH = 255
 
 
-def current_versions(
-    rows: DataFrame,
-    key: str = "id",
-    order: tuple[str, ...] = VERSION_ORDER,
-    keep: tuple[str, ...] = ("record", "fetch_id", "fetched_at", "pos"),
-) -> DataFrame:
-    """The row with the greatest ``order`` per ``key``: the last element wins.
+def version(prefix: str = "") -> Column:
+    """The place of an element among the versions of its entity."""
+    return F.struct(*(F.col(prefix + c).alias(c) for c in VERSION_ORDER))
+
+
+def current_versions(rows: DataFrame, keep: tuple[str, ...] = ("payload",)) -> DataFrame:
+    """The last version of each ``id`` with its place in the feed and the ``keep`` columns.
 
-    ``max_by`` is an aggregate, so versions are combined map-side before the shuffle by key and a
-    heavily repeated key costs one row per task instead of one per version.
+    ``max_by`` is an aggregate, so versions are combined map-side before the shuffle by id and a
+    heavily repeated id costs one row per task instead of one per version.
     """
-    latest = F.max_by(F.struct(*keep), F.struct(*order)).alias("_latest")
-    return rows.groupBy(key).agg(latest).select(key, "_latest.*")
+    latest = F.max_by(F.struct(*keep, *VERSION_ORDER), version()).alias("_latest")
+    return rows.groupBy("id").agg(latest).select("id", "_latest.*")
 
 
-def stamp(current: DataFrame, log: DataFrame, loaded_at: Column, run_id: Column | None = None) -> DataFrame:
-    """Envelope rows: ``id, payload, loaded_at, dag_run_id``.
+def stamp(accepted_elements: DataFrame, log: DataFrame, loaded_at: Column, run_id: Column | None = None) -> DataFrame:
+    """Rows of the raw table for the last version of each id among ``accepted_elements``.
 
-    The run id is the one the request log gives for the element's fetch, unless ``run_id`` is given.
+    The run id is the one the request log gives for the element's fetch, unless ``run_id`` is given. It is looked up
+    by a separate, narrow aggregation, so that payloads are shuffled only once, by id.
     """
+    current = current_versions(accepted_elements)
     if run_id is None:
-        runs = log.select("fetch_id", F.col("run_id").alias("dag_run_id"))
-        current = current.join(runs, "fetch_id", "left")
+        last_fetch = accepted_elements.groupBy("id").agg(F.max(version()).alias("_v")).select("id", "_v.fetch_id")
+        runs = last_fetch.join(log.select("fetch_id", F.col("run_id").alias("dag_run_id")), "fetch_id", "left")
+        current = current.join(runs.select("id", "dag_run_id"), "id", "left")
     else:
         current = current.withColumn("dag_run_id", run_id)
-    return current.select(
-        "id",
-        F.col("record").alias("payload"),
-        loaded_at.cast("timestamp").alias("loaded_at"),
-        "dag_run_id",
-    )
+    return current.withColumn("loaded_at", loaded_at.cast("timestamp")).select(*COLUMNS)
 
 
-def enforce(envelope: DataFrame) -> DataFrame:
+def enforce(rows: DataFrame) -> DataFrame:
     """Raise when a row breaks the raw table's constraints: non-null id and payload, id length."""
     too_long = F.char_length("id") > J.MAX_ID_LENGTH
     id_col = F.when(F.col("id").isNull(), F.raise_error(F.lit("raw table: NULL id"))).when(
@@ -66,26 +70,21 @@ def enforce(envelope: DataFrame) -> DataFrame:
     run = F.when(
         F.char_length("dag_run_id") > MAX_RUN_ID_LENGTH, F.raise_error(F.lit("raw table: run id longer than 255"))
     ).otherwise(F.col("dag_run_id"))
-    return envelope.select(
-        id_col.alias("id"), payload.alias("payload"), F.col("loaded_at"), run.alias("dag_run_id")
-    )
+    return rows.withColumns({"id": id_col, "payload": payload, "dag_run_id": run})
 
 
-def upsert(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
-    """Insert new keys, replace known keys whole, keep absent keys."""
-    return old.join(new.select(key), key, "left_anti").unionByName(new)
+def upsert(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Insert new ids and replace known ones, unless the table holds a later version; keep absent ids.
 
+    Only ids and places of versions are compared, so a repeated or late load ends like one in order.
+    """
+    loaded = new.select("id", version().alias("_new"))
+    held = old.select("id", version().alias("_old"))
+    kept = old.join(loaded, "id", "left").where(F.col("_new").isNull() | (F.col("_new") < version()))
+    added = new.join(held, "id", "left").where(F.col("_old").isNull() | (F.col("_old") <= version()))
+    return kept.select(*COLUMNS).unionByName(added.select(*COLUMNS))
 
-def load(old: DataFrame | None, accepted_elements: DataFrame, log: DataFrame, loaded_at: Column,
-         run_id: Column | None = None) -> DataFrame:
-    """One load into a raw table: last element per id of the batch, stamped, upserted, checked.
 
-    ``old`` None means there is no previous table, so the batch is the table. Otherwise the batch
-    (one row per id it touches) is checkpointed to the shared checkpoint folder first: the upsert
-    reads it twice, for the keys it replaces and for the rows it adds, and the element pipeline
-    behind it must not run twice.
-    """
-    batch = stamp(current_versions(accepted_elements), log, loaded_at, run_id)
-    if old is None:
-        return enforce(batch)
-    return enforce(upsert(old.select(*COLUMNS), batch.checkpoint(eager=True)))
+def as_text(raw: DataFrame) -> DataFrame:
+    """``id, payload, loaded_at, dag_run_id`` with the payload as JSON text."""
+    return raw.select("id", F.to_json("payload").alias("payload"), "loaded_at", "dag_run_id")

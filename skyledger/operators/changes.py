@@ -30,7 +30,7 @@ def cost_trend(versions: DataFrame) -> DataFrame:
 
 def failure_causes(raw: DataFrame) -> DataFrame:
     """Failed launches per rocket and reported cause; launches without a cause count under null."""
-    v = J.parse("payload")
+    v = F.col("payload")
     used = ("launch_date_utc", "is_success", "is_upcoming", "rocket_id")
     typed = [silver.typed(v, f, "silver.launches") for f in silver.LAUNCH_FIELDS if f.name in used]
     reasons = F.transform(F.try_variant_get(v, "$.failures", "array<variant>"),
@@ -49,7 +49,7 @@ def failure_causes(raw: DataFrame) -> DataFrame:
 
 
 def _counted(state: DataFrame, name: str) -> DataFrame:
-    v = J.parse("payload")
+    v = F.col("payload")
     rows = state.select("id", F.year(_lenient(J.field(v, "date_utc"), C.TIMESTAMP)).alias("year"),
                         _lenient(J.field(v, "upcoming"), C.BOOLEAN).alias("upcoming"),
                         F.struct(_lenient(J.field(v, "success"), C.BOOLEAN).alias("success")).alias(name))

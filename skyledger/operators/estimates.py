@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.functions import json as J
 from skyledger.functions import rates as R
 from skyledger.functions.text import normalized_name
+from skyledger.operators.acceptance import distinct_elements
 
 
 def approx_distinct_launches_by_month(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -19,7 +20,7 @@ def approx_distinct_launches_by_month(accepted: DataFrame, rsd: float = 0.01) ->
     sketches of a few kilobytes merged map-side.
     """
     month = F.trunc(F.to_date("fetched_at"), "month").alias("month")
-    return accepted.groupBy(month).agg(
+    return distinct_elements(accepted.select("fetch_id", "pos", "fetched_at", "id")).groupBy(month).agg(
         F.approx_count_distinct("id", rsd).cast("double").alias("distinct_launches_est"),
         F.count(F.lit(1)).alias("n_rows"))
 
@@ -38,10 +39,9 @@ def top_rockets_by_records(accepted: DataFrame, k: int = 10) -> DataFrame:
     Counting is a grouped aggregate that combines map-side, so the hot rocket id costs one
     partial count per task; only the ``k`` largest counts reach the driver-side top-k step.
     """
-    v = J.parse("record")
-    rocket = J.field_variant(v, "rocket")
-    refs = accepted.where(J.is_json_string(rocket)).select(J.field(v, "rocket").alias("rocket_id"))
-    counts = refs.groupBy("rocket_id").agg(F.count(F.lit(1)).cast("double").alias("est_rows"))
+    v = F.col("payload")
+    refs = accepted.select("fetch_id", "pos", J.string_field(v, "rocket").alias("rocket_id")).where("rocket_id is not null")
+    counts = distinct_elements(refs).groupBy("rocket_id").agg(F.count(F.lit(1)).cast("double").alias("est_rows"))
     top = counts.orderBy(F.desc("est_rows"), F.asc("rocket_id")).limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("est_rows"), F.asc("rocket_id"))).cast("int")
                       .alias("rank"), "rocket_id", "est_rows")

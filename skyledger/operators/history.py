@@ -1,84 +1,66 @@
 """What the raw table discards: every accepted version of each entity, in feed order.
 
-Inputs are the distinct elements of accepted fetches (``fetch_id, pos, fetched_at, record, id``).
-Versions of one entity are ordered by ``(fetched_at, fetch_id, pos)``. Positions within an entity
-come from :func:`skyledger.operators.sequence.number` (bucketed by fetch day), and "the previous
-version" is an equi-join on ``(id, seq)``, so an entity re-sent in a large share of all fetches never
-lands in a single task.
+Inputs are the elements of accepted fetches (``fetch_id, pos, fetched_at, id, payload``), copies included.
+Versions of one entity are ordered by ``(fetched_at, fetch_id, pos)``. An entity is sent at most a few times
+in each fetch, so its versions fit in one window. Each report first takes the fields it needs, then drops
+copies and orders the versions in a single shuffle by id.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions import casts as C
 from skyledger.functions import json as J
-from skyledger.operators import sequence
+from skyledger.operators.acceptance import distinct_elements
 from skyledger.sources.feed import VERSION_ORDER
 
 
-def _number(rows: DataFrame, counts: dict[str, Column] | None = None, key: str = "id") -> DataFrame:
-    """``seq`` of each row within its entity in version order, plus exclusive running counts."""
-    return sequence.number(rows, key, list(VERSION_ORDER), F.to_date("fetched_at"), counts)
-
+def _versions() -> WindowSpec:
+    return Window.partitionBy("id").orderBy(*VERSION_ORDER)
 
-def _versions_from_starts(rows: DataFrame, start: Column, drop: list[str], key: str = "id") -> DataFrame:
-    """Version number of each row: the version starts before it, plus 1 if it starts one itself."""
-    flagged = rows.withColumn("_start", start.cast("int")).drop(*drop)
-    numbered = _number(flagged, {"_starts_before": F.col("_start")}, key)
-    return numbered.withColumn("version", (F.col("_starts_before") + F.col("_start")).cast("int"))
 
-
-def _next_version_start(versions: DataFrame, key: str, start_col: str) -> DataFrame:
-    """Attach the start of the following version (NULL for the last) by an equi-join on (key, version)."""
-    nxt = versions.select(F.col(key).alias("_k"), (F.col("version") - 1).alias("_v"),
-                          F.col(start_col).alias("_next_start"))
-    cond = (F.col(key) == F.col("_k")) & (F.col("version") == F.col("_v"))
-    return versions.join(nxt, cond, "left").drop("_k", "_v")
+def _ordered(rows: DataFrame) -> DataFrame:
+    """Rows of one entity together and once each; windows over an id then need no further shuffle."""
+    return rows.repartition("id").dropDuplicates(["id", *VERSION_ORDER])
 
 
 def _text(key: str) -> Column:
-    return J.field(J.parse("record"), key)
+    return J.field(F.col("payload"), key)
 
 
 def launch_versions(accepted: DataFrame) -> DataFrame:
     """One row per version: consecutive rows equal as JSON values form one version."""
-    rows = _number(accepted.select("id", *VERSION_ORDER, "record", J.canonical("record").alias("_c")))
-    rows = sequence.previous(rows, "id", ["_c"])
-    start = F.when(F.col("_c_prev").eqNullSafe(F.col("_c")), 0).otherwise(1)
-    versions = _versions_from_starts(rows, start, ["seq", "_c_prev"])
-    firsts = versions.where(F.col("_start") == 1).select(
-        "id", "version", "fetched_at", "fetch_id", "record")
-    linked = _next_version_start(firsts, "id", "fetched_at")
-    return linked.select(
-        F.col("id").alias("launch_id"), "version", F.col("fetched_at").alias("valid_from"),
-        F.col("_next_start").alias("valid_to"), F.col("_next_start").isNull().alias("is_current"),
-        F.col("record").alias("payload"), F.col("fetch_id").alias("first_fetch_id"))
+    rows = _ordered(accepted.select("id", *VERSION_ORDER, "payload", J.digest("payload").alias("_c")))
+    starts = rows.select("*", F.lag("_c").over(_versions()).alias("_before")).where(~F.col("_before").eqNullSafe(F.col("_c")))
+    after = F.lead("fetched_at").over(_versions())
+    return starts.select(
+        F.col("id").alias("launch_id"), F.row_number().over(_versions()).alias("version"), F.col("fetched_at").alias("valid_from"),
+        after.alias("valid_to"), after.isNull().alias("is_current"),
+        F.to_json("payload").alias("payload"), F.col("fetch_id").alias("first_fetch_id"))
 
 
 def change_feed(accepted: DataFrame, log: DataFrame) -> DataFrame:
     """Insert, update or unchanged for every accepted element, judged against its id's previous one."""
-    rows = _number(accepted.select("fetch_id", "pos", "fetched_at", "id", J.canonical("record").alias("_c")))
-    rows = sequence.previous(rows, "id", ["_c"])
-    kind = (F.when(F.col("seq") == 0, F.lit("insert"))
-            .when(F.col("_c_prev") != F.col("_c"), F.lit("update")).otherwise(F.lit("unchanged")))
+    rows = _ordered(accepted.select("id", *VERSION_ORDER, J.digest("payload").alias("_c")))
+    before = F.lag("_c").over(_versions())
+    kind = F.when(before.isNull(), "insert").when(before != F.col("_c"), "update").otherwise("unchanged")
     out = rows.select("fetch_id", "pos", F.col("id").alias("launch_id"), "fetched_at", kind.alias("change_type"))
-    runs = log.select("fetch_id", "run_id")
-    return out.join(runs, "fetch_id", "left").select(
+    return out.join(log.select("fetch_id", "run_id"), "fetch_id", "left").select(
         "fetch_id", "pos", "launch_id", "fetched_at", "run_id", "change_type")
 
 
 def schedule_slips(accepted: DataFrame) -> DataFrame:
     """How often and how far each launch's date moved, over versions with a parseable date."""
     raw = _text("date_utc")
-    kept = accepted.select("id", *VERSION_ORDER, F.when(C.TIMESTAMP.ok(raw), C.TIMESTAMP.value(raw)).alias("t")) \
-        .where(F.col("t").isNotNull())
-    marked = sequence.previous(_number(kept), "id", ["t"]).withColumn(
-        "_chg", F.when(F.col("t_prev") != F.col("t"), 1).otherwise(0))
+    kept = accepted.select("id", *VERSION_ORDER, F.when(C.TIMESTAMP.ok(raw), C.TIMESTAMP.value(raw)).alias("t"))
+    marked = _ordered(kept.where(F.col("t").isNotNull())).withColumn("_before", F.lag("t").over(_versions()))
     order = F.struct(*VERSION_ORDER)
     g = marked.groupBy("id").agg(
-        F.sum("_chg").cast("int").alias("n_changes"),
+        F.count_if(F.col("_before") != F.col("t")).cast("int").alias("n_changes"),
         F.min_by("t", order).alias("first_date_utc"), F.max_by("t", order).alias("last_date_utc"))
     slip = (F.unix_micros("last_date_utc") - F.unix_micros("first_date_utc")).cast("double") / F.lit(86400e6)
     return g.where(F.col("n_changes") > 0).select(
@@ -103,14 +85,13 @@ def outcome_revisions(accepted: DataFrame) -> DataFrame:
     """Launches whose reported outcome changed between true and false across feed versions."""
     t = _outcome_text()
     kept = accepted.select("id", *VERSION_ORDER, (t == "true").alias("v")).where(J.is_json_boolean_text(t))
-    marked = sequence.previous(_number(kept), "id", ["v"]).withColumn("_chg", F.col("v_prev") != F.col("v"))
+    marked = _ordered(kept).withColumn("_chg", F.lag("v").over(_versions()) != F.col("v"))
     order = F.struct(*VERSION_ORDER)
     g = marked.groupBy("id").agg(
         F.min_by("v", order).alias("first_value"), F.max_by("v", order).alias("last_value"),
         F.count_if(F.col("_chg")).cast("int").alias("n_changes"),
-        F.max_by(F.col("fetched_at"), F.when(F.col("_chg"), order)).alias("last_changed_at"),
-        F.bool_or("v").alias("_any_true"), F.bool_or(~F.col("v")).alias("_any_false"))
-    return g.where(F.col("_any_true") & F.col("_any_false")).select(
+        F.max_by(F.col("fetched_at"), F.when(F.col("_chg"), order)).alias("last_changed_at"))
+    return g.where(F.col("n_changes") > 0).select(
         F.col("id").alias("launch_id"), "first_value", "last_value", "n_changes", "last_changed_at")
 
 
@@ -119,10 +100,11 @@ def upcoming_to_completed_by_month(accepted: DataFrame) -> DataFrame:
     up = _text("upcoming")
     rows = accepted.select("id", *VERSION_ORDER, (up == "true").alias("_up"), (up == "false").alias("_done"),
                            J.is_json_boolean_text(_outcome_text()).alias("_outcome"))
-    numbered = _number(rows, {"_ups_before": F.when(F.col("_up"), 1).otherwise(0)})
-    candidates = numbered.where(F.col("_done") & (F.col("_ups_before") > 0))
-    first = candidates.groupBy("id").agg(
-        F.min_by(F.struct("fetched_at", "_outcome"), F.struct(*VERSION_ORDER)).alias("_c"))
+    # The earliest upcoming version decides, so no order of all versions is needed.
+    order = F.struct(*VERSION_ORDER)
+    planned = rows.groupBy("id").agg(F.min(F.when(F.col("_up"), order)).alias("_planned")).where("_planned is not null")
+    done = rows.where("_done").join(planned, "id").where(order > F.col("_planned"))
+    first = done.groupBy("id").agg(F.min_by(F.struct("fetched_at", "_outcome"), order).alias("_c"))
     month = F.trunc(F.to_date("_c.fetched_at"), "month")
     return first.groupBy(month.alias("month")).agg(
         F.count(F.lit(1)).alias("n_completed"), F.count_if(F.col("_c._outcome")).alias("n_with_outcome"))
@@ -131,14 +113,15 @@ def upcoming_to_completed_by_month(accepted: DataFrame) -> DataFrame:
 def key_drift(accepted_by_endpoint: DataFrame) -> DataFrame:
     """Top-level keys per endpoint with first and last sighting, row count and JSON-null count.
 
-    Input has ``endpoint, fetched_at, record``. Keys are exploded per row and immediately
-    aggregated, so the per-row key lists never meet in one task.
+    Input has ``endpoint, fetch_id, pos, fetched_at, payload``. Only the keys of each element are kept, with a mark
+    for those whose value is null, before copies are dropped.
     """
-    entries = F.map_entries(F.variant_get(J.parse("record"), "$", "map<string,variant>"))
-    exploded = accepted_by_endpoint.select("endpoint", "fetched_at", F.explode(entries).alias("e"))
-    return exploded.groupBy("endpoint", F.col("e.key").alias("key_name")).agg(
+    entries = F.map_entries(F.variant_get("payload", "$", "map<string,variant>"))
+    keys = F.transform(entries, lambda e: F.struct(e["key"].alias("key_name"), F.is_variant_null(e["value"]).alias("empty")))
+    rows = accepted_by_endpoint.select("endpoint", "fetch_id", "pos", "fetched_at", keys.alias("keys")).dropDuplicates(["endpoint", "fetch_id", "pos"])
+    return rows.select("endpoint", "fetched_at", F.inline("keys")).groupBy("endpoint", "key_name").agg(
         F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.is_variant_null("e.value")).alias("n_null"))
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("empty").alias("n_null"))
 
 
 ROCKET_TRACKED = ("name", "country", "cost_per_launch", "first_flight", "active", "success_rate_pct")
@@ -146,21 +129,13 @@ ROCKET_TRACKED = ("name", "country", "cost_per_launch", "first_flight", "active"
 
 def rocket_versions(accepted: DataFrame) -> DataFrame:
     """Slowly changing history of a rocket's six reported attributes, each compared as text."""
-    v = J.parse("record")
-    rows = accepted.select("id", *VERSION_ORDER, *[J.field(v, k).alias(k) for k in ROCKET_TRACKED])
-    rows = sequence.previous(_number(rows), "id", list(ROCKET_TRACKED))
-    same = None
-    for k in ROCKET_TRACKED:
-        eq = F.col(k + "_prev").eqNullSafe(F.col(k))
-        same = eq if same is None else same & eq
-    start = F.when(F.col("seq") == 0, 1).when(same, 0).otherwise(1)
-    prev_cols = [k + "_prev" for k in ROCKET_TRACKED]
-    versions = _versions_from_starts(rows, start, ["seq", *prev_cols])
-    firsts = versions.where(F.col("_start") == 1).select("id", "version", "fetched_at", *ROCKET_TRACKED)
-    linked = _next_version_start(firsts, "id", "fetched_at")
-    return linked.select(
-        F.col("id").alias("rocket_id"), "version", F.col("fetched_at").alias("valid_from"),
-        F.col("_next_start").alias("valid_to"), *ROCKET_TRACKED)
+    rows = _ordered(accepted.select("id", *VERSION_ORDER, *[_text(k).alias(k) for k in ROCKET_TRACKED]))
+    state = F.struct(*ROCKET_TRACKED)
+    starts = rows.withColumn("_before", F.lag(state).over(_versions())).where(F.col("_before").isNull() | ~reduce(
+        lambda a, b: a & b, [F.col(f"_before.{k}").eqNullSafe(F.col(k)) for k in ROCKET_TRACKED]))
+    return starts.select(
+        F.col("id").alias("rocket_id"), F.row_number().over(_versions()).alias("version"), F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(_versions()).alias("valid_to"), *ROCKET_TRACKED)
 
 
 # Typed launch fields checked for cast violations: silver column, payload key and rule.
@@ -172,30 +147,22 @@ CAST_CHECKED = (
 )
 
 
-def cast_violations(accepted: DataFrame, current: DataFrame) -> DataFrame:
-    """Every accepted launch element whose typed fields would fail the silver casts.
-
-    ``current`` holds ``id, fetch_id, pos`` of each id's current element.
-    """
-    v = J.parse("record")
-    fields = [F.struct(F.lit(col).alias("column_name"), J.field(v, key).alias("raw_value"),
-                       C.violates(J.field(v, key), rule).alias("bad")) for col, key, rule in CAST_CHECKED]
-    rows = accepted.select("fetch_id", "pos", "id", F.explode(F.array(*fields)).alias("f")) \
-        .where(F.col("f.bad"))
-    cur = current.select("id", F.col("fetch_id").alias("_cf"), F.col("pos").alias("_cp"))
-    j = rows.join(cur, "id", "left")
-    is_current = (F.col("fetch_id") == F.col("_cf")) & (F.col("pos") == F.col("_cp"))
-    return j.select("fetch_id", "pos", F.col("id").alias("launch_id"), F.col("f.column_name").alias("column_name"),
-                    F.col("f.raw_value").alias("raw_value"), F.coalesce(is_current, F.lit(False)).alias("is_current"))
+def cast_violations(accepted: DataFrame) -> DataFrame:
+    """Every accepted launch element whose typed fields would fail the silver casts."""
+    fields = [F.struct(F.lit(col).alias("column_name"), _text(key).alias("raw_value"),
+                       C.violates(_text(key), rule).alias("bad")) for col, key, rule in CAST_CHECKED]
+    rows = distinct_elements(accepted.select(
+        "id", *VERSION_ORDER, F.filter(F.array(*fields), lambda f: f["bad"]).alias("fields")).where(F.size("fields") > 0))
+    last = accepted.groupBy("id").agg(F.max(F.struct(*VERSION_ORDER)).alias("_last"))
+    return rows.join(last, "id").select("*", F.explode("fields").alias("f")).select(
+        "fetch_id", "pos", F.col("id").alias("launch_id"), "f.column_name", "f.raw_value",
+        (F.struct(*VERSION_ORDER) == F.col("_last")).alias("is_current"))
 
 
 def duplicate_deliveries(elems: DataFrame) -> DataFrame:
     """Per fetch: stored rows beyond the distinct elements, and ids repeated at several positions."""
-    per_fetch = elems.groupBy("fetch_id").agg((F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"))
-    ids = elems.where(F.col("id_text").isNotNull()).groupBy("fetch_id", "id_text").agg(
-        F.count(F.lit(1)).alias("_positions"))
-    rep = ids.where(F.col("_positions") > 1).groupBy("fetch_id").agg(F.count(F.lit(1)).alias("repeated_ids"))
-    j = per_fetch.join(rep, "fetch_id", "left")
-    out = j.select("fetch_id", F.col("repeated_rows").cast("bigint").alias("repeated_rows"),
-                   F.coalesce("repeated_ids", F.lit(0)).cast("bigint").alias("repeated_ids"))
+    positions = elems.groupBy("fetch_id", "pos").agg(F.count(F.lit(1)).alias("copies"), F.first("id_text").alias("id_text"))
+    ids = positions.groupBy("fetch_id", "id_text").agg(F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("positions"))
+    out = ids.groupBy("fetch_id").agg((F.sum("copies") - F.sum("positions")).alias("repeated_rows"),
+                                      F.count_if(F.col("id_text").isNotNull() & (F.col("positions") > 1)).alias("repeated_ids"))
     return out.where((F.col("repeated_rows") > 0) | (F.col("repeated_ids") > 0))

@@ -29,7 +29,7 @@ CHECKED_LAUNCH_KEYS = ("name", "flight_number", "date_utc", "rocket")
 
 
 def _flags(endpoint: str) -> tuple[Column, Column]:
-    v = J.parse("record")
+    v = F.col("payload")
     cast_bad = reduce(lambda a, b: a | b, [C.violates(J.field(v, f.key), f.rule) for f in RULES[endpoint]
                                            if f.rule is not None])
     if endpoint == "launches":
@@ -52,12 +52,12 @@ def daily_run_replay(runs: DataFrame, acceptance: DataFrame, elements: dict[str,
     versions = []
     for endpoint, elems in elements.items():
         cast_bad, null_bad = _flags(endpoint)
-        rows = elems.where(F.col("reason").isNull()).join(
-            applied.where(F.col("endpoint") == endpoint).select("fetch_id", "run_seq"), "fetch_id")
-        last = rows.groupBy("id", "run_seq").agg(
-            F.max_by("record", F.struct("fetched_at", "fetch_id", "pos")).alias("record"))
-        versions.append(last.select(F.lit(endpoint).alias("endpoint"), "id", "run_seq",
-                                    cast_bad.alias("cast_bad"), null_bad.alias("null_bad")))
+        flagged = elems.where(F.col("reason").isNull()).select(
+            "id", "fetch_id", F.struct("fetched_at", "fetch_id", "pos").alias("place"),
+            F.struct(cast_bad.alias("cast_bad"), null_bad.alias("null_bad")).alias("flags"))
+        rows = flagged.join(applied.where(F.col("endpoint") == endpoint).select("fetch_id", "run_seq"), "fetch_id")
+        last = rows.groupBy("id", "run_seq").agg(F.max_by("flags", "place").alias("flags"))
+        versions.append(last.select(F.lit(endpoint).alias("endpoint"), "id", "run_seq", "flags.*"))
     v = reduce(DataFrame.unionByName, versions)
     per_entity = Window.partitionBy("endpoint", "id").orderBy("run_seq")
     changes = v.select(

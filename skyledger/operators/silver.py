@@ -59,7 +59,7 @@ def typed(parsed: Column, f: Field, table: str) -> Column:
 
 def project(raw: DataFrame, key_name: str, fields: tuple[Field, ...], table: str) -> DataFrame:
     """One typed row per raw row; any value that breaks its cast rule fails the query."""
-    v = J.parse("payload")
+    v = F.col("payload")
     return raw.select(F.col("id").alias(key_name), *[typed(v, f, table) for f in fields])
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import json as J
-from skyledger.operators import acceptance, audits, bronze, changes, history
-from skyledger.plans.inputs import Feed
+from skyledger.operators import audits, bronze, changes, history
+from skyledger.plans.inputs import Elements, Feed
 from skyledger.session import storage_root
-from skyledger.sources import arrays
 from skyledger.sources.feed import ENDPOINTS, read_table
 from skyledger.sources.store import TableStore
 
@@ -55,7 +54,8 @@ def upcoming_to_completed_by_month(spark: SparkSession, folder: str) -> DataFram
 def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Top-level keys each endpoint's records carry over time."""
     feed = Feed(spark, folder)
-    parts = [feed.accepted(ep).select(F.lit(ep).alias("endpoint"), "fetched_at", "record") for ep in ENDPOINTS]
+    feed.load(*ENDPOINTS)
+    parts = [feed.accepted(ep).withColumn("endpoint", F.lit(ep)) for ep in ENDPOINTS]
     return history.key_drift(reduce(DataFrame.unionByName, parts))
 
 
@@ -66,14 +66,12 @@ def rocket_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_cast_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted launch versions, current or superseded, whose typed fields would fail the casts."""
-    feed = Feed(spark, folder)
-    accepted = feed.accepted("launches")
-    return history.cast_violations(accepted, bronze.current_versions(accepted).select("id", "fetch_id", "pos"))
+    return history.cast_violations(Feed(spark, folder).accepted("launches"))
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fetches saved more than once or holding the same id at several positions."""
-    feed = Feed(spark, folder)
+    feed = Feed(spark, folder).load(*ENDPOINTS)
     parts = [history.duplicate_deliveries(feed.elements(ep)).withColumn("endpoint", F.lit(ep)) for ep in ENDPOINTS]
     return reduce(DataFrame.unionByName, parts).select("endpoint", "fetch_id", "repeated_rows", "repeated_ids")
 
@@ -91,7 +89,7 @@ def run_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Per endpoint, hours since the last accepted fetch and since the last changed element."""
-    feed = Feed(spark, folder)
+    feed = Feed(spark, folder).load(*ENDPOINTS)
     changes = reduce(DataFrame.unionByName, [
         history.change_feed(feed.accepted(ep), feed.log).select(F.lit(ep).alias("endpoint"), "fetched_at",
                                                                  "change_type") for ep in ENDPOINTS])
@@ -104,12 +102,6 @@ def run_stamp_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.run_stamp_audit(feed.raw("launches"), feed.runs)
 
 
-def json_array_split(spark: SparkSession, folder: str) -> DataFrame:
-    """Response bodies rebuilt from the stored launch elements, split back into elements."""
-    feed = Feed(spark, folder)
-    return arrays.split_array(arrays.bodies_from_elements(feed.elements("launches")))
-
-
 def run_cutoff(feed: Feed, run_id: str):
     """The last launch fetch time of ``run_id``, or its start when it fetched no launches."""
     t = feed.log.where((F.col("run_id") == run_id) & (F.col("endpoint") == "launches")).agg(
@@ -123,27 +115,26 @@ def run_cutoff(feed: Feed, run_id: str):
 
 
 def raw_as_of(feed: Feed, run_id: str) -> DataFrame:
-    """The raw launch table as it stood right after ``run_id``: elements fetched up to its cutoff.
+    """The raw launch table as it stood right after ``run_id``, with payloads as variants.
 
-    Acceptance is still judged on each fetch's full set of elements.
+    It holds the elements fetched up to the run's cutoff. Acceptance is still judged on each fetch's full set of elements.
     """
     cutoff = run_cutoff(feed, run_id)
     elems = feed.accepted("launches").where(F.col("fetched_at") <= F.lit(cutoff))
-    state = bronze.stamp(bronze.current_versions(elems), feed.log, F.current_timestamp())
-    return state.select("id", "payload", "dag_run_id")
+    return bronze.stamp(elems, feed.log, F.current_timestamp()).select("id", "payload", "dag_run_id")
 
 
 def bronze_as_of_run(spark: SparkSession, folder: str, run_id: str = DEFAULT_AS_OF_RUN) -> DataFrame:
     """Rebuild the raw launch table as it stood right after ``run_id``."""
-    return raw_as_of(Feed(spark, folder), run_id)
+    return raw_as_of(Feed(spark, folder), run_id).withColumn("payload", F.to_json("payload"))
 
 
 def bronze_diff_between_runs(spark: SparkSession, folder: str, run_a: str = DEFAULT_AS_OF_RUN,
                              run_b: str = DEFAULT_LATER_RUN) -> DataFrame:
     """Launch ids inserted or changed in the raw table between two runs."""
     feed = Feed(spark, folder)
-    a = raw_as_of(feed, run_a).select("id", J.canonical("payload").alias("_a"))
-    b = raw_as_of(feed, run_b).select("id", J.canonical("payload").alias("_b"), "dag_run_id")
+    a = raw_as_of(feed, run_a).select("id", J.digest("payload").alias("_a"))
+    b = raw_as_of(feed, run_b).select("id", J.digest("payload").alias("_b"), "dag_run_id")
     j = b.join(a, "id", "left")
     change = F.when(F.col("_a").isNull(), F.lit("inserted")).when(F.col("_a") != F.col("_b"), F.lit("updated"))
     return j.select("id", change.alias("change"), "dag_run_id").where(F.col("change").isNotNull())
@@ -159,10 +150,10 @@ def yearly_summary_restatement(spark: SparkSession, folder: str, run_a: str = DE
 def rocket_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Stated cost of each rocket over its versions, those of the archive included."""
     feed = Feed(spark, folder)
-    archive = acceptance.elements(read_table(spark, folder, "rocket_archive").select("fetch_id", "pos", "fetched_at", "record"))
+    archive = Elements(read_table(spark, folder, "rocket_archive"), f"{storage_root(spark)}/parsed/rocket_archive")
     # At equal times, fetches and positions, the archive's element comes first.
     rows = [elems.withColumn("pos", F.col("pos").cast("long") * 2 + rank)
-            for rank, elems in enumerate((acceptance.accepted(archive), feed.accepted("rockets")))]
+            for rank, elems in enumerate((archive.accepted, feed.accepted("rockets")))]
     return changes.cost_trend(history.rocket_versions(rows[0].unionByName(rows[1])))
 
 

@@ -1,44 +1,79 @@
-"""Shared, lazily built frames over one feed folder.
+"""Shared frames over one feed folder.
 
-Every frame here is a plan, not data: nothing runs until a job writes or returns it, and Catalyst
-prunes what a job does not use (for example, a report on launch years never extracts ``details``).
+The elements of an endpoint are parsed once, when a job first needs them, and stored with their payload as a
+variant. Everything behind that is a plan that runs when a job writes or returns it: Catalyst reads only the fields
+that the job uses from the stored payloads (a report on launch years never extracts ``details``).
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import acceptance, bronze, silver
-from skyledger.session import configure
+from skyledger.session import configure, in_parallel, storage_root
 from skyledger.sources import feed
 
 RAW_TABLES = {"launches": "bronze.launches", "rockets": "bronze.rockets", "launchpads": "bronze.launchpads"}
 
 
+class Elements:
+    """Feed rows parsed in one pass and stored at ``path``."""
+
+    def __init__(self, rows: DataFrame, path: str):
+        parsed = acceptance.elements(rows)
+        parsed.write.parquet(path)
+        self.stored = rows.sparkSession.read.schema(parsed.schema).parquet(path)
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        """Elements of accepted fetches, copies included."""
+        return acceptance.accepted(self.stored)
+
+
 class Feed:
-    """The feed tables under ``folder`` and the layers derived from them."""
+    """The feed tables under ``folder`` and the layers derived from them.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Parsed elements are stored under ``root``, by default in a fresh folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, root: str | None = None):
         self.spark = configure(spark)
         self.folder = folder
-        self._elements: dict[str, DataFrame] = {}
+        self._root = root
+        self._elements: dict[str, Elements] = {}
 
     # -- raw feed -------------------------------------------------------------------------------
     def records(self, endpoint: str) -> DataFrame:
         return feed.records(self.spark, self.folder, endpoint)
 
+    @cached_property
+    def _landing(self) -> str:
+        return f"{storage_root(self.spark)}/parsed" if self._root is None else f"{self._root}/parsed/{uuid.uuid4().hex}"
+
+    def load(self, *endpoints: str) -> Feed:
+        """Parse and store the elements of the endpoints that are not loaded yet, concurrently."""
+        def land(endpoint: str) -> None:
+            rows = self.records(endpoint)
+            # A table in few large pieces is dealt out first, so that all cores parse.
+            if rows.rdd.getNumPartitions() < cores:
+                rows = rows.repartition(cores)
+            self._elements[endpoint] = Elements(rows, f"{landing}/{feed.RECORD_TABLES[endpoint]}")
+
+        landing, cores = self._landing, self.spark.sparkContext.defaultParallelism
+        in_parallel(lambda ep=ep: land(ep) for ep in endpoints if ep not in self._elements)
+        return self
+
     def elements(self, endpoint: str) -> DataFrame:
-        """Distinct elements with copy count, validity reason and id."""
-        if endpoint not in self._elements:
-            self._elements[endpoint] = acceptance.elements(self.records(endpoint))
-        return self._elements[endpoint]
+        """Every stored row with its parsed payload, validity reason and id."""
+        return self.load(endpoint)._elements[endpoint].stored
 
     def accepted(self, endpoint: str) -> DataFrame:
-        """Distinct elements of accepted fetches."""
-        return acceptance.accepted(self.elements(endpoint))
+        """Elements of accepted fetches; an element that was saved twice has two rows."""
+        return self.load(endpoint)._elements[endpoint].accepted
 
     @cached_property
     def log(self) -> DataFrame:
@@ -50,6 +85,7 @@ class Feed:
 
     @cached_property
     def fetch_acceptance(self) -> DataFrame:
+        self.load(*feed.ENDPOINTS)
         stats = [acceptance.fetch_stats(self.elements(ep)).withColumn("endpoint", F.lit(ep)) for ep in feed.ENDPOINTS]
         return acceptance.classify_fetches(self.log, reduce(DataFrame.unionByName, stats))
 
@@ -57,20 +93,25 @@ class Feed:
     def raw(self, endpoint: str, loaded_at: Column | None = None) -> DataFrame:
         """The raw table one load of every accepted fetch would produce."""
         stamp = loaded_at if loaded_at is not None else F.current_timestamp()
-        return bronze.load(None, self.accepted(endpoint), self.log, stamp)
+        return bronze.enforce(bronze.stamp(self.accepted(endpoint), self.log, stamp))
+
+    def _current(self, endpoint: str) -> DataFrame:
+        """``id, payload`` of the raw table, which is all that the typed tables read."""
+        return bronze.current_versions(self.accepted(endpoint))
 
     @cached_property
     def silver_launches(self) -> DataFrame:
-        return silver.launches(self.raw("launches"))
+        return silver.launches(self._current("launches"))
 
     @cached_property
     def silver_rockets(self) -> DataFrame:
-        return silver.rockets(self.raw("rockets"))
+        return silver.rockets(self._current("rockets"))
 
     @cached_property
     def silver_launchpads(self) -> DataFrame:
-        return silver.launchpads(self.raw("launchpads"))
+        return silver.launchpads(self._current("launchpads"))
 
     @cached_property
     def enriched(self) -> DataFrame:
+        self.load(*feed.ENDPOINTS)
         return silver.enrich(self.silver_launches, self.silver_rockets, self.silver_launchpads)

@@ -1,18 +1,17 @@
-"""Loads beyond the single daily upsert: replays, resumable incremental loads, run-by-run replay, HTTP ingest."""
+"""Loads beyond the single daily upsert: replays, resumable incremental loads, run-by-run replay."""
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import reduce
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.operators import bronze, replay
-from skyledger.plans.inputs import Feed
-from skyledger.plans.raw import load_raw
+from skyledger.plans.inputs import Elements, Feed
+from skyledger.plans.raw import load_raw, upsert_raw
 from skyledger.session import storage_root
-from skyledger.sources import arrays, rest
 from skyledger.sources.feed import ENDPOINTS
 from skyledger.sources.store import TableStore
 
@@ -25,85 +24,58 @@ def bronze_replay_idempotent(spark: SparkSession, folder: str, root: str | None
     accepted = feed.accepted("launches")
     newest = accepted.select("fetched_at", "fetch_id").orderBy(F.desc("fetched_at"), F.desc("fetch_id")).first()
     again = accepted.where(F.col("fetch_id") == newest.fetch_id)
-    return load_raw(feed, store, "launches", elements=again, run_id=F.lit("replay"))
+    return bronze.as_text(load_raw(feed, store, "launches", elements=again, run_id=F.lit("replay")))
 
 
 class LoadInterrupted(RuntimeError):
     """Raised when a load is stopped on purpose between or inside batches."""
 
 
+APPLIED = T.StructType([T.StructField("fetch_id", T.LongType())])
+
+
 def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None, period: str = "quarter",
                        stop_after_batches: int | None = None, fail_inside_batch: int | None = None) -> DataFrame:
-    """Load launch fetches period by period, resuming from the progress saved with the raw table.
+    """Load launch fetches period by period, resuming from the fetches that were applied before.
 
-    Batches are the fetches of one calendar ``period`` (``month``, ``quarter`` or ``year``) of
-    ``fetched_at``, applied in (fetched_at, fetch_id) order under the acceptance and last-wins
-    rules. Each call stages the accepted elements fetched after the saved progress, partitioned by
-    period, so new fetches are taken in and each batch reads only its own partition. Every batch publishes the new
-    table and its progress marker in one commit, so a stop at any point leaves either the previous
-    batch or the new one, never half of one; calling again with the same ``root`` continues from
-    there. ``stop_after_batches`` and ``fail_inside_batch`` interrupt the load on purpose (counted
-    from this call's first batch), to exercise restarts.
+    Batches are the fetches of one calendar ``period`` (``month``, ``quarter`` or ``year``) of ``fetched_at``, in order.
+    Each call parses only fetches that no earlier call applied, however old they are. A batch first publishes the new
+    raw table and then notes its fetches as applied; a stop in between repeats the batch, which changes no row, because
+    the last version of an id wins in any order. ``stop_after_batches`` and ``fail_inside_batch`` interrupt the load on
+    purpose (counted from this call's first batch), to exercise restarts.
     """
     feed = Feed(spark, folder)
     store = TableStore(spark, storage_root(spark, root))
-    name, staged = "bronze.launches", "staging.launch_elements"
+    name, applied = "bronze.launches", "progress.launch_fetches"
     store.create_if_absent(name, bronze.SCHEMA)
+    done = store.create_if_absent(applied, APPLIED)
     bucket = F.trunc(F.to_date("fetched_at"), period)
-    note = store.head(name)["note"]
-    place = F.struct("fetched_at", "fetch_id")
-    new_fetch = place > F.struct(F.lit(datetime.fromisoformat(note["fetched_at"])), F.lit(note["fetch_id"])) if note else F.lit(True)
-    # One row per period with its last fetch: the batch plan, bounded by the calendar span.
-    plan = feed.log.where((F.col("endpoint") == "launches") & new_fetch).groupBy(bucket.alias("period")).agg(
-        F.max(place).alias("last")).orderBy("period").collect()
-    if plan:
-        elems = feed.accepted("launches").where(new_fetch).select("fetch_id", "pos", "fetched_at", "record", "id")
-        store.replace(staged, elems.withColumn("period", bucket), partition_by=["period"])
-    done = 0
-    for row in plan:
-        last = (row["last"]["fetched_at"], row["last"]["fetch_id"])
-        elems = store.read(staged).where(F.col("period") == F.lit(row["period"])).drop("period")
-        new = bronze.load(store.read(name), elems, feed.log, F.current_timestamp())
-        interrupt = fail_inside_batch is not None and done == fail_inside_batch
+    log = feed.log.where(F.col("endpoint") == "launches").join(done, "fetch_id", "left_anti")
+    pending = store.replace("staging.pending_fetches", log.select("fetch_id", bucket.alias("period")))
+    rows = feed.records("launches").join(done, "fetch_id", "left_anti")
+    elements = Elements(rows, f"{store.folder('staging.launch_elements')}/{uuid.uuid4().hex}").accepted
+    # One row per period, bounded by the calendar span.
+    periods = [r.period for r in pending.select("period").distinct().orderBy("period").collect()]
+    for count, start in enumerate(periods):
+        new = bronze.stamp(elements.where(bucket == F.lit(start)), feed.log, F.current_timestamp())
+        interrupt = fail_inside_batch is not None and count == fail_inside_batch
         if interrupt:
             new = new.withColumn("id", F.when(F.rand() < 2, F.raise_error(F.lit("load stopped inside a batch")))
                                  .otherwise(F.col("id")))
         try:
-            store.replace(name, new, note={"fetched_at": last[0].isoformat(), "fetch_id": last[1]})
+            upsert_raw(store, name, new)
         except Exception as exc:
             if interrupt:
-                raise LoadInterrupted(f"stopped inside batch {done}") from exc
+                raise LoadInterrupted(f"stopped inside batch {count}") from exc
             raise
-        done += 1
-        if stop_after_batches is not None and done >= stop_after_batches:
-            raise LoadInterrupted(f"stopped after {done} batches")
-    return store.read(name)
+        fetches = pending.where(F.col("period") == F.lit(start)).select("fetch_id")
+        store.update(applied, fetches, lambda old: old.unionByName(fetches).distinct(), APPLIED, key="fetch_id")
+        if stop_after_batches is not None and count + 1 >= stop_after_batches:
+            raise LoadInterrupted(f"stopped after {count + 1} batches")
+    return bronze.as_text(store.read(name))
 
 
 def daily_run_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, in schedule order: did the loads, typed build, checks and gold publication succeed."""
     feed = Feed(spark, folder)
-    return replay.daily_run_replay(feed.runs, feed.fetch_acceptance, {ep: feed.elements(ep) for ep in ENDPOINTS})
-
-
-def rest_endpoint_ingest(spark: SparkSession, folder: str, root: str | None = None, timeout: float = 30.0,
-                         partitions: int = 8) -> DataFrame:
-    """Fetch every page of the three collections in parallel, save the responses, then split them.
-
-    The pages are the responses recorded in the feed tables, rebuilt as JSON array bodies and
-    served from files under the job's storage folder (``file://`` URLs), so the same code reads
-    a live HTTP API when given its URLs. Returns one row per saved response with its element count.
-    """
-    feed = Feed(spark, folder)
-    base = storage_root(spark, root)
-    store = TableStore(spark, base)
-    pages = reduce(DataFrame.unionByName, [
-        arrays.bodies_from_elements(feed.elements(ep)).withColumn("endpoint", F.lit(ep)) for ep in ENDPOINTS])
-    pages.select("endpoint", "fetch_id", "body").write.partitionBy("endpoint", "fetch_id").text(f"{base}/api")
-    urls = spark.read.format("binaryFile").load(f"{base}/api").select("endpoint", F.col("path").alias("url"))
-    saved = store.replace("raw.responses", rest.fetch(urls, timeout, partitions))
-    elements = arrays.split_array(saved.where(F.col("status") == 200).select("url", "body"), key="url")
-    counts = elements.groupBy("url").agg(F.count(F.lit(1)).alias("n_elements"))
-    return saved.join(counts, "url", "left").select(
-        "endpoint", "url", "status", "fetched_at", F.length("body").alias("n_chars"),
-        F.coalesce("n_elements", F.lit(0)).alias("n_elements"), "error")
+    return replay.daily_run_replay(feed.runs, feed.fetch_acceptance, {ep: feed.load(*ENDPOINTS).elements(ep) for ep in ENDPOINTS})

@@ -19,22 +19,27 @@ def load_raw(feed: Feed, store: TableStore, endpoint: str, elements: DataFrame |
     """Upsert accepted elements into the stored raw table of ``endpoint`` and publish it.
 
     The table is created empty when absent. Elements of rejected fetches never arrive here. The new
-    content replaces the stored table only when the whole load succeeds.
+    content replaces the stored table only when the whole load succeeds, and only the buckets that hold
+    an id of the load are written.
     """
-    name = RAW_TABLES[endpoint]
-    existed = store.exists(name)
-    old = store.create_if_absent(name, bronze.SCHEMA) if existed else None
-    if not existed:
-        store.create_if_absent(name, bronze.SCHEMA)
     batch = feed.accepted(endpoint) if elements is None else elements
-    new = bronze.load(old, batch, feed.log, F.current_timestamp(), run_id)
-    return store.replace(name, new)
+    return upsert_raw(store, RAW_TABLES[endpoint], bronze.stamp(batch, feed.log, F.current_timestamp(), run_id))
+
+
+def upsert_raw(store: TableStore, name: str, new: DataFrame) -> DataFrame:
+    """Merge rows of the raw table, one for each id, into the stored table ``name``."""
+    if not store.head(name) or not store.head(name)["buckets"]["folders"]:
+        store.create_if_absent(name, bronze.SCHEMA)
+        return store.update(name, new, lambda old: bronze.enforce(new), bronze.SCHEMA)
+    # The batch is read for its ids and for its rows; the steps behind it must not run twice.
+    batch = bronze.enforce(new).checkpoint(eager=True)
+    return store.update(name, batch, lambda old: bronze.upsert(old, batch), bronze.SCHEMA)
 
 
 def _raw_job(endpoint: str):
     def job(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-        feed = Feed(spark, folder)
-        return load_raw(feed, TableStore(spark, storage_root(spark, root)), endpoint)
+        base = storage_root(spark, root)
+        return bronze.as_text(load_raw(Feed(spark, folder, base), TableStore(spark, base), endpoint))
 
     job.__name__ = f"bronze_{endpoint}"
     job.__doc__ = f"Load every accepted {endpoint} fetch into the stored raw table; latest element per id wins."
@@ -52,6 +57,7 @@ def fetch_acceptance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantined(feed: Feed) -> DataFrame:
+    feed.load(*ENDPOINTS)
     parts = [acceptance.quarantine(feed.elements(ep)).withColumn("endpoint", F.lit(ep)) for ep in ENDPOINTS]
     return reduce(DataFrame.unionByName, parts).select("endpoint", "fetch_id", "pos", "reason", "record")
 

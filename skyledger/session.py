@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,14 @@ from pyspark.sql import SparkSession
 # - UTC session zone, so calendar years and months of launch instants are UTC years and months;
 # - ANSI mode, so arithmetic overflow and bad casts raise instead of turning into NULL;
 # - last duplicate JSON key wins when a record is parsed, as in common JSON decoders;
+# - no search for a common layout of stored payloads, which costs more than it saves as their keys vary;
 # - adaptive execution, so small join sides are broadcast only after their runtime size is known,
 #   skewed shuffle partitions are split and tiny ones coalesced.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.variant.inferShreddingSchema": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -58,3 +61,19 @@ def storage_root(spark: SparkSession, root: str | None = None) -> str:
     if root:
         return root.rstrip("/")
     return f"{checkpoint_dir(spark)}/skyledger/run-{uuid.uuid4().hex}"
+
+
+def in_parallel(tasks) -> None:
+    """Run independent table builds as concurrent Spark jobs; re-raise the first failure.
+
+    Each build is its own job, so the scheduler overlaps their stages and small builds do not
+    wait for each other; every task still publishes or fails on its own.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        for f in [pool.submit(t) for t in tasks]:
+            f.result()

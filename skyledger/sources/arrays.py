@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 from skyledger.functions import json as J
 
 
-def bodies_from_elements(elems: DataFrame) -> DataFrame:
-    """Rebuild one array body per fetch from its stored elements, in position order.
-
-    Only fetches whose every element is valid JSON get a body. One body is one response, so a
-    row holds one page of elements, never more.
-    """
-    ok = elems.groupBy("fetch_id").agg(
-        F.bool_and(F.col("reason").isNull() | (F.col("reason") != J.NOT_JSON)).alias("_ok"),
-        F.array_sort(F.collect_list(F.struct("pos", "record"))).alias("_items"))
-    body = F.concat(F.lit("["), F.array_join(F.transform("_items", lambda x: x["record"]), ","), F.lit("]"))
-    return ok.where("_ok").select("fetch_id", body.alias("body"))
-
-
 def split_array(bodies: DataFrame, key: str = "fetch_id") -> DataFrame:
     """One row per element of each body: ``pos`` (0-based), ``id`` (text when a string) and ``record``.
 
@@ -32,7 +19,5 @@ def split_array(bodies: DataFrame, key: str = "fetch_id") -> DataFrame:
     items = F.when(is_array, F.variant_get(v, "$", "array<variant>")).otherwise(
         F.raise_error(F.concat(F.lit("response body is not a JSON array: "), F.col(key).cast("string"))))
     exploded = bodies.select(key, F.posexplode(items).alias("pos", "_e"))
-    id_value = F.variant_get("_e", "$.id", "variant")
-    id_text = F.when(J.is_json_string(id_value), F.variant_get("_e", "$.id", "string"))
-    return exploded.select(key, F.col("pos").cast("int").alias("pos"), id_text.alias("id"),
+    return exploded.select(key, F.col("pos").cast("int").alias("pos"), J.string_field(F.col("_e"), "id").alias("id"),
                            F.to_json("_e").alias("record"))

@@ -2,9 +2,10 @@
 
 Each table lives in its own folder. A replacement writes the new content to a fresh version folder
 and, only after that write has committed, appends one row to the table's ``_commits`` log; readers
-take the newest committed version. A failed build therefore leaves the previous version readable,
-and the commit row can carry progress markers that must move atomically with the data. Old versions
-are kept; nothing is deleted.
+take the newest committed version. A failed build therefore leaves the previous version readable.
+A table that is updated by key is split into buckets by a hash of the key; its commit names one folder
+for each bucket, and an update writes only the buckets it touches. Old versions are kept; nothing is
+deleted.
 """
 
 from __future__ import annotations
@@ -12,18 +13,23 @@ from __future__ import annotations
 import json
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Folders of a table that is updated by key. Large tables want so many that one holds a few gigabytes.
+BUCKETS = 16
+
 _COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("version", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("note", T.StringType()),
+        T.StructField("buckets", T.StringType()),
     ]
 )
 
@@ -55,10 +61,11 @@ class TableStore:
         commits = self._commits(name)
         if commits is None:
             return None
-        row = commits.orderBy(F.desc("version")).select("version", "path", "note").first()
+        row = commits.orderBy(F.desc("version")).select("version", "path", "note", "buckets").first()
         if row is None:
             return None
-        head = {"version": row.version, "path": row.path, "note": json.loads(row.note) if row.note else None}
+        head = {"version": row.version, "path": row.path, "note": json.loads(row.note) if row.note else None,
+                "buckets": json.loads(row.buckets) if row.buckets else None}
         self._heads[name] = head
         return head
 
@@ -73,7 +80,46 @@ class TableStore:
         head = self.head(name)
         if head is None:
             raise KeyError(f"table {name} has never been published under {self.root}")
-        return self.spark.read.parquet(head["path"])
+        if head["buckets"] is None:
+            return self.spark.read.parquet(head["path"])
+        return self._read_buckets(head["buckets"])
+
+    def _read_buckets(self, layout: dict, chosen: list[int] | None = None) -> DataFrame:
+        folders = [path for k, path in layout["folders"].items() if chosen is None or int(k) in chosen]
+        schema = T.StructType.fromJson(layout["schema"])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
+
+    def update(self, name: str, changed: DataFrame, merge: Callable[[DataFrame], DataFrame], schema: T.StructType,
+               key: str = "id", buckets: int = BUCKETS) -> DataFrame:
+        """Publish new content for the buckets that hold a ``key`` of ``changed``; the others keep their files.
+
+        ``merge`` gets the stored rows of those buckets and returns their new content. ``changed`` is read more than
+        once, so callers pass rows that are stored. The number of buckets is fixed when the table is created.
+        """
+        head = self.head(name)
+        layout = head["buckets"] if head else {"count": buckets, "schema": schema.jsonValue(), "folders": {}}
+        # Spark deals rows to shuffle partitions by the same hash, so after a shuffle by key a task holds few buckets.
+        bucket = F.pmod(F.hash(key), F.lit(layout["count"]))
+        touched = None
+        if layout["folders"]:
+            touched = [r[0] for r in changed.select(bucket).distinct().collect()]
+        content = merge(self._read_buckets(layout, touched)).select(*schema.names)
+        version, path = self._new_version(name)
+        content.withColumn("bucket", bucket).write.partitionBy("bucket").parquet(path)
+        written = {f.rsplit("/bucket=", 1)[1].split("/")[0] for f in self.spark.read.schema(schema).parquet(path).inputFiles()}
+        kept = {k: p for k, p in layout["folders"].items() if touched is not None and int(k) not in touched}
+        self._commit(name, version, path, None, layout | {"folders": kept | {k: f"{path}/bucket={k}" for k in sorted(written)}})
+        return self.read(name)
+
+    def _new_version(self, name: str) -> tuple[str, str]:
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        return version, f"{self.folder(name)}/v-{version}"
+
+    def _commit(self, name: str, version: str, path: str, note: dict | None, buckets: dict | None = None) -> None:
+        row = (version, path, None, json.dumps(note) if note is not None else None, json.dumps(buckets) if buckets else None)
+        commit = self.spark.createDataFrame([row], _COMMIT_SCHEMA).withColumn("committed_at", F.current_timestamp())
+        commit.coalesce(1).write.mode("append").parquet(f"{self.folder(name)}/_commits")
+        self._heads[name] = {"version": version, "path": path, "note": note, "buckets": buckets}
 
     def replace(self, name: str, df: DataFrame, order_by: list[str] | None = None,
                 note: dict | None = None, partition_by: list[str] | None = None) -> DataFrame:
@@ -83,22 +129,18 @@ class TableStore:
         disjoint key ranges and Parquet min/max statistics prune reads by key; ``partition_by``
         lays the rows out in one folder per value, so a filter on it reads only that folder.
         """
-        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.folder(name)}/v-{version}"
+        version, path = self._new_version(name)
         out = df.orderBy(*order_by) if order_by else df
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        commit = self.spark.createDataFrame(
-            [(version, path, None, json.dumps(note) if note is not None else None)], _COMMIT_SCHEMA
-        ).withColumn("committed_at", F.current_timestamp())
-        commit.coalesce(1).write.mode("append").parquet(f"{self.folder(name)}/_commits")
-        self._heads[name] = {"version": version, "path": path, "note": note}
+        self._commit(name, version, path, note)
         return self.spark.read.parquet(path)
 
-    def create_if_absent(self, name: str, schema: T.StructType) -> DataFrame:
-        """Publish an empty table with ``schema`` unless ``name`` exists; keep existing rows."""
+    def create_if_absent(self, name: str, schema: T.StructType, buckets: int = BUCKETS) -> DataFrame:
+        """Publish an empty table that is updated by key unless ``name`` exists; keep existing rows."""
         if not self.exists(name):
-            return self.replace(name, self.spark.createDataFrame([], schema))
+            version, path = self._new_version(name)
+            self._commit(name, version, path, None, {"count": buckets, "schema": schema.jsonValue(), "folders": {}})
         return self.read(name)

@@ -102,7 +102,7 @@ def _element_stream(session, feed_folder, root, source, max_files_per_trigger, n
 
 
 def _current(accepted: DataFrame, log: DataFrame) -> DataFrame:
-    return bronze.stamp(bronze.current_versions(accepted), log, F.current_timestamp())
+    return bronze.stamp(accepted, log, F.current_timestamp())
 
 
 def _keep_raw_current(log: DataFrame):
@@ -121,13 +121,13 @@ def stream_bronze_upsert(spark: SparkSession, folder: str, root: str | None = No
     disappears from the table.
     """
     consume = _keep_raw_current(feed.fetch_log(spark, folder))
-    return _element_stream(spark, folder, root, source, max_files_per_trigger, "bronze", consume).read(
-        "bronze.launches")
+    return bronze.as_text(_element_stream(spark, folder, root, source, max_files_per_trigger, "bronze", consume).read(
+        "bronze.launches"))
 
 
 def _year_counts(raw: DataFrame) -> DataFrame:
     """Yearly summary of raw launch rows, read leniently (bad values count as unknown)."""
-    v = J.parse("payload")
+    v = F.col("payload")
     ok = J.field(v, "success")
     done = raw.where(J.field(v, "upcoming") == "false").select(
         F.year(J.field(v, "date_utc").try_cast("timestamp")).cast("int").alias("year"), (ok == "true").alias("_s"), (ok == "false").alias("_f"))
@@ -176,7 +176,7 @@ ALERTS = T.StructType([T.StructField("launch_id", T.StringType()), T.StructField
 
 def failure_alerts(accepted: DataFrame) -> DataFrame:
     """One alert per launch with a reported failure: its first failure report and current state."""
-    v = J.parse("record")
+    v = F.col("payload")
     rows = accepted.select("id", "fetched_at", "fetch_id", "pos", (J.field(v, "success") == "false").alias("_f"),
                            J.field(v, "name").alias("_name"))
     order = F.struct("fetched_at", "fetch_id", "pos")

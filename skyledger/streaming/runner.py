@@ -63,7 +63,7 @@ class ElementState:
 
     def absorb(self, rows: DataFrame, batch_id: int) -> None:
         """Store the batch's elements not seen in earlier batches, classified."""
-        elems = acceptance.elements(rows).select("fetch_id", "pos", "fetched_at", "record", "reason", "id")
+        elems = acceptance.distinct_elements(acceptance.elements(rows).drop("id_text"))
         seen = self.seen()
         if seen is not None:
             earlier = seen.where(F.col("batch") < batch_id).select("fetch_id", "pos")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import decimal
+import json
 import math
 
 import duckdb
@@ -69,7 +70,12 @@ def same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False,
     return None
 
 
-def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, ordered: bool = False) -> str | None:
-    actual = [tuple(r) for r in spark_df.collect()]
-    expected = con.execute(sql).fetchall()
+def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, ordered: bool = False, json_columns: tuple = ()) -> str | None:
+    """Compare a result with reference SQL; texts in ``json_columns`` count as the JSON values they hold."""
+    def values(row):
+        return tuple(json.dumps(json.loads(x), sort_keys=True) if c in json_columns and x is not None else x
+                     for c, x in zip(spark_df.columns, row))
+
+    actual = [values(r) for r in spark_df.collect()]
+    expected = [values(r) for r in con.execute(sql).fetchall()]
     return same_rows(actual, expected, ordered=ordered)

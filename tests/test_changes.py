@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from skyledger.operators import changes
 from skyledger.plans.responses import load_responses
 from skyledger.sources.store import TableStore
@@ -30,7 +32,8 @@ def test_a_failed_page_leaves_the_raw_table_unchanged(spark, scratch):
 
 
 def _raw(spark, payloads):
-    return spark.createDataFrame([(k, json.dumps(v)) for k, v in payloads.items()], "id string, payload string")
+    texts = spark.createDataFrame([(k, json.dumps(v)) for k, v in payloads.items()], "id string, payload string")
+    return texts.withColumn("payload", F.parse_json("payload"))
 
 
 def _launch(year, success, upcoming=False, **more):

@@ -74,21 +74,6 @@ def test_as_of_run_cuts_at_the_run(spark, odd):
     assert got == _expected(model, "launches", until=t)
 
 
-def test_json_array_split_round_trips(spark, small):
-    got = {(r.fetch_id, r.pos): (r.id, json.loads(r.record)) for r in history.json_array_split(spark, small).collect()}
-    model = FeedModel(small)
-    elems = model.elements("launches")
-    not_json = {e.fetch_id for e in elems if reason(e.record) == "not_json"}
-    want = {}
-    for e in elems:
-        if e.fetch_id in not_json:
-            continue
-        v = json.loads(e.record)
-        i = v.get("id") if isinstance(v, dict) and isinstance(v.get("id"), str) else None
-        want[(e.fetch_id, e.pos)] = (i, v)
-    assert got == want
-
-
 def test_non_array_body_fails(spark):
     from skyledger.sources import arrays
 

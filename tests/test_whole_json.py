@@ -11,10 +11,11 @@ from skyledger.sources import arrays
 
 
 def test_only_one_whole_value_is_json(spark):
-    texts = ['{"id":"a"}{"id":"b"}', '{"id":"a"} x}', "1 x", '{"id":"a"},{"id":"b"}', '{"id":"a"}] [{"id":"b"}', "", '{"id":', None]
-    wrong = spark.createDataFrame([(t,) for t in texts], "record string").select(J.element_reason("record", J.parse("record")))
+    texts = ['{"id":"a"}{"id":"b"}', '{"id":"a"} x}', "1 x", '{"id":"a"},{"id":"b"}', '{"id":"a"}] [{"id":"b"}', "", '{"id":', None,
+             '{"id":"a"},"end of value"', '{"id":"a"},"end of value",null']
+    wrong = spark.createDataFrame([(t,) for t in texts], "record string").select(J.element_reason(J.parse("record"), J.is_object("record")))
     assert [r[0] for r in wrong.collect()] == [J.NOT_JSON] * len(texts)
-    fine = spark.createDataFrame([(' {"id":"a"}\n',), ("[1]",), ("null",)], "record string").select(J.element_reason("record", J.parse("record")))
+    fine = spark.createDataFrame([(' {"id":"a"}\n',), ("[1]",), ("null",)], "record string").select(J.element_reason(J.parse("record"), J.is_object("record")))
     assert [r[0] for r in fine.collect()] == [None, J.NOT_OBJECT, J.NOT_OBJECT]
 
 
