@@ -89,3 +89,20 @@ def classify_fetches(log: DataFrame, stats_by_endpoint: DataFrame) -> DataFrame:
 def quarantine(elems: DataFrame) -> DataFrame:
     """Invalid elements with the first reason that applies and their stored text."""
     return distinct_elements(elems.where(F.col("reason").isNotNull()).select("fetch_id", "pos", "reason", "record"))
+
+
+def to_refetch(elems: DataFrame, accepted_elems: DataFrame) -> DataFrame:
+    """Ids whose newest valid element was lost with its rejected fetch: ``id, state, fetch_id, pos, fetched_at``.
+
+    ``state`` is ``missing`` when no accepted fetch has the id, and ``outdated`` when the accepted version is older and
+    differs. Only ids with a lost element are looked up among the accepted ones.
+    """
+    place = F.struct("fetched_at", "fetch_id", "pos")
+    newest = F.max_by(F.struct(place.alias("place"), "payload"), place)
+    rejected = elems.where(F.col("reason").isNotNull()).select("fetch_id").distinct()
+    lost = elems.where(F.col("reason").isNull()).join(rejected, "fetch_id", "left_semi").groupBy("id").agg(newest.alias("lost"))
+    held = accepted_elems.join(lost.select("id"), "id", "left_semi").groupBy("id").agg(newest.alias("held"))
+    behind = (F.col("held.place") < F.col("lost.place")) & (J.digest(F.col("held.payload")) != J.digest(F.col("lost.payload")))
+    state = F.when(F.col("held").isNull(), "missing").when(behind, "outdated")
+    return lost.join(held, "id", "left").select("id", state.alias("state"), "lost.place.fetch_id", "lost.place.pos", "lost.place.fetched_at").where(
+        "state is not null")

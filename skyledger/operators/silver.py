@@ -50,29 +50,29 @@ LAUNCHPAD_FIELDS = (
 )
 
 
-def typed(parsed: Column, f: Field, table: str) -> Column:
+def typed(parsed: Column, f: Field, table: str, strict: bool = True) -> Column:
     raw = J.field(parsed, f.key)
     if f.rule is None:
         return raw.alias(f.name)
-    return C.strict(raw, f.rule, f"{table}.{f.name}").alias(f.name)
+    return (C.strict(raw, f.rule, f"{table}.{f.name}") if strict else F.when(f.rule.ok(raw), f.rule.value(raw))).alias(f.name)
 
 
-def project(raw: DataFrame, key_name: str, fields: tuple[Field, ...], table: str) -> DataFrame:
-    """One typed row per raw row; any value that breaks its cast rule fails the query."""
+def project(raw: DataFrame, key_name: str, fields: tuple[Field, ...], table: str, strict: bool = True) -> DataFrame:
+    """One typed row per raw row. A value that breaks its cast rule fails the query, or is NULL if not ``strict``."""
     v = F.col("payload")
-    return raw.select(F.col("id").alias(key_name), *[typed(v, f, table) for f in fields])
+    return raw.select(F.col("id").alias(key_name), *[typed(v, f, table, strict) for f in fields])
 
 
-def launches(raw: DataFrame) -> DataFrame:
-    return project(raw, "launch_id", LAUNCH_FIELDS, "silver.launches")
+def launches(raw: DataFrame, strict: bool = True) -> DataFrame:
+    return project(raw, "launch_id", LAUNCH_FIELDS, "silver.launches", strict)
 
 
-def rockets(raw: DataFrame) -> DataFrame:
-    return project(raw, "rocket_id", ROCKET_FIELDS, "silver.rockets")
+def rockets(raw: DataFrame, strict: bool = True) -> DataFrame:
+    return project(raw, "rocket_id", ROCKET_FIELDS, "silver.rockets", strict)
 
 
-def launchpads(raw: DataFrame) -> DataFrame:
-    return project(raw, "launchpad_id", LAUNCHPAD_FIELDS, "silver.launchpads")
+def launchpads(raw: DataFrame, strict: bool = True) -> DataFrame:
+    return project(raw, "launchpad_id", LAUNCHPAD_FIELDS, "silver.launchpads", strict)
 
 
 ENRICHED_COLUMNS = (

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions import json as J
-from skyledger.operators import audits, bronze, changes, history
+from skyledger.operators import audits, bronze, changes, history, prices
 from skyledger.plans.inputs import Elements, Feed
 from skyledger.session import storage_root
 from skyledger.sources.feed import ENDPOINTS, read_table
@@ -147,13 +147,24 @@ def yearly_summary_restatement(spark: SparkSession, folder: str, run_a: str = DE
     return changes.yearly_restatement(raw_as_of(feed, run_a), raw_as_of(feed, run_b))
 
 
+def _archive(feed: Feed) -> DataFrame:
+    """Accepted elements of the archived rocket pages."""
+    return Elements(read_table(feed.spark, feed.folder, "rocket_archive"), f"{storage_root(feed.spark)}/parsed/rocket_archive").accepted
+
+
+def launch_cost_at_launch_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed launches at the cost stated for their rocket when they flew."""
+    feed = Feed(spark, folder).load("launches", "rockets")
+    stated = prices.stated_prices(_archive(feed), 0).unionByName(prices.stated_prices(feed.accepted("rockets"), 1))
+    return prices.cost_at_launch(feed.silver_launches, stated)
+
+
 def rocket_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Stated cost of each rocket over its versions, those of the archive included."""
     feed = Feed(spark, folder)
-    archive = Elements(read_table(spark, folder, "rocket_archive"), f"{storage_root(spark)}/parsed/rocket_archive")
     # At equal times, fetches and positions, the archive's element comes first.
     rows = [elems.withColumn("pos", F.col("pos").cast("long") * 2 + rank)
-            for rank, elems in enumerate((archive.accepted, feed.accepted("rockets")))]
+            for rank, elems in enumerate((_archive(feed), feed.accepted("rockets")))]
     return changes.cost_trend(history.rocket_versions(rows[0].unionByName(rows[1])))
 
 

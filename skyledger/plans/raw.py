@@ -62,6 +62,13 @@ def quarantined(feed: Feed) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select("endpoint", "fetch_id", "pos", "reason", "record")
 
 
+def records_to_refetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Records to request again, because their newest version came in a page that was rejected for another element."""
+    feed = Feed(spark, folder).load(*ENDPOINTS)
+    parts = [acceptance.to_refetch(feed.elements(ep), feed.accepted(ep)).withColumn("endpoint", F.lit(ep)) for ep in ENDPOINTS]
+    return reduce(DataFrame.unionByName, parts).select("endpoint", "id", "state", "fetch_id", "pos", "fetched_at")
+
+
 def record_quarantine(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Invalid elements of all three endpoints with their reason, written to their own table."""
     store = TableStore(spark, storage_root(spark, root))

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from skyledger.functions import json as J
 from skyledger.functions import rates as R
-from skyledger.operators import bronze, history
+from skyledger.operators import bronze, history, silver
+from skyledger.plans.inputs import RAW_TABLES
 from skyledger.session import storage_root
 from skyledger.sources import feed
 from skyledger.sources.store import TableStore
@@ -23,12 +24,10 @@ def _setup(spark: SparkSession, root: str | None) -> tuple[TableStore, str]:
 
 
 def _replace_keys(store: TableStore, name: str, key: str, ids: DataFrame, rows: DataFrame,
-                  schema: T.StructType) -> None:
+                  schema: T.StructType) -> DataFrame:
     """Replace the rows of the touched ``ids`` in stored table ``name`` with ``rows``."""
-    old = store.create_if_absent(name, schema)
-    names = [f.name for f in schema.fields]
-    kept = old.join(ids.select(F.col("id").alias(key)), key, "left_anti").select(*names)
-    store.replace(name, kept.unionByName(rows.select(*names)))
+    keys = ids.select(F.col("id").alias(key))
+    return store.update(name, keys, lambda old: old.join(keys, key, "left_anti").unionByName(rows.select(*schema.names)), schema, key)
 
 
 def stream_record_dedup(spark: SparkSession, folder: str, root: str | None = None, source: str | None = None,
@@ -82,11 +81,11 @@ def stream_fetch_health(spark: SparkSession, folder: str, root: str | None = Non
     return TableStore(spark, base).read("stream.fetch_health")
 
 
-def _element_stream(session, feed_folder, root, source, max_files_per_trigger, name, consume):
-    """Run ``consume(batch_id, ids, accepted_history)`` over the launch feed, element state kept."""
+def _element_stream(session, feed_folder, root, source, max_files_per_trigger, name, consume, table=LAUNCHES):
+    """Run ``consume(store, batch_id, ids, accepted_history)`` over a feed table, element state kept."""
     store, base = _setup(session, root)
     state = ElementState(session, f"{base}/state/{name}/elements")
-    rows = read_stream(session, feed_folder, LAUNCHES, source, max_files_per_trigger)
+    rows = read_stream(session, feed_folder, table, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -105,9 +104,9 @@ def _current(accepted: DataFrame, log: DataFrame) -> DataFrame:
     return bronze.stamp(accepted, log, F.current_timestamp())
 
 
-def _keep_raw_current(log: DataFrame):
+def _keep_raw_current(log: DataFrame, name: str = "bronze.launches"):
     def consume(store, batch_id, ids, accepted):
-        _replace_keys(store, "bronze.launches", "id", ids, bronze.enforce(_current(accepted, log)), bronze.SCHEMA)
+        _replace_keys(store, name, "id", ids, bronze.enforce(_current(accepted, log)), bronze.SCHEMA)
 
     return consume
 
@@ -153,6 +152,41 @@ def stream_launches_by_year(spark: SparkSession, folder: str, root: str | None =
     return store.read("stream.launches_by_year").orderBy("year")
 
 
+def _enrich(store: TableStore, ids: DataFrame) -> None:
+    """Bring the enriched rows of the launches ``ids`` in line with the raw tables."""
+    launches, rockets, launchpads = (store.create_if_absent(name, bronze.SCHEMA) for name in RAW_TABLES.values())
+    rows = silver.enrich(silver.launches(launches.join(ids, "id", "left_semi"), strict=False), silver.rockets(rockets, strict=False),
+                         silver.launchpads(launchpads, strict=False))
+    _replace_keys(store, "silver.launches_enriched", "launch_id", ids, rows, rows.schema)
+
+
+def stream_launches_enriched(spark: SparkSession, folder: str, root: str | None = None, sources: dict[str, str] | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the enriched launches current while launches, rockets and launchpads stream in.
+
+    Each batch brings the raw table of its endpoint up to date and then the enriched rows of the launches that it
+    concerns: those in the batch, or those that refer to one of its rockets or launchpads. Both steps can be repeated, so
+    a stop between them is mended by the restart. A value that can't be cast is NULL until a later version replaces it.
+    ``sources`` may name other folders of files for the endpoints.
+    """
+    log = feed.fetch_log(spark, folder)
+    for endpoint, name in RAW_TABLES.items():
+        keep_raw_current = _keep_raw_current(log, name)
+
+        def consume(store, batch_id, ids, accepted, endpoint=endpoint, keep_raw_current=keep_raw_current):
+            keep_raw_current(store, batch_id, ids, accepted)
+            if endpoint != "launches":
+                refers = J.field(F.col("payload"), endpoint.removesuffix("s"))
+                launches = store.create_if_absent("bronze.launches", bronze.SCHEMA).select(F.col("id").alias("launch_id"), refers.alias("id"))
+                ids = launches.join(ids, "id", "left_semi").select(F.col("launch_id").alias("id")).checkpoint()
+            _enrich(store, ids)
+
+        store = _element_stream(spark, folder, root, (sources or {}).get(endpoint), max_files_per_trigger, f"enriched-{endpoint}", consume,
+                                feed.RECORD_TABLES[endpoint])
+        root = store.root
+    return store.read("silver.launches_enriched")
+
+
 CHANGES = T.StructType([T.StructField("fetch_id", T.LongType()), T.StructField("pos", T.IntegerType()),
                         T.StructField("launch_id", T.StringType()), T.StructField("fetched_at", T.TimestampType()),
                         T.StructField("run_id", T.StringType()), T.StructField("change_type", T.StringType())])
@@ -199,4 +233,4 @@ def stream_failure_alerts(spark: SparkSession, folder: str, root: str | None = N
 
 
 __all__ = ["stream_record_dedup", "stream_quarantine", "stream_fetch_health", "stream_bronze_upsert",
-           "stream_launches_by_year", "stream_change_feed", "stream_failure_alerts"]
+           "stream_launches_by_year", "stream_launches_enriched", "stream_change_feed", "stream_failure_alerts"]

@@ -85,4 +85,4 @@ class ElementState:
         ok = seen.join(needed, "fetch_id", "left_semi").groupBy("fetch_id").agg(
             F.bool_and(F.col("reason").isNull()).alias("_ok"))
         accepted = history.join(ok.where("_ok").select("fetch_id"), "fetch_id", "left_semi")
-        return ids, accepted
+        return ids.checkpoint(), accepted

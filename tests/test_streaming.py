@@ -15,9 +15,9 @@ import pandas as pd
 import pytest
 
 from skyledger.plans import history, raw
-from skyledger.plans.medallion import launches_by_year
+from skyledger.plans.medallion import launches_by_year, launches_enriched
 from skyledger.streaming import jobs
-from tests.model import FeedModel
+from tests.model import TABLES, FeedModel
 
 PARTS = 5
 
@@ -110,3 +110,18 @@ def test_stream_fetch_health(spark, odd, scratch):
     got = {(pd.Timestamp(r.window_start, tz="UTC"), r.endpoint): (r.n_requests, r.n_failed)
            for r in jobs.stream_fetch_health(spark, odd, root=scratch).collect()}
     assert got == want
+
+
+def test_stream_enriched_equals_batch(spark, odd, scratch):
+    places, rows = {}, {}
+    for endpoint, table in TABLES.items():
+        rows[endpoint] = pd.read_parquet(f"{odd}/{table}.parquet").sample(frac=1.0, random_state=3)
+        places[endpoint] = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        _write(places[endpoint], [rows[endpoint].iloc[0::2]])
+    jobs.stream_launches_enriched(spark, odd, root=scratch, sources=places, max_files_per_trigger=1)
+    for endpoint, place in places.items():
+        _write(place, [rows[endpoint].iloc[1::2]], start=1)
+    got = jobs.stream_launches_enriched(spark, odd, root=scratch, sources=places, max_files_per_trigger=1)
+    want = launches_enriched(spark, odd, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
