@@ -69,11 +69,14 @@ def rocket_cost_efficiency(enriched: DataFrame) -> DataFrame:
 def launchpad_reliability_rank(summary: DataFrame) -> DataFrame:
     """Rank pads by success rate within their region; ties share a rank and the next rank skips.
 
-    The summary has one row per pad, so partitioning it by region moves little data.
+    Ranks come from the number of pads per region and distinct rate. Rates have two decimals, so a region has at most
+    10,001 of them, however many pads it has.
     """
-    w = Window.partitionBy("region").orderBy(F.desc("success_rate_pct"))
-    return summary.select("region", "launchpad_id", "launchpad_name", "total_launches", "success_rate_pct",
-                          F.rank().over(w).cast("int").alias("rank_in_region"))
+    rates = summary.groupBy("region", "success_rate_pct").agg(F.count(F.lit(1)).alias("pads"))
+    better = Window.partitionBy("region").orderBy(F.desc("success_rate_pct")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = rates.select("region", "success_rate_pct", (F.coalesce(F.sum("pads").over(better), F.lit(0)) + 1).cast("int").alias("rank_in_region"))
+    return summary.join(ranks, ["region", "success_rate_pct"]).select(
+        "region", "launchpad_id", "launchpad_name", "total_launches", "success_rate_pct", "rank_in_region")
 
 
 def gold_consistency_audit(enriched: DataFrame, by_year: DataFrame, by_rocket: DataFrame,

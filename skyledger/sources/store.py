@@ -89,6 +89,12 @@ class TableStore:
         schema = T.StructType.fromJson(layout["schema"])
         return self.spark.read.schema(schema).parquet(*folders) if folders else self.spark.createDataFrame([], schema)
 
+    def rows_of(self, name: str, keys: DataFrame, key: str = "id") -> DataFrame:
+        """The stored rows with one of ``keys``, from the buckets that can hold them."""
+        layout = self.head(name)["buckets"]
+        held = [r[0] for r in keys.select(F.pmod(F.hash(key), F.lit(layout["count"]))).distinct().collect()]
+        return self._read_buckets(layout, held).join(keys.select(key), key, "left_semi")
+
     def update(self, name: str, changed: DataFrame, merge: Callable[[DataFrame], DataFrame], schema: T.StructType,
                key: str = "id", buckets: int = BUCKETS) -> DataFrame:
         """Publish new content for the buckets that hold a ``key`` of ``changed``; the others keep their files.

@@ -124,38 +124,56 @@ def stream_bronze_upsert(spark: SparkSession, folder: str, root: str | None = No
         "bronze.launches"))
 
 
-def _year_counts(raw: DataFrame) -> DataFrame:
-    """Yearly summary of raw launch rows, read leniently (bad values count as unknown)."""
-    v = F.col("payload")
-    ok = J.field(v, "success")
-    done = raw.where(J.field(v, "upcoming") == "false").select(
-        F.year(J.field(v, "date_utc").try_cast("timestamp")).cast("int").alias("year"), (ok == "true").alias("_s"), (ok == "false").alias("_f"))
-    counts = done.where(F.col("year").isNotNull()).groupBy("year").agg(
-        F.count(F.lit(1)).alias("total_launches"), F.count_if("_s").alias("successful_launches"), F.count_if("_f").alias("failed_launches"))
-    return counts.withColumn("success_rate_pct", R.percent(F.col("successful_launches"), F.col("total_launches")))
+YEAR_COUNTS = ("total_launches", "successful_launches", "failed_launches")
+
+
+def _year_shares(raw: DataFrame, sign: int) -> DataFrame:
+    """What each raw launch row adds to its year's counts, times ``sign``; bad values count as unknown."""
+    typed = silver.launches(raw, strict=False).where(R.completed()).where(F.col("launch_date_utc").isNotNull())
+    share = {"total_launches": F.lit(True), "successful_launches": F.col("is_success"), "failed_launches": ~F.col("is_success")}
+    return typed.select(R.utc_year().alias("year"), *(F.when(counts, sign).otherwise(0).cast("long").alias(c) for c, counts in share.items()))
+
+
+def _sum_by_year(shares: DataFrame) -> DataFrame:
+    return shares.groupBy("year").agg(*(F.sum(c).alias(c) for c in YEAR_COUNTS))
 
 
 def stream_launches_by_year(spark: SparkSession, folder: str, root: str | None = None, source: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Yearly launch summary maintained from the launch feed read as a stream.
 
-    Each micro-batch first brings the raw table up to date and then derives the summary from it. Both
-    steps give the same result when repeated, so a stop between them is mended by the restart.
+    A batch takes back what the replaced versions of its launches had added to their years and adds the new ones, so
+    other launches are not read. The change is stored before the raw table moves on, and each step notes its batch: a
+    batch that is repeated after a stop finds its change and adds it once.
     """
     keep_raw_current = _keep_raw_current(feed.fetch_log(spark, folder))
+    changes, summary = "staging.year_changes", "stream.launches_by_year"
+
+    def done(store: TableStore, name: str) -> int:
+        return (store.head(name) or {"note": {"batch": -1}})["note"]["batch"]
 
     def consume(store, batch_id, ids, accepted):
+        store.create_if_absent("bronze.launches", bronze.SCHEMA)
+        if done(store, changes) < batch_id:
+            before = _year_shares(store.rows_of("bronze.launches", ids), -1)
+            after = _year_shares(bronze.current_versions(accepted), 1)
+            store.replace(changes, _sum_by_year(before.unionByName(after)), note={"batch": batch_id})
         keep_raw_current(store, batch_id, ids, accepted)
-        store.replace("stream.launches_by_year", _year_counts(store.read("bronze.launches")))
+        if done(store, summary) < batch_id:
+            counts = store.read(changes)
+            if store.exists(summary):
+                counts = counts.unionByName(store.read(summary).select("year", *YEAR_COUNTS))
+            store.replace(summary, _sum_by_year(counts).where("total_launches > 0"), note={"batch": batch_id})
 
     store = _element_stream(spark, folder, root, source, max_files_per_trigger, "by_year", consume)
-    return store.read("stream.launches_by_year").orderBy("year")
+    return store.read(summary).select("year", *YEAR_COUNTS, R.percent(F.col("successful_launches"), F.col("total_launches")).alias(
+        "success_rate_pct")).orderBy("year")
 
 
 def _enrich(store: TableStore, ids: DataFrame) -> None:
     """Bring the enriched rows of the launches ``ids`` in line with the raw tables."""
-    launches, rockets, launchpads = (store.create_if_absent(name, bronze.SCHEMA) for name in RAW_TABLES.values())
-    rows = silver.enrich(silver.launches(launches.join(ids, "id", "left_semi"), strict=False), silver.rockets(rockets, strict=False),
+    _, rockets, launchpads = (store.create_if_absent(name, bronze.SCHEMA) for name in RAW_TABLES.values())
+    rows = silver.enrich(silver.launches(store.rows_of("bronze.launches", ids), strict=False), silver.rockets(rockets, strict=False),
                          silver.launchpads(launchpads, strict=False))
     _replace_keys(store, "silver.launches_enriched", "launch_id", ids, rows, rows.schema)
 

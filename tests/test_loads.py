@@ -10,6 +10,7 @@ import json
 import os
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,7 +18,7 @@ from skyledger.plans import history, medallion, raw
 from skyledger.plans.responses import fetch_and_load
 from skyledger.sources import jdbc, rest
 from skyledger.sources.store import TableStore
-from tests.model import FeedModel, reason, text
+from tests.model import TABLES, FeedModel, reason, text
 
 PAGES = "url string, endpoint string, run_id string, fetch_id long, fetched_at timestamp"
 
@@ -98,12 +99,9 @@ def test_lost_records_are_requested_again(spark, odd):
     assert got == want and want
 
 
-def test_launches_cost_what_was_stated_when_they_flew(spark, odd):
+def test_launches_cost_what_was_stated_when_they_flew(spark, odd, monkeypatch):
+    monkeypatch.setitem(TABLES, "archive", "rocket_archive")
     model = FeedModel(odd)
-    import pandas as pd
-
-    import tests.model as rules
-    rules.TABLES["archive"] = "rocket_archive"
     prices = {}
     for rank, endpoint in enumerate(("archive", "rockets")):
         for e in model.accepted(endpoint):
