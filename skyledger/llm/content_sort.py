@@ -1,9 +1,9 @@
 """Exact duplicates by content sort.
 
 Sampled splitters range-partition the texts, each partition is sorted, and equal texts end up next to
-each other. A neighbour comparison then finds the groups without hashing texts into buckets. The row
-identifier is the second sort key, so a text shared by a large part of all rows spreads over as many
-partitions as its rows fill.
+each other. Texts are ordered by their first characters and then by their digest, so the splitters that
+Spark samples stay short; neighbours are compared whole. The row identifier is the last sort key, so a
+text shared by a large part of all rows spreads over as many partitions as its rows fill.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.text import prepare, stored
 
+SPLITTER_CHARACTERS = 32
+
 _RUNS = "id long, text_sha256 string, part int, leader long, run_size long, edge boolean"
 
 
@@ -72,10 +74,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
     prepare(docs.sparkSession)
     content = docs.select(F.col(id_column).cast("long").alias("id"),
                           F.coalesce(F.col(text_column), F.lit("")).alias("content"))
-    order = [F.col("content"), F.col("id").desc_nulls_last()]
+    content = content.select("*", F.left("content", F.lit(SPLITTER_CHARACTERS)).alias("head"), F.sha2("content", 256).alias("text_sha256"))
+    order = [F.col("head"), F.col("text_sha256"), F.col("id").desc_nulls_last()]
     ordered = (content.repartitionByRange(*order).sortWithinPartitions(*order)
-               .select("id", "content", F.sha2("content", 256).alias("text_sha256"),
-                       F.spark_partition_id().alias("part")))
+               .select("id", "content", "text_sha256", F.spark_partition_id().alias("part")))
     runs = stored(ordered.mapInArrow(_mark_runs, _RUNS), "text-runs")
     # A group that spans partitions has a marked run in each of them. There are at most two such runs
     # in a partition, so the table that joins them has no more rows than there are partitions.

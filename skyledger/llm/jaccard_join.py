@@ -48,7 +48,8 @@ class Bands:
     Sizes of similar documents differ by less than the ratio of two neighbouring class limits, so each
     document is filed under its own class and the next. All bands of a class have spare ones: at least
     one more than ``spare`` agree for similar documents. A document with at most ``spare`` thin bands,
-    which hold fewer than two shingles, can therefore leave these out; otherwise it files them too.
+    which hold fewer than two shingles, can therefore leave these out; otherwise it leaves out the empty
+    ones if they are that few. Bands that agree are equally thin, so one that both file remains.
     """
 
     def __init__(self, percent: int):
@@ -82,10 +83,9 @@ class Bands:
             borders, spare = self.cuts(group)
             if borders.size:
                 at = np.concatenate(([0], np.searchsorted(shingles, borders), [len(shingles)]))
-                full = np.diff(at) > 1
-                if len(full) - np.count_nonzero(full) > spare:
-                    full[:] = True
-                band = np.flatnonzero(full)
+                held = np.diff(at)
+                least = next((n for n in (2, 1) if np.count_nonzero(held < n) <= spare), 0)
+                band = np.flatnonzero(held >= least)
                 out.append(mix((parity[at[1:]] ^ parity[at[:-1]])[band] + mix(band.astype(np.uint64) + np.uint64(group << 32))))
         return np.concatenate(out) if out else shingles[:0]
 
@@ -113,36 +113,24 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(run, "doc_id long, n_shingles long, signature long, sketch binary")
 
 
-def _filed(docs: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
-    """``part, doc_id, keys``: the keys of each distinct set of a task, dealt by value to ``parts`` ranges.
-
-    A document sends its keys for one range together, which takes half the room of a row for each key.
-    """
+def _filed(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key, doc_id`` for each key of each distinct set of a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
         for batch in batches:
             for start, end, data, offsets in text_blocks(batch):
-                doc_ids, keys, ranges, firsts, filed = batch.column("doc_id")[start:end].to_pylist(), [], [], [], 0
-                names = []
-                for doc_id, shingles in zip(doc_ids, shingle_sets(data, offsets, width)):
+                keys, names = [], []
+                for doc_id, shingles in zip(batch.column("doc_id")[start:end].to_pylist(), shingle_sets(data, offsets, width)):
                     if len(shingles) and (name := _signature(shingles)) not in seen:
                         seen.add(name)
-                        own = np.sort(bands.keys(shingles))
-                        part = ((own >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
-                        first = np.flatnonzero(np.diff(part, prepend=-1))
-                        keys.append(own)
-                        ranges.append(part[first])
-                        firsts.append(first + filed)
-                        names.append(np.full(len(first), doc_id, np.int64))
-                        filed += len(own)
+                        keys.append(bands.keys(shingles))
+                        names.append(np.full(len(keys[-1]), doc_id, np.int64))
                 if keys:
-                    lists = pa.ListArray.from_arrays(pa.array(np.append(np.concatenate(firsts), filed).astype(np.int32)),
-                                                     pa.array(np.concatenate(keys).astype(np.int64)))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ranges)), pa.array(np.concatenate(names)), lists],
-                                                     names=["part", "doc_id", "keys"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.concatenate(names))],
+                                                     names=["key", "doc_id"])
 
-    return docs.where("doc_id is not null").mapInArrow(run, "part int, doc_id long, keys array<long>")
+    return docs.where("doc_id is not null").mapInArrow(run, "key long, doc_id long")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,25 +153,34 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verify(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``src, dst`` whose shingle sets are similar enough.
 
-    Texts travel to their pairs, because they take less room than their shingles' hashes.
+    Texts travel to their pairs, because they take less room than their shingles' hashes. The pairs of one ``src`` lie
+    together in blocks of bounded size, and its text is sent once to each block.
     """
     pairs = stored(pairs, "candidates")
-    used = pairs.select(F.col("src").alias("doc_id")).unionByName(pairs.select(F.col("dst").alias("doc_id"))).distinct()
-    needed = texts.join(used, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sizes = pairs.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    blocks = sizes.select("src", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    members = pairs.join(sizes, "src").select("src", F.pmod(F.xxhash64("dst"), "blocks").alias("block"), "dst")
+    wanted = members.unionByName(blocks, allowMissingColumns=True).withColumn("doc_id", F.coalesce("dst", "src"))
+    needed = texts.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hub = None
         for batch in batches:
-            keep = []
-            sides = ((s for _, _, data, offsets in text_blocks(batch, c) for s in shingle_sets(data, offsets, width)) for c in ("a", "b"))
-            for a, b in zip(*sides):
-                both = np.sort(np.concatenate((a, b)))
+            sets = (s for _, _, data, offsets in text_blocks(batch) for s in shingle_sets(data, offsets, width))
+            found = []
+            for src, dst, own in zip(batch.column("src").to_pylist(), batch.column("dst").to_pylist(), sets):
+                if dst is None:
+                    hub = own
+                    continue
+                both = np.sort(np.concatenate((hub, own)))
                 common = np.count_nonzero(both[1:] == both[:-1])
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
+                if 100 * common >= percent * (len(both) - common):
+                    found.append((src, dst))
+            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["src", "dst"])
 
-    first = needed.select(F.col("doc_id").alias("src"), F.col("text").alias("a"))
-    second = needed.select(F.col("doc_id").alias("dst"), F.col("text").alias("b"))
-    return pairs.join(first, "src").join(second, "dst").select("src", "dst", "a", "b").mapInArrow(run, "src long, dst long")
+    together = wanted.join(needed, "doc_id").select("src", "block", "dst", "text").repartition("src", "block")
+    return together.sortWithinPartitions("src", "block", F.col("dst").asc_nulls_first()).select("src", "dst", "text").mapInArrow(
+        run, "src long, dst long")
 
 
 def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -243,20 +240,26 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 def _links(members: DataFrame, sets: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, component`` of all documents that share a key with another.
 
-    First every bucket compares one hub, the member that shares most keys with others, with the rest.
-    This joins a large group of near copies by about one comparison for each member. Buckets that still
-    hold several components then compare all members of different ones by their narrow sketches, in
-    blocks of bounded size, so no link that joins two components is missed.
+    Every bucket has a hub, the member that shares most keys with others. First each document is compared with the
+    hub of one of its buckets, then with the hubs that are not in its component by then. Buckets that still hold
+    several components compare all members of different ones by their narrow sketches, in blocks of bounded size, so
+    no link that joins two components is missed.
     """
     size = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     rank = members.join(size, "key").groupBy("doc_id").agg(F.sum("n").alias("rank"))
-    hubs = members.join(rank, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("rank", "doc_id")).alias("hub"))
-    stars = members.join(hubs, "key").where("doc_id != hub").select(
-        F.least("doc_id", "hub").alias("src"), F.greatest("doc_id", "hub").alias("dst")).distinct()
-    links = stored(_verify(_possible(stars, sets, percent), texts, width, percent), "links")
-
+    hubs = members.join(rank, "doc_id").groupBy("key").agg(F.max(F.struct("rank", "doc_id")).alias("hub"))
+    stars = stored(members.join(hubs, "key").where("doc_id != hub.doc_id").groupBy("doc_id", "hub").agg(F.count(F.lit(1)).alias("keys")), "stars")
+    best = stars.groupBy("doc_id").agg(F.max_by("hub.doc_id", F.struct("keys", "hub")).alias("hub"))
     documents = sets.select("doc_id")
+    links = stored(_verify(_possible(best.selectExpr("hub src", "doc_id dst"), sets, percent), texts, width, percent), "links")
     labels = stored(_label(documents, links), "components")
+
+    hub_labels = labels.select(F.col("doc_id").alias("hub_id"), F.col("component").alias("hub_component"))
+    apart = (stars.select("doc_id", F.col("hub.doc_id").alias("hub_id")).join(labels, "doc_id").join(hub_labels, "hub_id")
+             .where("component != hub_component").selectExpr("hub_id src", "doc_id dst"))
+    links = links.unionByName(stored(_verify(_possible(apart, sets, percent), texts, width, percent), "links"))
+    labels = stored(_label(documents, links), "components")
+
     now = members.join(labels, "doc_id")
     open_ = now.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     blocks = F.ceil(F.col("n") / BLOCK_ROWS)
@@ -288,9 +291,7 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     texts = docs.selectExpr(f"cast(`{id_column}` as long) doc_id", f"`{text_column}` text")
     sets = stored(_sets(texts, words), "shingle-sets")
     first = sets.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first_id"))
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filed = _filed(texts, words, percent, parts).repartitionById(parts, "part").select(F.explode("keys").alias("key"), "doc_id")
-    shared = filed.sortWithinPartitions("key").mapInArrow(_shared, "key long, doc_id long")
+    shared = _filed(texts, words, percent).repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "key long, doc_id long")
     names = sets.join(first, "signature").select("doc_id", "first_id").distinct()
     members = stored(shared.join(names, "doc_id").select("key", F.col("first_id").alias("doc_id")).distinct(), "shared-keys")
     candidates = stored(sets.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -304,5 +305,5 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT, id_column: str = "doc_id") -> DataFrame:
     """Keep the document with the smallest identifier of each component, with all its columns."""
     groups = near_duplicates(docs, words, percent, id_column)
-    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("_dropped_id")).distinct()
-    return docs.join(dropped, F.col(id_column) == F.col("_dropped_id"), "left_anti")
+    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
+    return docs.join(dropped, id_column, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
