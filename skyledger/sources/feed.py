@@ -30,24 +30,6 @@ def records(spark: SparkSession, folder: str, endpoint: str) -> DataFrame:
     return read_table(spark, folder, RECORD_TABLES[endpoint]).select("fetch_id", "pos", "fetched_at", "record")
 
 
-def all_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The three element tables in one frame with an ``endpoint`` column."""
-    frames = [records(spark, folder, ep).withColumn("endpoint", F.lit(ep)) for ep in ENDPOINTS]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def distinct_rows(rows: DataFrame, keys: tuple[str, ...] = ("fetch_id", "pos")) -> DataFrame:
-    """One row per element: rows equal in fetch and position are copies of a page saved twice.
-
-    The aggregation behind ``dropDuplicates`` combines copies map-side before the shuffle, so a
-    page saved many times costs one row per task, not one per copy.
-    """
-    return rows.dropDuplicates(list(keys))
-
-
 def fetch_log(spark: SparkSession, folder: str) -> DataFrame:
     """One row per request; log rows written twice are copies and count once."""
     return read_table(spark, folder, "fetch_log").dropDuplicates(["fetch_id"])
