@@ -7,7 +7,6 @@ read, because Catalyst prunes the rest from the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Endpoint name and the table that holds its fetched elements.
 RECORD_TABLES = {
