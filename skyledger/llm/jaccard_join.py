@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
 SKETCH_BITS = 1024
 BLOCK_ROWS = 4096
+# Keys are shuffled with this many bits. Documents that meet by chance are told apart by their sketches.
+KEY_BITS = 48
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, width: int) -> Iterator[np.ndarray]:
@@ -127,7 +129,7 @@ def _filed(docs: DataFrame, width: int, percent: int) -> DataFrame:
                         keys.append(bands.keys(shingles))
                         names.append(np.full(len(keys[-1]), doc_id, np.int64))
                 if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.concatenate(names))],
+                    yield pa.RecordBatch.from_arrays([pa.array((np.concatenate(keys) >> np.uint64(64 - KEY_BITS)).astype(np.int64)), pa.array(np.concatenate(names))],
                                                      names=["key", "doc_id"])
 
     return docs.where("doc_id is not null").mapInArrow(run, "key long, doc_id long")
