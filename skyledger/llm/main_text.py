@@ -23,19 +23,26 @@ _HINT = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 # Elements whose content is no text of the page.
-_RAW = {"script", "style", "title", "noscript", "template", "textarea", "svg", "math", "iframe", "object", "canvas", "audio", "video"}
+_RAW = {"script", "style", "title", "noscript", "template", "textarea", "svg", "annotation", "annotation-xml", "iframe", "object", "canvas", "audio", "video"}
 # Elements that stand inside a line of text and end no block.
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s "
-              "samp small span strike strong sub sup time tt u var wbr".split())
+              "samp small span strike strong sub sup time tt u var wbr "
+              "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle "
+              "msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SURROUNDING = set("aside button dialog footer form head header menu nav select".split())
 _ARTICLE = {"article", "main"}
-# Whole class, id and role names of surroundings and of the article.
-_SURROUNDING_HINTS = set("ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
-                         "cookie cookies copyright disclaimer disqus footer header masthead menu nav navbar navigation newsletter notice "
-                         "pagination popup promo promoted promotion recommended related respond share sharing sidebar social "
+_STRUCTURE = re.compile(r"<(?:article|footer|main|nav)\b", re.I)
+_CONTENT = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|\s+", re.I | re.S)
+# Whole class, id and role names of what is never article text, however long: adverts, reader comments and notices.
+_EXCLUDED_HINTS = set("ad ads advert advertisement advertising comment comments consent cookie cookies disqus notice respond "
+                      "ad-banner ad-container ad-slot ad-unit comment-body comment-content comment-list comment-section comment-text "
+                      "comments-area comments-section cookie-bar cookie-banner cookie-consent cookie-message cookie-notice "
+                      "gdpr reader-comments user-comments".split())
+# Names that hint at surroundings, and names of the article.
+_SURROUNDING_HINTS = set("alert banner breadcrumb breadcrumbs copyright disclaimer footer header masthead menu nav navbar navigation newsletter "
+                         "pagination popup promo promoted promotion recommended related share sharing sidebar social "
                          "sponsor sponsored subscribe toolbar widget "
-                         "ad-banner ad-container ad-slot ad-unit comment-list comments-area cookie-banner cookie-consent cookie-notice "
                          "main-menu main-nav nav-menu newsletter-signup related-articles related-posts share-buttons site-footer "
                          "site-header social-links social-share widget-area".split())
 _ARTICLE_HINTS = set("article article-body article-content articlebody content entry entry-content main main-content post post-body "
@@ -62,9 +69,9 @@ _LABELLED = """
  1  40 0.0   5 1.0   6 1.0  1
  1   4 0.0   3 1.0   5 1.0  1
  1   2 0.0   8 0.0   4 1.0  1
- 1   3 1.0   4 1.0   5 1.0  0
- 1   5 1.0   3 1.0   2 1.0  0
- 1   8 1.0   6 1.0   7 1.0  0
+ 1   3 1.0   4 1.0   5 1.0  1
+ 1   5 1.0   3 1.0   2 1.0  1
+ 1   8 1.0   6 1.0   7 1.0  1
 -2   1 1.0   0 0.0   1 1.0  0
 -2   1 1.0   1 1.0   1 1.0  0
 -2   4 0.0   1 1.0  60 0.0  0
@@ -101,15 +108,22 @@ _LABELLED = """
  0   8 0.2   3 1.0   6 0.5  0
  0  10 0.9  12 0.8   9 1.0  0
  0   6 0.0   8 0.0   5 0.0  0
+ 0   1 0.0   1 0.0   0 0.0  0
+ 0   5 0.0   4 0.0   0 0.0  0
  0  25 0.8  20 0.7  30 0.9  0
  0  60 0.9  40 0.8  50 0.9  0
  0   4 0.0  50 0.0  70 0.0  1
+ 0   1 0.0   0 0.0  20 0.0  1
+ 0   2 0.0  40 0.0  25 0.0  1
  0   7 0.0   2 1.0  90 0.0  1
  0  10 0.0  60 0.0  45 0.1  1
  0  18 0.0  40 0.0  30 0.0  1
  0  30 0.1  20 0.0  60 0.0  1
  0  45 0.0   5 1.0   4 1.0  1
  0  70 0.1   8 0.0  90 0.0  1
+ 0  35 0.0  50 0.0   2 1.0  1
+ 0  60 0.0  20 0.0   0 0.0  1
+ 0  80 0.0  70 0.0   0 0.0  1
  0 120 0.0   0 0.0   0 0.0  1
  0 200 0.2  90 0.1  80 0.0  1
 """
@@ -126,7 +140,8 @@ def _region(tag: str, attributes: str, outer: int) -> int:
     """Region of an element's content.
 
     Surroundings stay surroundings, whatever they contain. A name only hints at them: it does not
-    count on an element that is or is named an article, and ``main`` ends its effect.
+    count on an element that is or is named an article, and ``main`` ends its effect. Below the names of
+    adverts, comments and notices (region -3), articles are such things too, as comments often are.
     """
     if outer == -2 or tag in _SURROUNDING and not (tag == "header" and outer > 0):
         return -2
@@ -137,9 +152,22 @@ def _region(tag: str, attributes: str, outer: int) -> int:
         names = {w for m in _HINT.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().replace("_", "-").split()}
     if tag == "main" or outer >= 0 and (tag in _ARTICLE or names & _ARTICLE_HINTS):
         return 1
+    if outer == -3 or names & _EXCLUDED_HINTS:
+        return -3
     return -1 if names & _SURROUNDING_HINTS else outer
 
 
+def _wraps_page(html: str, begin: int, first: bool) -> bool:
+    """Whether the form whose content starts at ``begin`` holds the page rather than fields to fill in.
+
+    Some site software puts a whole page into one form. Such a form holds parts that only pages have, or
+    all text of the page.
+    """
+    close_tag = re.compile(r"</form\b[^>]*>", re.I).search(html, begin)
+    end = close_tag.start() if close_tag else len(html)
+    return bool(_STRUCTURE.search(html, begin, end)) or first and not _CONTENT.sub("", html[end:])
+
+
 def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
     """Flat blocks of a page in order: text, region, words and link density."""
     blocks: list[tuple[str, int, int, float]] = []
@@ -151,7 +179,7 @@ def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            blocks.append((" ".join(words), region, len(words), min(1.0, linked / len(words))))
+            blocks.append((" ".join(words), max(region, -2), len(words), min(1.0, linked / len(words))))
         parts.clear()
         linked = 0
 
@@ -191,7 +219,8 @@ def text_blocks(html: str) -> list[tuple[str, int, int, float]]:
             stack.pop()
         region = stack[-1][1] if stack else 0
         if not ends and name not in _VOID and not attributes.endswith("/"):
-            region = _region(name, attributes, region)
+            if name != "form" or not _wraps_page(html, at, not blocks):
+                region = _region(name, attributes, region)
             stack.append((name, region))
     text(at, len(html))
     close()

@@ -57,7 +57,18 @@ def test_exact_duplicates_match_grouping(docs, empty):
     assert {tuple(r) for r in content_sort.exact_duplicates(docs).collect()} == expected
     kept = content_sort.drop_exact_duplicates(docs.unionByName(docs))
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(max(ids) for ids in groups.values())
-    assert content_sort.exact_duplicates(empty).count() == 0
+    assert content_sort.exact_duplicates(empty).count() == 0 and content_sort.drop_exact_duplicates(empty).count() == 0
+
+
+def test_dropping_copies_leaves_columns_of_any_name(spark):
+    names = ["doc_id", "text", "whole", "part", "dropped", "_kept_key", "a.b", "text_sha256"]
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(i, text + (" more" if i == 7 else ""), *(f"{name}{i}" for name in names[2:])) for i in range(3000)]
+    docs = spark.createDataFrame(rows, names).repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    once = content_sort.drop_exact_duplicates(docs)
+    assert sorted(map(tuple, once.collect())) == [rows[7], rows[2999]] and once.columns == names
+    assert list(map(tuple, jaccard_join.drop_near_duplicates(once).collect())) == [rows[7]]
 
 
 def test_packing_is_an_exact_round_trip(docs, empty):
@@ -190,6 +201,29 @@ def test_main_text_under_names_of_surroundings():
     assert [len(text.split()) for text in main_text.extract(pages, classifier)] == [8, 8, 8, 150, 0, 0]
 
 
+def test_main_text_leaves_out_long_comments_and_notices():
+    story, long = "<p>It was a long day at the harbour.</p>", f"<p>{'word ' * 150}</p>"
+    page = "<article>{0}<div class='{2}'>{1}</div></article><div id='{2}'><article>{1}</article></div>"
+    pages = [page.format(story, long, name) for name in ("comments", "cookie-notice", "notice", "advert", "reader-comments")]
+    assert main_text.extract(pages, main_text.block_classifier()) == ["It was a long day at the harbour."] * len(pages)
+
+
+def test_main_text_of_a_page_inside_a_form():
+    story = "<h1>Harbour</h1><p>It was a long day at the harbour, and nobody had seen the ship that was due in the morning.</p>"
+    story += f"<p>{'More was said about it. ' * 12}</p>"
+    wrapped = f"<body><form id='page'><div>{story}</div></form><script>var a = 1;</script></body>"
+    parts = f"<body><p>Skip</p><form><nav><a href='/'>Home</a></nav><main>{story}</main><select><option>One</select></form><p>Top</p></body>"
+    real = f"<body><main>{story}<form><p>{'Tell us what you think. ' * 30}</p><input></form></main></body>"
+    texts = main_text.extract([wrapped, parts, real], main_text.block_classifier())
+    assert all(text.startswith("Harbour\nIt was") and text.endswith("said about it.") for text in texts) and len(set(texts)) == 1
+
+
+def test_main_text_keeps_link_lists_and_formulas():
+    page = """<article><p>Three ports:</p><ul><li><a href=1>First port</a><li><a href=2>Second</a><li><a href=3>Third port here</a></ul>
+    <p>Area: <math><mi>a</mi><mo>=</mo><msup><mi>r</mi><mn>2</mn></msup></math> or so.</p></article>"""
+    assert main_text.extract([page], main_text.block_classifier()) == ["Three ports:\nFirst port\nSecond\nThird port here\nArea: a=r2 or so."]
+
+
 def test_license_notices_side_by_side():
     texts = {"MIT": "Released under the MIT License", "CC-BY-4.0": "Licensed under CC BY 4.0", "Apache-2.0": "Licensed under the Apache License, Version 2.0"}
     notices = license_scan.known_notices()
