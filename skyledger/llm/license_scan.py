@@ -7,9 +7,11 @@ share of the notice's words that find a partner is its coverage.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +20,47 @@ from pyspark.sql import DataFrame
 from skyledger.llm.text import LOWER, PADDING, byte_set, hash_spans, prepare, spans, text_blocks
 
 LEAST_COVERAGE = 0.8
-MOST_GAP = 12
+LEAST_GAP = 12
 
-# Standard notices and the short forms that name a licence.
+# Standard notices and the short forms that name a licence. A notice does not fit without its words in brackets, which tell it
+# from similar ones.
 NOTICES = {
     "MIT": ["Released under the MIT License", "Licensed under the MIT License", """Permission is hereby granted, free of charge, to any person
 obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
 and to permit persons to whom the Software is furnished to do so, subject to the following conditions"""],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License 2.0"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3", """This program is free software: you can redistribute it and/or
-modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License,
+    "Apache-1.1": ["Licensed under the Apache License, Version [1.1]", "The Apache Software License, Version [1.1]"],
+    "Apache-2.0": ["Licensed under the Apache License, Version [2.0]", "Released under the Apache License [2.0]"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version [3]", """This program is free software: you can redistribute it and/or
+modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version [3] of the License,
 or (at your option) any later version"""],
-    "GPL-2.0": ["licensed under the GNU General Public License, version 2"],
-    "BSD-3-Clause": ["Released under the BSD 3-Clause License"],
-    "BSD-2-Clause": ["Released under the BSD 2-Clause License", """Redistribution and use in source and binary forms, with or without
+    "GPL-2.0": ["licensed under the GNU General Public License, version [2]"],
+    "LGPL-3.0": ["licensed under the GNU [Lesser] General Public License, version [3]", """This program is free software: you can redistribute it
+and/or modify it under the terms of the GNU [Lesser] General Public License as published by the Free Software Foundation, either version [3]
+of the License, or (at your option) any later version"""],
+    "LGPL-2.1": ["licensed under the GNU [Lesser] General Public License, version [2.1]"],
+    "AGPL-3.0": ["licensed under the GNU [Affero] General Public License, version [3]", """This program is free software: you can redistribute it
+and/or modify it under the terms of the GNU [Affero] General Public License as published by the Free Software Foundation, either version [3]
+of the License, or (at your option) any later version"""],
+    "BSD-3-Clause": ["Released under the BSD [3]-Clause License", """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met: Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this
+list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. Neither the name
+of the copyright holder nor the names of its contributors may be used to [endorse] or [promote] products derived from this software without
+specific prior written permission."""],
+    "BSD-2-Clause": ["Released under the BSD [2]-Clause License", """Redistribution and use in source and binary forms, with or without
 modification, are permitted provided that the following conditions are met"""],
     "ISC": ["""Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided
 that the above copyright notice and this permission notice appear in all copies"""],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    "CC-BY-4.0": ["Licensed under CC [BY] 4.0", "licensed under a Creative Commons [Attribution] 4.0 International License"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-[SA] 4.0", "licensed under a Creative Commons Attribution-[ShareAlike] 4.0 International License"],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-[NC] 4.0", "licensed under a Creative Commons Attribution-[NonCommercial] 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-[ND] 4.0", "licensed under a Creative Commons Attribution-[NoDerivatives] 4.0 International License"],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-[NC]-[SA] 4.0",
+                        "licensed under a Creative Commons Attribution-[NonCommercial]-[ShareAlike] 4.0 International License"],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-[NC]-[ND] 4.0",
+                        "licensed under a Creative Commons Attribution-[NonCommercial]-[NoDerivatives] 4.0 International License"],
     "CC0-1.0": ["Released under CC0 1.0"],
 }
 # Words too common to tell where a notice stands.
@@ -55,13 +76,26 @@ def _hashed(text: str) -> list[tuple[int, str]]:
     return list(zip(hash_spans(data, starts, ends).tolist(), words))
 
 
-Notice = tuple[str, list[int], set[int]]
+class Notice(NamedTuple):
+    """A notice as its words' hashes, those of its telling words and those it must not lack."""
 
+    license: str
+    words: list[int]
+    telling: set[int]
+    required: set[int]
 
-def known_notices() -> list[Notice]:
-    """Each notice as its licence, its words' hashes and those of its telling words."""
-    return [(name, [h for h, _ in words], {h for h, w in words if w not in _COMMON})
-               for name, texts in NOTICES.items() for words in map(_hashed, texts)]
+
+def known_notices(texts: dict[str, list[str]] | None = None) -> list[Notice]:
+    """The notices of each licence in ``texts``, :data:`NOTICES` by default."""
+    out = []
+    for name, notices in (NOTICES if texts is None else texts).items():
+        for text in notices:
+            words = _hashed(text)
+            required = {h for part in re.findall(r"\[(.*?)\]", text) for h, _ in _hashed(part)}
+            telling = {h for h, w in words if w not in _COMMON} | required
+            if telling:
+                out.append(Notice(name, [h for h, _ in words], telling, required))
+    return out
 
 
 def _increasing(values: list[int]) -> list[int]:
@@ -104,47 +138,67 @@ def align(text: list[int], notice: list[int], text_at: int = 0) -> list[int]:
     return out
 
 
+def _fits(words: list[int], begin: int, end: int, notice: Notice) -> Iterator[tuple[int, float, int, int]]:
+    """Places between ``begin`` and ``end`` that hold the notice: score, coverage, first and last word.
+
+    The score counts matching words, less those that are missing or inserted.
+    """
+    open_, size = [(begin, end)], len(notice.words)
+    while open_:
+        begin, end = open_.pop()
+        if len(notice.telling.intersection(words[begin:end])) < LEAST_COVERAGE * len(notice.telling) - 1:
+            continue
+        at = align(words[begin:end], notice.words, begin)
+        # A first word that also stands further on would stretch the notice over its neighbours.
+        while len(at) >= LEAST_COVERAGE * size and len(closer := align(words[at[0] + 1:at[-1] + 1], notice.words, at[0] + 1)) >= len(at):
+            at = closer
+        if len(at) < LEAST_COVERAGE * size:
+            continue
+        span = at[-1] - at[0] + 1
+        if span <= 2 * size and notice.required <= {words[i] for i in at}:
+            yield 3 * len(at) - size - span, len(at) / size, at[0], at[-1]
+        open_ += [(begin, at[0]), (at[-1] + 1, end)]
+
+
 def find_notices(words: list[int], telling_at: list[int], notices: list[Notice]) -> list[tuple[str, float, int, int]]:
     """Notices in one text: licence, coverage, first and last word.
 
-    ``telling_at`` are the positions of telling words. They are cut where more than :data:`MOST_GAP`
-    other words lie between two of them; in each stretch, the notice that fits best is taken, and the
-    search goes on before and behind it until neither side holds a notice.
+    ``telling_at`` are the positions of telling words. Each notice is looked for where its own lie close
+    enough to fit into twice its length. Of notices that overlap, the one with the best score is taken.
     """
-    cuts = [0, *(k for k in range(1, len(telling_at)) if telling_at[k] - telling_at[k - 1] > MOST_GAP), len(telling_at)]
-    found = []
-    for a, b in zip(cuts[:-1], cuts[1:]):
-        open_ = [(max(telling_at[a] - MOST_GAP, 0), telling_at[b - 1] + MOST_GAP + 1)]
-        while open_:
-            begin, end = open_.pop()
-            stretch, best = words[begin:end], None
-            present = set(stretch)
-            for name, notice, telling in notices:
-                if len(telling & present) < LEAST_COVERAGE * len(telling) - 1:
-                    continue
-                at = align(stretch, notice, begin)
-                # A first word that also stands further on would stretch the notice over its neighbours.
-                while len(at) >= LEAST_COVERAGE * len(notice) and len(closer := align(words[at[0] + 1:at[-1] + 1], notice, at[0] + 1)) >= len(at):
-                    at = closer
-                if len(at) >= LEAST_COVERAGE * len(notice) and at[-1] - at[0] < 2 * len(notice):
-                    fit = 2 * len(at) / (len(notice) + at[-1] - at[0] + 1), len(at)
-                    if best is None or fit > best[0]:
-                        best = fit, (name, len(at) / len(notice), at[0], at[-1])
-            if best is not None:
-                found.append(best[1])
-                open_ += [(begin, best[1][2]), (best[1][3] + 1, end)]
-    return sorted(found, key=lambda notice: notice[2])
-
-
-def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    places: dict[int, list[int]] = {}
+    for i in telling_at:
+        places.setdefault(words[i], []).append(i)
+    fits = []
+    for notice in notices:
+        if sum(w in places for w in notice.telling) < LEAST_COVERAGE * len(notice.telling) - 1 or not all(w in places for w in notice.required):
+            continue
+        own, gap = sorted(i for w in notice.telling for i in places.get(w, ())), max(LEAST_GAP, 2 * len(notice.words))
+        cuts = [0, *(k for k in range(1, len(own)) if own[k] - own[k - 1] > gap), len(own)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            if a < b:
+                fits += [(score, notice.license, *rest) for score, *rest in
+                         _fits(words, max(own[a] - LEAST_GAP, 0), own[b - 1] + LEAST_GAP + 1, notice)]
+    found: list[tuple[str, float, int, int]] = []
+    for _, name, coverage, first, last in sorted(fits, key=lambda fit: (-fit[0], fit[3], fit[1])):
+        at = bisect_left(found, first, key=lambda notice: notice[2])
+        if (at == len(found) or found[at][2] > last) and (at == 0 or found[at - 1][3] < first):
+            found.insert(at, (name, coverage, first, last))
+    return found
+
+
+def scan_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                  texts: dict[str, list[str]] | None = None) -> DataFrame:
     """One row for each licence notice in a document: licence, coverage, its words and its text.
 
     Words are runs of letters and digits, compared in lower case (A-Z). Null and empty texts hold no
-    notice. Whole texts are searched, and a notice that occurs several times gives as many rows.
+    notice. Whole texts are searched, and a notice that occurs several times gives as many rows. ``texts``
+    replaces the known notices by others, written as :data:`NOTICES` are. Other columns are ignored, and an
+    empty table gives no rows.
     """
     prepare(docs.sparkSession)
-    notices = known_notices()
-    telling = np.array(sorted(set().union(*(words for _, _, words in notices))), dtype=np.uint64)
+    notices = known_notices(texts)
+    telling = np.array(sorted(set().union(*(notice.telling for notice in notices))), dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -227,13 +227,32 @@ def test_main_text_keeps_link_lists_and_formulas():
 def test_license_notices_side_by_side():
     texts = {"MIT": "Released under the MIT License", "CC-BY-4.0": "Licensed under CC BY 4.0", "Apache-2.0": "Licensed under the Apache License, Version 2.0"}
     notices = license_scan.known_notices()
-    telling = set().union(*(words for _, _, words in notices))
+    telling = set().union(*(notice.telling for notice in notices))
     for names in permutations(texts):
         words = [h for h, _ in license_scan._hashed(". ".join(texts[name] for name in names))]
         found = license_scan.find_notices(words, [i for i, h in enumerate(words) if h in telling], notices)
         assert [name for name, *_ in found] == list(names)
 
 
+def test_similar_licenses_are_told_apart(spark):
+    notices = [(name, text.replace("[", "").replace("]", "")) for name, texts in license_scan.NOTICES.items() for text in texts]
+    found = license_scan.scan_licenses(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(notices)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(notices)]
+
+
+def test_long_notices_with_inserted_words(spark):
+    long = [(name, text.replace("[", "").replace("]", "").split()) for name, texts in license_scan.NOTICES.items() for text in texts if len(text) > 180]
+    rows = [(i, " ".join([*words[:12], *["other"] * 14, *words[12:]])) for i, (_, words) in enumerate(long)]
+    found = license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(long)]
+
+
+def test_own_license_notices(spark):
+    docs = spark.createDataFrame([(1, "Take it, says the Harbour Licence. Released under the MIT License.")], "doc_id long, text string")
+    found = license_scan.scan_licenses(docs, texts={"Harbour": ["says the [Harbour] Licence"]}).collect()
+    assert [(r.license, r.notice) for r in found] == [("Harbour", "says the Harbour Licence")]
+
+
 def test_license_notices_with_changes_and_repeats(spark):
     notice = "Permission is hereby granted, free of charge, to any individual obtaining a copy of this software and associated documentation"
     full = license_scan.NOTICES["MIT"][2].replace("any person", "any one person")
