@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.text import prepare, stored
@@ -93,15 +93,34 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.col("id").eqNullSafe(keep).alias("kept"), "text_sha256")
 
 
+def _run_starts(batches: Iterator[pa.RecordBatch], text_at: int) -> Iterator[pa.RecordBatch]:
+    """Keep the first of equal neighbours among a partition's sorted rows."""
+    last_text = None
+    for batch in batches:
+        if len(batch) == 0:
+            continue
+        texts = batch.column("whole").field(text_at).fill_null("")
+        starts = np.concatenate(([texts[0].as_py() != last_text], np.asarray(pc.not_equal(texts[1:], texts[:-1]), dtype=bool)))
+        last_text = texts[len(texts) - 1].as_py()
+        yield batch.filter(pa.array(starts))
+
+
 def drop_exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Keep one row of each group of equal texts, with all its columns.
+    """Keep the row with the largest identifier of each group of equal texts, with all its columns.
 
-    Of repeated rows with the same identifier and text, one stays.
+    Each partition first sorts its own rows and keeps one of equal texts, so at most one copy for each input
+    partition is shuffled, however often a text occurs. All texts then move once. Of repeated rows with the same
+    identifier and text, one stays; a null text equals an empty one. Other columns may have any name. An empty
+    table stays empty.
     """
-    def key(digest: Column) -> Column:
-        return F.concat_ws(" ", F.col(id_column).cast("string"), digest)
+    prepare(docs.sparkSession)
+    content, text_at = F.coalesce(F.col(text_column), F.lit("")), docs.columns.index(text_column)
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole"), F.left(content, F.lit(SPLITTER_CHARACTERS)).alias("head"),
+                       F.sha2(content, 256).alias("text_sha256"), F.col(id_column).cast("long").alias("id"))
+    order = [F.col("head"), F.col("text_sha256"), F.col("id").desc_nulls_last()]
+
+    def starts(sorted_rows: DataFrame) -> DataFrame:
+        return sorted_rows.mapInArrow(lambda batches: _run_starts(batches, text_at), rows.schema)
 
-    kept = exact_duplicates(docs, id_column, text_column).where("kept").select(key(F.col("text_sha256")).alias("_kept_key"))
-    # One key for the join and for repeated rows, so the texts are shuffled once.
-    keyed = docs.withColumn("_kept_key", key(F.sha2(F.coalesce(F.col(text_column), F.lit("")), 256)))
-    return keyed.join(kept, "_kept_key", "left_semi").dropDuplicates(["_kept_key"]).select(*(F.col(f"`{c}`") for c in docs.columns))
+    own = starts(rows.sortWithinPartitions(*order))
+    return starts(own.repartitionByRange("head", "text_sha256").sortWithinPartitions(*order)).select("whole.*")

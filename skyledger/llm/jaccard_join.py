@@ -305,7 +305,12 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = LEAST_PERCENT, id_column: str = "doc_id") -> DataFrame:
-    """Keep the document with the smallest identifier of each component, with all its columns."""
+    """Keep the document with the smallest identifier of each component, with all its columns.
+
+    Other columns may have any name. The dropped identifiers are written first, so Spark knows their size when it
+    chooses between broadcasting them and shuffling both sides.
+    """
     groups = near_duplicates(docs, words, percent, id_column)
-    dropped = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
-    return docs.join(dropped, id_column, "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+    dropped = stored(groups.where(F.col(id_column) != F.col("component_id")).select(F.col(id_column).alias("dropped")).distinct(), "near-copies")
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("whole"))
+    return whole.join(dropped, F.col("whole")[id_column] == F.col("dropped"), "left_anti").select("whole.*")
