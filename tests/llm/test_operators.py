@@ -316,3 +316,14 @@ def test_similar_lines_meet_where_both_differ_from_the_rest(spark):
     rows = [(2 * i + k, (line.format(name) + end)[-108 - k:]) for i, name in enumerate(names) for k, end in enumerate(("", "."))]
     found = {r.doc_id: r.component for r in line_dedup.near_duplicate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert len(set(found.values())) == len(names) and all(found[2 * i] == found[2 * i + 1] for i in range(len(names)))
+
+
+def test_texts_without_a_near_copy_are_not_moved(spark, scratch):
+    text = "one two three four five six seven eight"
+    spark.createDataFrame([(i, text if i < 3 else f"{i} {text} {i}") for i in range(50)], "doc_id long, text string").write.parquet(f"{scratch}/texts")
+    texts = spark.read.parquet(f"{scratch}/texts")
+    found = jaccard_join._verify(spark.createDataFrame([(0, 1), (0, 2), (0, 9)], "src long, dst long"), texts, 5, 80)
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(tuple, found.collect())) == [(0, 1), (0, 2)]
+    assert sorted(map(tuple, jaccard_join._verify(found, texts.unionAll(texts), 5, 80).collect())) == [(0, 1), (0, 2)]
