@@ -318,6 +318,26 @@ def test_similar_lines_meet_where_both_differ_from_the_rest(spark):
     assert len(set(found.values())) == len(names) and all(found[2 * i] == found[2 * i + 1] for i in range(len(names)))
 
 
+def test_copies_of_a_line_are_not_all_compared_with_each_other(spark, monkeypatch):
+    rng, compared, linked = random.Random(5), [], line_dedup._linked
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100)]
+    copies = []
+    for _ in range(150):
+        copy = list(words)
+        for at in rng.sample(range(100), 3):
+            copy[at] = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6))
+        copies.append(" ".join(copy))
+
+    def count(pairs, *args):
+        compared.append(pairs.count())
+        return linked(pairs, *args)
+
+    monkeypatch.setattr(line_dedup, "_linked", count)
+    rows = spark.createDataFrame(list(enumerate([" ".join(words), *copies])), "doc_id long, text string")
+    assert line_dedup.near_duplicate_lines(rows).where("kept").count() == 1
+    assert sum(compared) < 3 * len(copies)
+
+
 def test_texts_without_a_near_copy_are_not_moved(spark, scratch):
     text = "one two three four five six seven eight"
     spark.createDataFrame([(i, text if i < 3 else f"{i} {text} {i}") for i in range(50)], "doc_id long, text string").write.parquet(f"{scratch}/texts")
