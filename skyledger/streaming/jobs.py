@@ -91,7 +91,7 @@ def _element_stream(session, feed_folder, root, source, max_files_per_trigger, n
         batch = batch.persist()
         try:
             state.absorb(batch, batch_id)
-            ids, accepted = state.touched(batch)
+            ids, accepted = state.touched(batch, batch_id)
             consume(store, batch_id, ids, accepted)
         finally:
             batch.unpersist()

@@ -70,19 +70,21 @@ class ElementState:
             elems = elems.join(earlier, ["fetch_id", "pos"], "left_anti")
         elems.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def touched(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def touched(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Ids whose accepted history may have changed with ``rows``, and that history.
 
         An id is touched when it occurs in any stored element of a fetch that ``rows`` belong to,
         because a late element can accept or reject its whole fetch. The history holds every
-        stored element of those ids whose fetch is, as far as seen, wholly valid.
+        stored element of those ids whose fetch is, as far as seen, wholly valid. Payloads stay where
+        they are while the ids are few, or when all elements came with this batch.
         """
-        seen = self.seen().drop("batch")
+        seen = self.seen()
+        only_batch = seen.where(F.col("batch") != batch_id).isEmpty()
+        seen = seen.drop("batch")
         fetches = rows.select("fetch_id").distinct()
-        ids = seen.join(fetches, "fetch_id", "left_semi").where(F.col("id").isNotNull()).select("id").distinct()
-        history = seen.where(F.col("id").isNotNull()).join(ids, "id", "left_semi")
-        needed = history.select("fetch_id").distinct()
-        ok = seen.join(needed, "fetch_id", "left_semi").groupBy("fetch_id").agg(
-            F.bool_and(F.col("reason").isNull()).alias("_ok"))
-        accepted = history.join(ok.where("_ok").select("fetch_id"), "fetch_id", "left_semi")
-        return ids.checkpoint(), accepted
+        ids = seen.join(fetches, "fetch_id", "left_semi").where(F.col("id").isNotNull()).select("id").distinct().checkpoint()
+        accepted = acceptance.accepted(seen).where(F.col("id").isNotNull())
+        if not only_batch:
+            few = ids.limit(acceptance.BROADCAST_IDS + 1).count() <= acceptance.BROADCAST_IDS
+            accepted = accepted.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+        return ids, accepted

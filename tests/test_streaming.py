@@ -17,6 +17,7 @@ import pytest
 from skyledger.plans import history, raw
 from skyledger.plans.medallion import launches_by_year, launches_enriched
 from skyledger.streaming import jobs
+from skyledger.streaming.runner import ElementState
 from tests.model import TABLES, FeedModel
 
 PARTS = 5
@@ -125,3 +126,11 @@ def test_stream_enriched_equals_batch(spark, odd, scratch):
     want = launches_enriched(spark, odd, root=tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     assert got.columns == want.columns
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_payloads_of_a_first_batch_stay_where_they_are(spark, odd, scratch):
+    jobs.stream_bronze_upsert(spark, odd, root=scratch)
+    rows = spark.read.parquet(f"{odd}/launch_records.parquet")
+    _, accepted = ElementState(spark, f"{scratch}/state/bronze/elements").touched(rows, 0)
+    plan = accepted._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
