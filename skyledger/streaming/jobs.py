@@ -12,6 +12,7 @@ from skyledger.operators import bronze, history, silver
 from skyledger.plans.inputs import RAW_TABLES
 from skyledger.session import storage_root
 from skyledger.sources import feed
+from skyledger.sources.feed import VERSION_ORDER
 from skyledger.sources.store import TableStore
 from skyledger.streaming.runner import ElementState, read_stream, run_batches
 
@@ -127,9 +128,18 @@ def stream_bronze_upsert(spark: SparkSession, folder: str, root: str | None = No
 YEAR_COUNTS = ("total_launches", "successful_launches", "failed_launches")
 
 
-def _year_shares(raw: DataFrame, sign: int) -> DataFrame:
-    """What each raw launch row adds to its year's counts, times ``sign``; bad values count as unknown."""
-    typed = silver.launches(raw, strict=False).where(R.completed()).where(F.col("launch_date_utc").isNotNull())
+YEAR_FIELDS = ("launch_date_utc", "is_success", "is_upcoming")
+
+
+def _year_fields(rows: DataFrame) -> DataFrame:
+    """``rows`` with what decides about a launch's year and counts in place of its payload; bad values are NULL."""
+    fields = [silver.typed(F.col("payload"), f, "launches", strict=False) for f in silver.LAUNCH_FIELDS if f.name in YEAR_FIELDS]
+    return rows.select("id", *VERSION_ORDER, *fields)
+
+
+def _year_shares(launches: DataFrame, sign: int) -> DataFrame:
+    """What each launch adds to its year's counts, times ``sign``."""
+    typed = launches.where(R.completed()).where(F.col("launch_date_utc").isNotNull())
     share = {"total_launches": F.lit(True), "successful_launches": F.col("is_success"), "failed_launches": ~F.col("is_success")}
     return typed.select(R.utc_year().alias("year"), *(F.when(counts, sign).otherwise(0).cast("long").alias(c) for c, counts in share.items()))
 
@@ -155,8 +165,8 @@ def stream_launches_by_year(spark: SparkSession, folder: str, root: str | None =
     def consume(store, batch_id, ids, accepted):
         store.create_if_absent("bronze.launches", bronze.SCHEMA)
         if done(store, changes) < batch_id:
-            before = _year_shares(store.rows_of("bronze.launches", ids), -1)
-            after = _year_shares(bronze.current_versions(accepted), 1)
+            before = _year_shares(_year_fields(store.rows_of("bronze.launches", ids)), -1)
+            after = _year_shares(bronze.current_versions(_year_fields(accepted), YEAR_FIELDS), 1)
             store.replace(changes, _sum_by_year(before.unionByName(after)), note={"batch": batch_id})
         keep_raw_current(store, batch_id, ids, accepted)
         if done(store, summary) < batch_id:
