@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators import bronze, replay
-from skyledger.plans.inputs import Elements, Feed
-from skyledger.plans.raw import load_raw, upsert_raw
+from skyledger.operators.acceptance import BROADCAST_FETCHES
+from skyledger.plans.inputs import Elements, Feed, spread
+from skyledger.plans.raw import load_raw
 from skyledger.session import storage_root
-from skyledger.sources.feed import ENDPOINTS
+from skyledger.sources.feed import ENDPOINTS, VERSION_ORDER
 from skyledger.sources.store import TableStore
 
 
@@ -41,7 +42,7 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
     Batches are the fetches of one calendar ``period`` (``month``, ``quarter`` or ``year``) of ``fetched_at``, in order.
     Each call parses only fetches that no earlier call applied, however old they are. A batch first publishes the new
     raw table and then notes its fetches as applied; a stop in between repeats the batch, which changes no row, because
-    the last version of an id wins in any order. ``stop_after_batches`` and ``fail_inside_batch`` interrupt the load on
+    the last version of an id wins in any order. Batches are merged into the table's buckets once, at the end. ``stop_after_batches`` and ``fail_inside_batch`` interrupt the load on
     purpose (counted from this call's first batch), to exercise restarts.
     """
     feed = Feed(spark, folder)
@@ -52,7 +53,8 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
     bucket = F.trunc(F.to_date("fetched_at"), period)
     log = feed.log.where(F.col("endpoint") == "launches").join(done, "fetch_id", "left_anti")
     pending = store.replace("staging.pending_fetches", log.select("fetch_id", bucket.alias("period")))
-    rows = feed.records("launches").join(done, "fetch_id", "left_anti")
+    few = done.limit(BROADCAST_FETCHES + 1).count() <= BROADCAST_FETCHES
+    rows = spread(feed.records("launches")).join(F.broadcast(done) if few else done, "fetch_id", "left_anti")
     elements = Elements(rows, f"{store.folder('staging.launch_elements')}/{uuid.uuid4().hex}").accepted
     # One row per period, bounded by the calendar span.
     periods = [r.period for r in pending.select("period").distinct().orderBy("period").collect()]
@@ -63,7 +65,7 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
             new = new.withColumn("id", F.when(F.rand() < 2, F.raise_error(F.lit("load stopped inside a batch")))
                                  .otherwise(F.col("id")))
         try:
-            upsert_raw(store, name, new)
+            store.add(name, bronze.enforce(new), VERSION_ORDER)
         except Exception as exc:
             if interrupt:
                 raise LoadInterrupted(f"stopped inside batch {count}") from exc
@@ -72,7 +74,7 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
         store.update(applied, fetches, lambda old: old.unionByName(fetches).distinct(), APPLIED, key="fetch_id")
         if stop_after_batches is not None and count + 1 >= stop_after_batches:
             raise LoadInterrupted(f"stopped after {count + 1} batches")
-    return bronze.as_text(store.read(name))
+    return bronze.as_text(store.merge(name))
 
 
 def daily_run_replay(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import json
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyledger.plans import history, loads, raw
+from skyledger.sources.store import TableStore
 from tests.model import FeedModel, reason
 
 
@@ -95,3 +98,25 @@ def test_resumed_load_takes_in_new_fetches(spark, small, scratch, tmp_path):
     with pytest.raises(loads.LoadInterrupted):
         loads.resume_launch_load(spark, small, root=scratch, stop_after_batches=1)
     assert _state(loads.resume_launch_load(spark, small, root=scratch)) == _expected(FeedModel(small), "launches")
+
+
+def test_resumed_load_writes_each_batch_once(spark, small, scratch):
+    rows = loads.resume_launch_load(spark, small, root=scratch, period="month").count()
+    written = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "part-*").parquet(
+        *glob.glob(f"{scratch}/bronze.launches/v-*")).count()
+    assert written <= len(list(FeedModel(small).accepted("launches"))) + rows
+
+
+def test_added_rows_count_by_their_order_until_merged(spark, scratch):
+    store, schema = TableStore(spark, scratch), T.StructType.fromDDL("id string, n int, note string")
+    store.create_if_absent("t", schema)
+    for rows in ([("a", 1, "x"), ("b", 5, "x")], [("a", 2, "y"), ("b", 4, "y")], [("a", 2, "z")]):
+        store.add("t", spark.createDataFrame(rows, schema), ("n",))
+    want = {("a", 2, "z"), ("b", 5, "x")}
+    keys = spark.createDataFrame([("b",)], "id string")
+    assert set(map(tuple, store.read("t").collect())) == want
+    assert store.rows_of("t", keys).collect() == [("b", 5, "x")]
+    assert set(map(tuple, store.merge("t").collect())) == want
+    store.add("t", spark.createDataFrame([("b", 6, "w")], schema), ("n",))
+    store.update("t", keys, lambda old: old.where("id != 'b'"), schema)
+    assert store.read("t").collect() == [("a", 2, "z")]
