@@ -39,6 +39,7 @@ def test_pages_are_fetched_and_loaded_all_or_nothing(spark, scratch, tmp_path):
     report = [("a", "launches", 2, True, 2, 0, 2), ("b", "launches", 2, False, 0, 0, 2),
               ("c", "launches", 1, True, 1, 1, 3), ("d", "launches", 1, False, 0, 0, 3)]
     assert sorted(map(tuple, fetch_and_load(pages, scratch).collect())) == report
+    assert not TableStore(spark, scratch).exists("raw.responses"), "answers are stored once"
     store = TableStore(spark, scratch)
     table = {(r.id, json.loads(r.payload).get("n"), r.dag_run_id)
              for r in store.read("bronze.launches").withColumn("payload", F.to_json("payload")).collect()}
