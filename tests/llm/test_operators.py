@@ -339,11 +339,16 @@ def test_copies_of_a_line_are_not_all_compared_with_each_other(spark, monkeypatc
 
 
 def test_texts_without_a_near_copy_are_not_moved(spark, scratch):
-    text = "one two three four five six seven eight"
-    spark.createDataFrame([(i, text if i < 3 else f"{i} {text} {i}") for i in range(50)], "doc_id long, text string").write.parquet(f"{scratch}/texts")
+    text, limit = "one two three four five six seven eight", "spark.sql.autoBroadcastJoinThreshold"
+    rng, before = random.Random(3), spark.conf.get(limit)
+    spark.conf.set(limit, "50000")
+    spark.createDataFrame([(i, text if i < 3 else f"{i} {text} {rng.randbytes(3000).hex()}") for i in range(50)], "doc_id long, text string").write.parquet(f"{scratch}/texts")
     texts = spark.read.parquet(f"{scratch}/texts")
-    found = jaccard_join._verify(spark.createDataFrame([(0, 1), (0, 2), (0, 9)], "src long, dst long"), texts, 5, 80)
-    plan = found._jdf.queryExecution().sparkPlan().toString()
-    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    try:
+        found = jaccard_join._verify(spark.createDataFrame([(0, 1), (0, 2), (0, 9)], "src long, dst long"), texts, 5, 80)
+        plan = found._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "Aggregate" not in plan
     assert sorted(map(tuple, found.collect())) == [(0, 1), (0, 2)]
     assert sorted(map(tuple, jaccard_join._verify(found, texts.unionAll(texts), 5, 80).collect())) == [(0, 1), (0, 2)]
