@@ -338,6 +338,13 @@ def test_copies_of_a_line_are_not_all_compared_with_each_other(spark, monkeypatc
     assert sum(compared) < 3 * len(copies)
 
 
+def test_first_pairs_grow_with_a_bucket_and_not_with_its_square(spark):
+    lines = 800
+    members = spark.range(lines).selectExpr("0L as key", "id as line_id")
+    sketches = spark.range(lines).selectExpr("id as line_id", "100L as size", *(f"0L as s{k}" for k in range(line_dedup.SKETCH_WORDS)))
+    assert lines < line_dedup._in_groups(members, sketches, 80).count() < 20 * lines
+
+
 def test_texts_without_a_near_copy_are_not_moved(spark, scratch):
     text, limit = "one two three four five six seven eight", "spark.sql.autoBroadcastJoinThreshold"
     rng, before = random.Random(3), spark.conf.get(limit)
