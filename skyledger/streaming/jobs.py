Enriched launch stream: enrich new launches once

Symptom: stream_launches_enriched joined and wrote every new launch three times when rockets and launchpads arrived in the same run.
Evidence: launches were processed first, so the rocket and launchpad batches that followed found them stored and enriched them all again.
Fix: rockets and launchpads are processed first; launches then meet complete attributes, and later rocket changes still update stored launches.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1032 -> 811 s, shuffle 4.42 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 2.20 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 362 -> 319 MB; at 6 GB of input CPU 3932 -> 2766 s, shuffle 27.33 -> 19.17 GB, spill 4.45 -> 0.00 GB, read 47.82 -> 13.61 GB, longest task 33 -> 39 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1107 -> 825 s, shuffle 4.42 -> 3.10 GB, spill 0.00 -> 0.00 GB, read 10.52 -> 2.20 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 362 -> 319 MB.

@@ -198,8 +198,9 @@ def stream_launches_enriched(spark: SparkSession, folder: str, root: str | None
     ``sources`` may name other folders of files for the endpoints.
     """
     log = feed.fetch_log(spark, folder)
-    for endpoint, name in RAW_TABLES.items():
-        keep_raw_current = _keep_raw_current(log, name)
+    # Launches come last, so those that arrive together with their rockets and launchpads are enriched once.
+    for endpoint in ("rockets", "launchpads", "launches"):
+        keep_raw_current = _keep_raw_current(log, RAW_TABLES[endpoint])
 
         def consume(store, batch_id, ids, accepted, endpoint=endpoint, keep_raw_current=keep_raw_current):
             keep_raw_current(store, batch_id, ids, accepted)

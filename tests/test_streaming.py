@@ -134,3 +134,9 @@ def test_payloads_of_a_first_batch_stay_where_they_are(spark, odd, scratch):
     _, accepted = ElementState(spark, f"{scratch}/state/bronze/elements").touched(rows, 0)
     plan = accepted._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
+def test_launches_that_arrive_with_their_rockets_are_enriched_once(spark, odd, scratch):
+    rows = jobs.stream_launches_enriched(spark, odd, root=scratch).count()
+    written = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/silver.launches_enriched/v-*")
+    assert written.count() == rows > 0
