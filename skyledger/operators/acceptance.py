Resumable launch load: read each period once

Symptom: bronze_resume_after_stop read all parsed elements again for every period it loaded, so its cost grew with elements times periods.
Evidence: 13 batches scanned the whole stored table twice each, and looked for rejected fetches in it once more, to use a small part of it.
Fix: parsed elements are stored in one folder per period and rejected fetches are stored once, so a batch reads its own period only.
Effect: at 1 GB of input CPU 1178 -> 963 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 14.07 -> 2.50 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 315 -> 352 MB; at 6 GB of input CPU 3267 -> 2817 s, shuffle 10.57 -> 10.50 GB, spill 0.00 -> 0.00 GB, read 84.39 -> 14.93 GB, longest task 27 -> 38 s, peak JVM execution memory of a task 319 -> 638 MB; with hot keys, at 1 GB of input CPU 1143 -> 976 s, shuffle 1.75 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 14.07 -> 2.50 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 315 -> 352 MB.

@@ -48,13 +48,19 @@ def fetch_stats(elems: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("reason").isNotNull()).alias("n_invalid"))
 
 
-def accepted(elems: DataFrame) -> DataFrame:
+def rejected_fetches(elems: DataFrame) -> DataFrame:
+    """The fetches with an invalid element."""
+    return elems.where(F.col("reason").isNotNull()).select("fetch_id").distinct()
+
+
+def accepted(elems: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Elements of accepted fetches only, copies included (a rejected fetch contributes nothing).
 
     ``elems`` must be stored: the rejected fetches are counted first, which reads two narrow columns, and broadcast if
-    they are few. The accepted payloads then stay where they are.
+    they are few. The accepted payloads then stay where they are. Callers that run several plans on the result pass
+    ``rejected``, their stored :func:`rejected_fetches`, so that not every plan looks for them again.
     """
-    rejected = elems.where(F.col("reason").isNotNull()).select("fetch_id").distinct()
+    rejected = rejected_fetches(elems) if rejected is None else rejected
     count = rejected.limit(BROADCAST_FETCHES + 1).count()
     if count == 0:
         return elems

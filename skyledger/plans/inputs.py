@@ -27,11 +27,18 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 class Elements:
-    """Feed rows parsed in one pass and stored at ``path``."""
+    """Feed rows parsed in one pass and stored at ``path``.
 
-    def __init__(self, rows: DataFrame, path: str):
+    With ``period``, a column over the parsed rows, they get it as a column and lie in one folder for each of its values.
+    """
+
+    def __init__(self, rows: DataFrame, path: str, period: Column | None = None):
         parsed = acceptance.elements(rows)
-        parsed.write.parquet(path)
+        if period is None:
+            parsed.write.parquet(path)
+        else:
+            parsed = parsed.withColumn("period", period)
+            parsed.write.partitionBy("period").parquet(path)
         self.stored = rows.sparkSession.read.schema(parsed.schema).parquet(path)
 
     @cached_property

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.operators import bronze, replay
+from skyledger.operators import acceptance, bronze, replay
 from skyledger.operators.acceptance import BROADCAST_FETCHES
 from skyledger.plans.inputs import Elements, Feed, spread
 from skyledger.plans.raw import load_raw
@@ -40,7 +40,8 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
     """Load launch fetches period by period, resuming from the fetches that were applied before.
 
     Batches are the fetches of one calendar ``period`` (``month``, ``quarter`` or ``year``) of ``fetched_at``, in order.
-    Each call parses only fetches that no earlier call applied, however old they are. A batch first publishes the new
+    Each call parses only fetches that no earlier call applied, however old they are, and stores their elements by period,
+    so that a batch reads no others. A batch first publishes the new
     raw table and then notes its fetches as applied; a stop in between repeats the batch, which changes no row, because
     the last version of an id wins in any order. Batches are merged into the table's buckets once, at the end. ``stop_after_batches`` and ``fail_inside_batch`` interrupt the load on
     purpose (counted from this call's first batch), to exercise restarts.
@@ -55,11 +56,12 @@ def resume_launch_load(spark: SparkSession, folder: str, root: str | None = None
     pending = store.replace("staging.pending_fetches", log.select("fetch_id", bucket.alias("period")))
     few = done.limit(BROADCAST_FETCHES + 1).count() <= BROADCAST_FETCHES
     rows = spread(feed.records("launches")).join(F.broadcast(done) if few else done, "fetch_id", "left_anti")
-    elements = Elements(rows, f"{store.folder('staging.launch_elements')}/{uuid.uuid4().hex}").accepted
+    parsed = Elements(rows, f"{store.folder('staging.launch_elements')}/{uuid.uuid4().hex}", bucket).stored
+    elements = acceptance.accepted(parsed, store.replace("staging.rejected_fetches", acceptance.rejected_fetches(parsed)))
     # One row per period, bounded by the calendar span.
     periods = [r.period for r in pending.select("period").distinct().orderBy("period").collect()]
     for count, start in enumerate(periods):
-        new = bronze.stamp(elements.where(bucket == F.lit(start)), feed.log, F.current_timestamp())
+        new = bronze.stamp(elements.where(F.col("period") == F.lit(start)), feed.log, F.current_timestamp())
         interrupt = fail_inside_batch is not None and count == fail_inside_batch
         if interrupt:
             new = new.withColumn("id", F.when(F.rand() < 2, F.raise_error(F.lit("load stopped inside a batch")))

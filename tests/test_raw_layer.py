@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 
@@ -107,6 +108,20 @@ def test_resumed_load_writes_each_batch_once(spark, small, scratch):
     assert written <= len(list(FeedModel(small).accepted("launches"))) + rows
 
 
+def test_resumed_load_reads_each_period_alone(spark, scratch, tmp_path):
+    # Made-up records: fetch 1 is saved twice, and fetch 2 has its invalid element in another quarter than its valid one.
+    winter, spring = dt.datetime(2024, 1, 5), dt.datetime(2024, 4, 5)
+    records = [(1, 0, winter, '{"id": "a", "n": 1}'), (1, 0, winter, '{"id": "a", "n": 1}'), (2, 0, winter, '{"id": "b"}'), (2, 1, spring, "{"),
+               (3, 0, spring, '{"id": "a", "n": 3}'), (3, 1, spring, '{"id": ""}')]
+    log = [("launches", k, at, f"run {k}") for k, at in ((1, winter), (2, winter), (3, spring), (4, dt.datetime(2024, 8, 1)))]
+    spark.createDataFrame(records, "fetch_id long, pos int, fetched_at timestamp, record string").write.parquet(f"{tmp_path}/launch_records.parquet")
+    spark.createDataFrame(log, "endpoint string, fetch_id long, fetched_at timestamp, run_id string").write.parquet(f"{tmp_path}/fetch_log.parquet")
+    got = _state(loads.resume_launch_load(spark, str(tmp_path), root=scratch))
+    assert got == {"a": ({"id": "a", "n": 3}, "run 3"), "": ({"id": ""}, "run 3")}
+    stored = {k: spark.read.parquet(*glob.glob(f"{scratch}/staging.launch_elements/*/period={k}")) for k in ("2024-01-01", "2024-04-01")}
+    assert [sorted({r.fetched_at for r in rows.collect()}) for rows in stored.values()] == [[winter], [spring]]
+
+
 def test_added_rows_count_by_their_order_until_merged(spark, scratch):
     store, schema = TableStore(spark, scratch), T.StructType.fromDDL("id string, n int, note string")
     store.create_if_absent("t", schema)
