Launch streams: read each batch once and store rejected fetches

Symptom: stream_launches_by_year cached every batch in memory and searched the stored elements for rejected fetches in each step.
Evidence: the cached rows served only to look up fetch ids again, and four scans of the stored elements looked for the same few rejected fetches.
Fix: the stored elements of a batch tell its fetches, a first batch needs no such lookup, and rejected fetches are found once and stored. A later batch that holds only copies of known pages no longer rewrites their launches, so these keep their load time.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 762 -> 620 s, shuffle 2.97 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 2.67 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 2886 -> 2349 s, shuffle 18.50 -> 17.92 GB, spill 4.13 -> 0.00 GB, read 40.96 -> 16.75 GB, longest task 32 -> 32 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 728 -> 657 s, shuffle 2.97 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 2.67 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -89,13 +89,8 @@ def _element_stream(session, feed_folder, root, source, max_files_per_trigger, n
     rows = read_stream(session, feed_folder, table, source, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            state.absorb(batch, batch_id)
-            ids, accepted = state.touched(batch, batch_id)
-            consume(store, batch_id, ids, accepted)
-        finally:
-            batch.unpersist()
+        ids, accepted = state.touched(state.absorb(batch, batch_id), batch_id)
+        consume(store, batch_id, ids, accepted)
 
     run_batches(rows, handle, f"{base}/checkpoints/{name}")
     return TableStore(session, base)

@@ -61,14 +61,15 @@ class ElementState:
         except AnalysisException:
             return None
 
-    def absorb(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the batch's elements not seen in earlier batches, classified."""
+    def absorb(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's elements not seen in earlier batches, classified, and return them."""
         elems = acceptance.distinct_elements(acceptance.elements(rows).drop("id_text"))
         seen = self.seen()
         if seen is not None:
             earlier = seen.where(F.col("batch") < batch_id).select("fetch_id", "pos")
             elems = elems.join(earlier, ["fetch_id", "pos"], "left_anti")
         elems.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        return self.spark.read.schema(elems.schema).parquet(f"{self.path}/batch={batch_id}")
 
     def touched(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Ids whose accepted history may have changed with ``rows``, and that history.
@@ -76,14 +77,15 @@ class ElementState:
         An id is touched when it occurs in any stored element of a fetch that ``rows`` belong to,
         because a late element can accept or reject its whole fetch. The history holds every
         stored element of those ids whose fetch is, as far as seen, wholly valid. Payloads stay where
-        they are while the ids are few, or when all elements came with this batch.
+        they are while the ids are few, or when all elements came with this batch. Rejected fetches are
+        stored, because callers run several plans on the history.
         """
         seen = self.seen()
         only_batch = seen.where(F.col("batch") != batch_id).isEmpty()
         seen = seen.drop("batch")
-        fetches = rows.select("fetch_id").distinct()
-        ids = seen.join(fetches, "fetch_id", "left_semi").where(F.col("id").isNotNull()).select("id").distinct().checkpoint()
-        accepted = acceptance.accepted(seen).where(F.col("id").isNotNull())
+        concerned = seen if only_batch else seen.join(rows.select("fetch_id").distinct(), "fetch_id", "left_semi")
+        ids = concerned.where(F.col("id").isNotNull()).select("id").distinct().checkpoint()
+        accepted = acceptance.accepted(seen, acceptance.rejected_fetches(seen).checkpoint()).where(F.col("id").isNotNull())
         if not only_batch:
             few = ids.limit(acceptance.BROADCAST_IDS + 1).count() <= acceptance.BROADCAST_IDS
             accepted = accepted.join(F.broadcast(ids) if few else ids, "id", "left_semi")

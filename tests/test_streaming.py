@@ -140,3 +140,19 @@ def test_launches_that_arrive_with_their_rockets_are_enriched_once(spark, odd, s
     rows = jobs.stream_launches_enriched(spark, odd, root=scratch).count()
     written = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/silver.launches_enriched/v-*")
     assert written.count() == rows > 0
+
+
+def test_history_looks_for_rejected_fetches_once(spark, odd, scratch):
+    jobs.stream_bronze_upsert(spark, odd, root=scratch)
+    _, accepted = ElementState(spark, f"{scratch}/state/bronze/elements").touched(spark.read.parquet(f"{odd}/launch_records.parquet"), 0)
+    plan = accepted._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1 and "LeftAnti" in plan
+
+
+def test_pages_saved_again_later_change_nothing(spark, odd, scratch):
+    target, chunks = _stage(odd)
+    _write(target, [pd.concat(chunks)])
+    first = jobs.stream_launches_by_year(spark, odd, root=scratch, source=target).collect()
+    _write(target, chunks[:1], start=1)
+    again = jobs.stream_launches_by_year(spark, odd, root=scratch, source=target)
+    assert again.collect() == first and len(first) > 0
